@@ -110,6 +110,7 @@ def pagerank(
     tol: float = 0.0001,
     reset: float = 0.15,
     max_rounds: int = 200,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank of every vertex, iterated until no change exceeds `tol`; weights ignored.
 
@@ -119,28 +120,35 @@ def pagerank(
     the first round in which no delta exceeds `tol`; ranks are then scaled to sum to the
     number of vertices. Raises `PageRankDidNotConverge` after `max_rounds` rounds.
 
-    Edges with their source's out-degree are computed once and kept; each round joins only
-    the active vertices to them. The vertex state is checkpointed to the shared checkpoint
-    directory every round, so lineage stays one round long and a lost executor costs at
-    most one round's recomputation.
+    Edges carry their source's out-degree share, are hash-partitioned by source once and
+    written to the shared checkpoint directory, so rounds shuffle only the active vertices'
+    deltas and the messages (combined per destination before the shuffle), never the edge
+    table. Each round's vertex state is cached and counted in one job; every
+    `checkpoint_every` rounds it is also checkpointed reliably, which bounds the lineage a
+    lost executor has to replay.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     damping = 1.0 - reset
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     links = edges.select("src", "dst").distinct()
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     weighted_links = (
         links.join(out_degree, on="src", how="inner")
         .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
+        .repartition(partitions, "src")
         .checkpoint(eager=True)
     )
     vertices = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    state = vertices.select(
-        "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")
-    ).checkpoint(eager=True)
+    state = (
+        vertices.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
+        .repartition(partitions, "id")
+        .checkpoint(eager=True)
+    )
 
-    for _ in range(max_rounds):
+    cached = None
+    for round_no in range(1, max_rounds + 1):
         active = state.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
         received = (
             active.join(weighted_links, on="src", how="inner")
@@ -148,12 +156,18 @@ def pagerank(
             .agg(F.sum(F.col("delta") * F.col("share")).alias("received"))
         )
         new_delta = F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))
-        state = (
-            state.join(received, on="id", how="left")
-            .select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
-            .checkpoint(eager=True)
+        step = state.join(received, on="id", how="left").select(
+            "id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")
         )
-        if state.where(F.col("delta") > tol).isEmpty():
+        if round_no % checkpoint_every == 0:
+            step = step.checkpoint(eager=True)
+        else:
+            step = step.persist()
+        still_active = step.where(F.col("delta") > tol).count()
+        if cached is not None:
+            cached.unpersist()
+        cached, state = step, step
+        if still_active == 0:
             break
     else:
         raise PageRankDidNotConverge(

@@ -54,15 +54,27 @@ def cancellation_probability_model(flights: DataFrame, l2: float = 0.0005) -> Da
     dropped, which the penalty makes well-posed). Weights minimise mean log loss plus `l2`
     times the sum of squared weights, the intercept unpenalised. Spark's objective adds
     regParam / 2 times that sum, so regParam = 2 × `l2`, on unstandardised features.
-    Probabilities are then scored for every (carrier, Month) pair present.
+
+    With only indicator features the loss depends on each (carrier, Month) cell's counts
+    alone, so the flights are first aggregated to cells and the model trains on two
+    weighted rows per cell (cancelled and not). That is the same objective, but the
+    optimiser's passes read a table the size of carriers × months instead of every flight.
     """
-    labelled = flights.select(
+    cells = flights.groupBy("UniqueCarrier", "Month").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("Cancelled") == 1).alias("k")
+    )
+    outcome = F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("k").cast("double").alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("k")).cast("double").alias("weight")),
+    )
+    keyed = cells.select(
         "UniqueCarrier",
         "Month",
-        F.when(F.col("Cancelled") == 1, 1.0).otherwise(0.0).alias("label"),
         F.coalesce(F.col("UniqueCarrier"), F.lit("")).alias("carrier_key"),
         F.coalesce(F.col("Month").cast("string"), F.lit("")).alias("month_key"),
+        F.inline(outcome),
     )
+    training = keyed.where(F.col("weight") > 0)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["carrier_key", "month_key"],
@@ -73,13 +85,14 @@ def cancellation_probability_model(flights: DataFrame, l2: float = 0.0005) -> Da
             VectorAssembler(inputCols=["carrier_vec", "month_vec"], outputCol="features"),
             LogisticRegression(
                 regParam=2.0 * l2, elasticNetParam=0.0, standardization=False,
-                fitIntercept=True, maxIter=1000, tol=1e-12,
+                fitIntercept=True, weightCol="weight", maxIter=500, tol=1e-10,
             ),
         ]
     )
-    fitted = pipeline.fit(labelled)
-    pairs = labelled.select("UniqueCarrier", "Month", "carrier_key", "month_key").distinct()
-    scored = fitted.transform(pairs.withColumn("label", F.lit(0.0)))
+    fitted = pipeline.fit(training)
+    scored = fitted.transform(
+        keyed.where(F.col("label") == 1.0).select("UniqueCarrier", "Month", "carrier_key", "month_key")
+    )
     return scored.select(
         "UniqueCarrier",
         "Month",
