@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import tempfile
@@ -66,6 +68,14 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="wayfare-test-")
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame, as `explain` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
+
+
 def _close(x, y) -> bool:
     if x is None or y is None:
         return x is None and y is None
