@@ -147,28 +147,44 @@ def _null_safe_match(left: str, right: str, columns: list[str]):
     return cond
 
 
+def _months_of(batch: DataFrame):
+    """A partition filter on Year and Month matching the months present in `batch`.
+
+    The distinct months of a micro-batch are bounded by the calendar (a few dozen at most),
+    so collecting them is safe; the filter then prunes the store to those folders.
+    """
+    months = batch.select("Year", "Month").distinct().collect()
+    cond = F.lit(False)
+    for row in months:
+        cond = cond | (F.col("Year").eqNullSafe(row["Year"]) & F.col("Month").eqNullSafe(row["Month"]))
+    return cond
+
+
 def dedup_writer(spark: SparkSession, table_dir: str):
     """A `foreachBatch` function appending only rows not stored before.
 
     Rows repeated inside the batch collapse to one; rows equal to one stored by an earlier
     batch are dropped. The store is partitioned by Year and Month and exact copies share
-    both, so the anti join reads only the months present in the batch (dynamic partition
-    pruning). Earlier batches are those with a smaller id, which keeps a replay of this
+    both, so the anti join reads only the folders of the months present in the batch
+    (a partition filter built from the batch's distinct months). Earlier batches are those with a smaller id, which keeps a replay of this
     batch from matching its own first attempt.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        fresh = df.select(*FLIGHT_TABLE_COLUMNS).distinct()
+        fresh = df.select(*FLIGHT_TABLE_COLUMNS).distinct().persist()
         new = fresh
         if batch_id > 0:
             stored = read_batches(spark, table_dir, FLIGHT_TABLE_SCHEMA)
-            stored = stored.where(F.col(BATCH_COLUMN) < batch_id).select(*FLIGHT_TABLE_COLUMNS)
+            stored = stored.where(
+                (F.col(BATCH_COLUMN) < batch_id) & _months_of(fresh)
+            ).select(*FLIGHT_TABLE_COLUMNS)
             new = fresh.alias("n").join(
                 stored.alias("s"),
                 on=_null_safe_match("n", "s", FLIGHT_TABLE_COLUMNS),
                 how="left_anti",
             )
         write_batch(new, table_dir, batch_id, partition_by=["Year", "Month"])
+        fresh.unpersist()
 
     return write
 
