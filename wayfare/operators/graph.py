@@ -120,53 +120,48 @@ def pagerank(
     the first round in which no delta exceeds `tol`; ranks are then scaled to sum to the
     number of vertices. Raises `PageRankDidNotConverge` after `max_rounds` rounds.
 
-    Edges carry their source's out-degree share, are hash-partitioned by source once and
-    written to the shared checkpoint directory, so rounds shuffle only the active vertices'
-    deltas and the messages (combined per destination before the shuffle), never the edge
-    table. Each round's vertex state is cached and counted in one job; every
-    `checkpoint_every` rounds it is also checkpointed reliably, which bounds the lineage a
-    lost executor has to replay.
+    A rank is `reset` plus the sum of the vertex's deltas, so the loop carries only the
+    deltas of the vertices that received something, and each round joins just the vertices
+    above the tolerance to their edges. Edges carry their source's out-degree share and are
+    written to the shared checkpoint directory once. Messages are combined per destination
+    before the shuffle. Each round's deltas are cached and counted in one job; every
+    `checkpoint_every` rounds they are folded into the running ranks, which are
+    checkpointed reliably, so a lost executor replays at most that many rounds.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     damping = 1.0 - reset
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     links = edges.select("src", "dst").distinct()
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     weighted_links = (
         links.join(out_degree, on="src", how="inner")
         .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
-        .repartition(partitions, "src")
         .checkpoint(eager=True)
     )
     vertices = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    state = (
-        vertices.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
-        .repartition(partitions, "id")
-        .checkpoint(eager=True)
-    )
+    ranks = vertices.select("id", F.lit(reset).alias("rank")).checkpoint(eager=True)
+    deltas = vertices.select("id", F.lit(reset).alias("delta"))
+    pending: list[DataFrame] = []
 
-    cached = None
     for round_no in range(1, max_rounds + 1):
-        active = state.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
-        received = (
-            active.join(weighted_links, on="src", how="inner")
+        deltas = (
+            deltas.where(F.col("delta") > tol)
+            .join(weighted_links, on=F.col("id") == F.col("src"), how="inner")
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("delta") * F.col("share")).alias("received"))
-        )
-        new_delta = F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))
-        step = state.join(received, on="id", how="left").select(
-            "id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")
+            .agg((F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("delta"))
         )
         if round_no % checkpoint_every == 0:
-            step = step.checkpoint(eager=True)
+            deltas = deltas.checkpoint(eager=True)
         else:
-            step = step.persist()
-        still_active = step.where(F.col("delta") > tol).count()
-        if cached is not None:
-            cached.unpersist()
-        cached, state = step, step
+            deltas = deltas.persist()
+        still_active = deltas.where(F.col("delta") > tol).count()
+        pending.append(deltas)
+        if round_no % checkpoint_every == 0 or still_active == 0:
+            ranks = _fold_deltas(ranks, pending)
+            for done in pending:
+                done.unpersist()
+            pending = []
         if still_active == 0:
             break
     else:
@@ -174,11 +169,19 @@ def pagerank(
             f"PageRank changes still exceed {tol} after {max_rounds} rounds"
         )
 
-    totals = state.agg(F.sum("rank").alias("total"), F.count(F.lit(1)).alias("n")).first()
+    totals = ranks.agg(F.sum("rank").alias("total"), F.count(F.lit(1)).alias("n")).first()
     if totals is None or not totals["n"]:
-        return state.select("id", "rank")
+        return ranks.select("id", "rank")
     scale = float(totals["n"]) / float(totals["total"])
-    return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+    return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+
+
+def _fold_deltas(ranks: DataFrame, deltas: list[DataFrame]) -> DataFrame:
+    """Add a run of rounds' deltas to the ranks and checkpoint the result."""
+    combined = ranks
+    for d in deltas:
+        combined = combined.unionByName(d.select("id", F.col("delta").alias("rank")))
+    return combined.groupBy("id").agg(F.sum("rank").alias("rank")).checkpoint(eager=True)
 
 
 def top_ranked(ranks: DataFrame, digits: int = 6) -> DataFrame:
