@@ -122,15 +122,18 @@ def pagerank(
 
     A rank is `reset` plus the sum of the vertex's deltas, so the loop carries only the
     deltas of the vertices that received something, and each round joins just the vertices
-    above the tolerance to their edges. Edges carry their source's out-degree share and are
-    written to the shared checkpoint directory once. Messages are combined per destination
-    before the shuffle. Each round's deltas are cached and counted in one job; every
+    above the tolerance to their edges. Edges carry their source's out-degree share; they
+    are written to the shared checkpoint directory once, then cached hash-partitioned by
+    source. The deltas come out of their aggregation hash-partitioned by vertex id the same
+    way, so the join moves neither side and the only shuffle of a round is the messages,
+    combined per destination before they leave their task. Each round's deltas are cached and counted in one job; every
     `checkpoint_every` rounds they are folded into the running ranks, which are
     checkpointed reliably, so a lost executor replays at most that many rounds.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     damping = 1.0 - reset
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     links = edges.select("src", "dst").distinct()
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
@@ -138,6 +141,8 @@ def pagerank(
         links.join(out_degree, on="src", how="inner")
         .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
         .checkpoint(eager=True)
+        .repartition(partitions, "src")
+        .persist()
     )
     vertices = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     ranks = vertices.select("id", F.lit(reset).alias("rank")).checkpoint(eager=True)
@@ -169,6 +174,7 @@ def pagerank(
             f"PageRank changes still exceed {tol} after {max_rounds} rounds"
         )
 
+    weighted_links.unpersist()
     totals = ranks.agg(F.sum("rank").alias("total"), F.count(F.lit(1)).alias("n")).first()
     if totals is None or not totals["n"]:
         return ranks.select("id", "rank")

@@ -16,7 +16,6 @@ from wayfare.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
 from wayfare.sources.stores import read_latest_flights, upsert_latest_flights
 from wayfare.streaming.sinks import (
     BATCH_COLUMN,
-    batch_path,
     changelog_writer,
     read_batches,
     read_changelog,
@@ -239,7 +238,6 @@ def read_latest_flight_records(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 __all__ = [
-    "batch_path",
     "read_daily_departure_delay",
     "read_deduplicated_flights",
     "read_flight_stream",
