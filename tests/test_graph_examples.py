@@ -87,3 +87,12 @@ def test_pagerank_round_limit_raises(spark):
     edges = ops.graph_edges(pairs(spark, (1, 2), (2, 3), (3, 1)))
     with pytest.raises(ops.PageRankDidNotConverge):
         ops.pagerank(edges, tol=1e-12, max_rounds=3)
+
+
+def test_pagerank_splitting_hot_sources_gives_the_same_ranks(spark):
+    star = [(1, d) for d in range(2, 40)] + [(d, 1) for d in range(2, 40, 3)] + [(5, 7), (7, 5)]
+    edges = ops.graph_edges(pairs(spark, *star))
+    plain = dict(ops.pagerank(edges).collect())
+    split = dict(ops.pagerank(edges, max_source_edges_per_task=4).collect())
+    assert plain.keys() == split.keys()
+    assert max(abs(plain[k] - split[k]) for k in plain) < 1e-12

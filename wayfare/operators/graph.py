@@ -111,6 +111,7 @@ def pagerank(
     reset: float = 0.15,
     max_rounds: int = 200,
     checkpoint_every: int = 5,
+    max_source_edges_per_task: int = 1_000_000,
 ) -> DataFrame:
     """PageRank of every vertex, iterated until no change exceeds `tol`; weights ignored.
 
@@ -126,9 +127,16 @@ def pagerank(
     are written to the shared checkpoint directory once, then cached hash-partitioned by
     source. The deltas come out of their aggregation hash-partitioned by vertex id the same
     way, so the join moves neither side and the only shuffle of a round is the messages,
-    combined per destination before they leave their task. Each round's deltas are cached and counted in one job; every
-    `checkpoint_every` rounds they are folded into the running ranks, which are
-    checkpointed reliably, so a lost executor replays at most that many rounds.
+    combined per destination before they leave their task.
+
+    A source with more than `max_source_edges_per_task` edges would make one task carry all
+    of them every round, so its edges are split into parts by destination and its delta is
+    copied to each part; the edges are then partitioned by (source, part) and only the
+    copied deltas are shuffled to meet them. Without such sources nothing is split.
+
+    Each round's deltas are cached and counted in one job; every `checkpoint_every` rounds
+    they are folded into the running ranks, which are checkpointed reliably, so a lost
+    executor replays at most that many rounds.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -136,25 +144,52 @@ def pagerank(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     links = edges.select("src", "dst").distinct()
-    out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).select(
+        "src",
+        "out_degree",
+        F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(max_source_edges_per_task)))
+        .cast("int")
+        .alias("parts"),
+    ).checkpoint(eager=True)
+    split = not out_degree.where(F.col("parts") > 1).isEmpty()
+    dst_parts = out_degree.select(F.col("src").alias("dst"), F.col("parts").alias("dst_parts"))
     weighted_links = (
         links.join(out_degree, on="src", how="inner")
-        .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
+        .join(dst_parts, on="dst", how="left")
+        .select(
+            "src",
+            F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"),
+            "dst",
+            (F.lit(1.0) / F.col("out_degree")).alias("share"),
+            F.coalesce(F.col("dst_parts"), F.lit(0)).alias("dst_parts"),
+        )
         .checkpoint(eager=True)
-        .repartition(partitions, "src")
-        .persist()
     )
+    link_keys = ["src", "part"] if split else ["src"]
+    weighted_links = weighted_links.repartition(partitions, *link_keys).persist()
+
     vertices = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     ranks = vertices.select("id", F.lit(reset).alias("rank")).checkpoint(eager=True)
-    deltas = vertices.select("id", F.lit(reset).alias("delta"))
+    deltas = vertices.join(out_degree.select(F.col("src").alias("id"), "parts"), on="id", how="left").select(
+        "id", F.lit(reset).alias("delta"), F.coalesce(F.col("parts"), F.lit(0)).alias("parts")
+    )
     pending: list[DataFrame] = []
 
     for round_no in range(1, max_rounds + 1):
+        senders = deltas.where((F.col("delta") > tol) & (F.col("parts") > 0)).select(
+            F.col("id").alias("src"),
+            "delta",
+            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        )
+        if split:
+            senders = senders.repartition(partitions, "src", "part")
         deltas = (
-            deltas.where(F.col("delta") > tol)
-            .join(weighted_links, on=F.col("id") == F.col("src"), how="inner")
+            senders.join(weighted_links, on=link_keys, how="inner")
             .groupBy(F.col("dst").alias("id"))
-            .agg((F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("delta"))
+            .agg(
+                (F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("delta"),
+                F.max("dst_parts").alias("parts"),
+            )
         )
         if round_no % checkpoint_every == 0:
             deltas = deltas.checkpoint(eager=True)
