@@ -218,3 +218,29 @@ def test_empty_input_gives_one_null_row(spark):
     assert tuple(ops.max_weather_delay(empty).first()) == (None,)
     assert tuple(ops.delay_regression(empty).first()) == (None, None)
     assert ops.departure_delay_moving_average(empty).count() == 0
+
+
+def test_delay_after_late_inbound_follows_each_aircraft_day(spark):
+    df = flights(
+        spark,
+        {"TailNum": "N1", "CRSDepTime": 800, "ArrDelay": 30, "DepDelay": 25},
+        {"TailNum": "N1", "CRSDepTime": 1200, "ArrDelay": 5, "DepDelay": 20},
+        {"TailNum": "N1", "CRSDepTime": 1700, "ArrDelay": 0, "DepDelay": 2},
+        {"TailNum": "N1", "CRSDepTime": 900, "DayofMonth": 11, "ArrDelay": 0, "DepDelay": 50},
+        {"TailNum": "N2", "CRSDepTime": 1000, "ArrDelay": 99, "DepDelay": 99, "Cancelled": 1},
+        {"TailNum": "N2", "CRSDepTime": 1100, "ArrDelay": 1, "DepDelay": 1},
+    )
+    row = ops.delay_after_late_inbound(df).first()
+    assert tuple(row) == ("DL", 1, 1, 20.0, 2.0)
+
+
+def test_route_distance_check(spark):
+    airports = spark.createDataFrame(
+        [("AAA", 0.0, 0.0), ("BBB", 0.0, 1.0)], "iata string, lat double, long double"
+    )
+    df = flights(spark, {"Distance": 69}, {"Distance": 70}, {"Origin": "AAA", "Dest": "ZZZ", "Distance": 5})
+    got = {(r["Origin"], r["Dest"]): r for r in ops.route_distance_check(df, airports).collect()}
+    known = got[("AAA", "BBB")]
+    assert known["flights"] == 2 and known["great_circle_miles"] == pytest.approx(69.09, abs=0.01)
+    assert known["gap_miles"] == pytest.approx(abs(70 - known["great_circle_miles"]))
+    assert got[("AAA", "ZZZ")]["great_circle_miles"] is None

@@ -60,6 +60,12 @@ CASES = [
      "date string, moving_average double", False),
     (fq.departure_delay_moving_average_by_origin, fq.DEPARTURE_DELAY_MOVING_AVERAGE_BY_ORIGIN_SQL,
      "Origin string, date string, moving_average double", False),
+    (fq.route_distance_check, fq.ROUTE_DISTANCE_CHECK_SQL,
+     "Origin string, Dest string, flights bigint, min_distance int, max_distance int, "
+     "great_circle_miles double, gap_miles double", False),
+    (fq.delay_after_late_inbound, fq.DELAY_AFTER_LATE_INBOUND_SQL,
+     "UniqueCarrier string, after_late bigint, after_on_time bigint, "
+     "avg_dep_delay_after_late double, avg_dep_delay_after_on_time double", False),
     (pq.project_places, pq.PROJECT_PLACES_SQL, "name string, country_code string, dem int", False),
     (pq.country_elevations, pq.COUNTRY_ELEVATIONS_SQL, "dem int", False),
     (pq.average_elevation, pq.AVERAGE_ELEVATION_SQL, "avg_elevation double", True),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.dates import flight_date, iso_date_text
+from wayfare.functions.geo import haversine_m
 from wayfare.functions.text import is_real_tail_number, normalized_code
 
 
@@ -432,3 +433,71 @@ def departure_delay_moving_average(flights: DataFrame, days: int = 5) -> DataFra
 def departure_delay_moving_average_by_origin(flights: DataFrame, days: int = 5) -> DataFrame:
     """`departure_delay_moving_average` computed separately for each origin airport."""
     return _centred_mean(_daily_delay_sums(flights, ["Origin"]), ["Origin"], days)
+
+
+# ---------------------------------------------------------------------------------------
+# Route geometry and delay carried between an aircraft's flights
+# ---------------------------------------------------------------------------------------
+
+# Statute miles per metre, for comparing great-circle lengths with the Distance column.
+MILES_PER_METRE = 1.0 / 1609.344
+
+
+def route_distance_check(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per (Origin, Dest): flights, the range of stated Distance, and great-circle miles.
+
+    The great-circle length comes from the two airports' coordinates (haversine, Earth
+    radius 6,371 km); `gap_miles` is the largest absolute difference between a stated
+    distance and it. Routes whose airports lack coordinates keep NULL geometry. Flights are
+    reduced to routes before the airport list is joined, twice, by code.
+    """
+    routes = flights.groupBy("Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.min("Distance").alias("min_distance"),
+        F.max("Distance").alias("max_distance"),
+    )
+    coords = airports.select("iata", "lat", "long")
+    origin = coords.select(F.col("iata").alias("Origin"), F.col("lat").alias("o_lat"), F.col("long").alias("o_lon"))
+    dest = coords.select(F.col("iata").alias("Dest"), F.col("lat").alias("d_lat"), F.col("long").alias("d_lon"))
+    miles = haversine_m("o_lat", "o_lon", "d_lat", "d_lon") * F.lit(MILES_PER_METRE)
+    placed = (
+        routes.join(origin, on="Origin", how="left")
+        .join(dest, on="Dest", how="left")
+        .withColumn("great_circle_miles", miles)
+    )
+    gap = F.greatest(
+        F.abs(F.col("min_distance") - F.col("great_circle_miles")),
+        F.abs(F.col("max_distance") - F.col("great_circle_miles")),
+    )
+    return placed.select(
+        "Origin", "Dest", "flights", "min_distance", "max_distance", "great_circle_miles",
+        gap.alias("gap_miles"),
+    )
+
+
+def delay_after_late_inbound(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per carrier: mean departure delay after a late versus an on-time inbound flight.
+
+    Flights flown (not cancelled) by a real tail number on a real date are ordered per
+    aircraft and day by scheduled departure (then FlightNum); each flight after the first
+    looks at the previous one's ArrDelay. `after_late` counts flights whose previous arrival
+    was `late_minutes` or more late, `after_on_time` those whose previous arrival was less;
+    the two means are over non-NULL DepDelay. A window per aircraft and day holds a handful
+    of flights, however large the carrier.
+    """
+    flown = flights.where((F.col("Cancelled") == 0) & is_real_tail_number("TailNum"))
+    dated = flown.select(
+        "UniqueCarrier", "TailNum", "CRSDepTime", "FlightNum", "DepDelay", "ArrDelay",
+        flight_date().alias("day"),
+    ).where(F.col("day").isNotNull())
+    order = Window.partitionBy("TailNum", "day").orderBy("CRSDepTime", "FlightNum", "DepDelay", "ArrDelay")
+    chained = dated.withColumn("inbound_delay", F.lag("ArrDelay").over(order)).where(
+        F.col("inbound_delay").isNotNull()
+    )
+    late = F.col("inbound_delay") >= late_minutes
+    return chained.groupBy("UniqueCarrier").agg(
+        F.count_if(late).alias("after_late"),
+        F.count_if(~late).alias("after_on_time"),
+        F.avg(F.when(late, F.col("DepDelay"))).alias("avg_dep_delay_after_late"),
+        F.avg(F.when(~late, F.col("DepDelay"))).alias("avg_dep_delay_after_on_time"),
+    )

@@ -365,3 +365,49 @@ def departure_delay_moving_average_by_origin(spark: SparkSession, data_dir: str)
 
 
 DEPARTURE_DELAY_MOVING_AVERAGE_BY_ORIGIN_SQL = _moving_average_sql(True)
+
+
+def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated route distances against the great-circle miles between the airports."""
+    return ops.route_distance_check(_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
+
+
+_ROUTE_MILES = (
+    "(2 * 6371000.0 * asin(sqrt(CASE WHEN {a} > 1 THEN 1.0 ELSE {a} END)) / 1609.344)".format(
+        a="(pow(sin(radians(d.lat - o.lat) / 2), 2) + cos(radians(o.lat)) * cos(radians(d.lat))"
+        " * pow(sin(radians(d.long - o.long) / 2), 2))"
+    )
+)
+
+ROUTE_DISTANCE_CHECK_SQL = f"""
+SELECT r.Origin, r.Dest, r.flights, r.min_distance, r.max_distance,
+       {_ROUTE_MILES} AS great_circle_miles,
+       greatest(abs(r.min_distance - {_ROUTE_MILES}), abs(r.max_distance - {_ROUTE_MILES})) AS gap_miles
+FROM (SELECT Origin, Dest, count(*) AS flights, min(Distance) AS min_distance,
+             max(Distance) AS max_distance FROM flights GROUP BY Origin, Dest) r
+LEFT JOIN airports o ON o.iata = r.Origin
+LEFT JOIN airports d ON d.iata = r.Dest
+"""
+
+
+def delay_after_late_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure delay after a late versus an on-time inbound flight, per carrier."""
+    return ops.delay_after_late_inbound(_flights(spark, data_dir))
+
+
+DELAY_AFTER_LATE_INBOUND_SQL = f"""
+SELECT UniqueCarrier,
+       count(*) FILTER (WHERE inbound_delay >= 15) AS after_late,
+       count(*) FILTER (WHERE inbound_delay < 15) AS after_on_time,
+       avg(DepDelay) FILTER (WHERE inbound_delay >= 15) AS avg_dep_delay_after_late,
+       avg(DepDelay) FILTER (WHERE inbound_delay < 15) AS avg_dep_delay_after_on_time
+FROM (SELECT UniqueCarrier, DepDelay,
+             lag(ArrDelay) OVER (PARTITION BY TailNum, d
+                                 ORDER BY CRSDepTime, FlightNum, DepDelay NULLS FIRST, ArrDelay NULLS FIRST)
+               AS inbound_delay
+      FROM (SELECT *, {SQL_FLIGHT_DATE} AS d FROM flights
+            WHERE Cancelled = 0 AND TailNum IS NOT NULL AND TailNum <> ''
+              AND NOT regexp_full_match(TailNum, '0+')) WHERE d IS NOT NULL)
+WHERE inbound_delay IS NOT NULL
+GROUP BY UniqueCarrier
+"""
