@@ -48,3 +48,27 @@ def test_taxi_time_scans_flights_once(spark, sf0001):
 def test_top_one_plans_without_a_global_sort(spark, sf0001):
     plan = plan_text(gq.most_active_user(spark, sf0001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_aggregations_combine_before_the_shuffle(spark, sf0001):
+    for job in (fq.flights_per_aircraft, fq.taxi_time_by_airport, fq.airport_traffic,
+                fq.carrier_delay_p95_by_carrier, pq.place_name_word_counts, gq.user_degrees,
+                rq.repeated_flight_records):
+        tree = plan_text(job(spark, sf0001)).split("\n\n")[0].splitlines()
+        first_exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
+        below = tree[first_exchange + 1:]
+        assert any(re.search(r"(Hash|ObjectHash|Sort)Aggregate", line) for line in below), job.__name__
+
+
+def test_validation_never_shuffles_flights(spark, sf0001):
+    from wayfare.operators.quality import annotate_flight_quality
+    from wayfare.sources.tables import read_table
+
+    annotated = annotate_flight_quality(
+        read_table(spark, sf0001, "flights"),
+        read_table(spark, sf0001, "carriers"),
+        read_table(spark, sf0001, "airports"),
+    )
+    plan = plan_text(annotated)
+    assert plan.count("BroadcastHashJoin") >= 3
+    assert not re.search(r"Exchange hashpartitioning\((UniqueCarrier|Origin|Dest)#\d+, \d+\)", plan)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.geo import EARTH_RADIUS_M, haversine_m, is_hotel_name
@@ -152,16 +152,16 @@ def _cell_count_lon(cell_deg: float) -> int:
     return int(round(360.0 / cell_deg))
 
 
-def _lat_cell(lat_col) -> "F.Column":
+def _lat_cell(lat_col: Column) -> Column:
     return F.floor(lat_col / CELL_DEG).cast("int")
 
 
-def _lon_cell(lon_col) -> "F.Column":
+def _lon_cell(lon_col: Column) -> Column:
     n = _cell_count_lon(CELL_DEG)
     return F.pmod(F.floor((lon_col + 180.0) / CELL_DEG).cast("int"), F.lit(n))
 
 
-def _neighbour_cells(lat_col, lon_col, radius_m: float, earth_radius_m: float) -> "F.Column":
+def _neighbour_cells(lat_col: Column, lon_col: Column, radius_m: float, earth_radius_m: float) -> Column:
     """Every grid cell a circle of `radius_m` around the point can touch.
 
     The latitude span is radius / R; the longitude span widens by 1/cos(latitude) and covers
