@@ -73,3 +73,22 @@ def test_social_dump_text_file(spark, scratch):
     text = " a | b \n----+----\n 1 | 2\n1\t3\n 1 | 2\n(3 rows)\n\n"
     lines = read_social_dump_text(spark, _write(scratch, "dump.txt", text))
     assert sorted(tuple(r) for r in follow_pairs(lines).collect()) == [(1, 2), (1, 2), (1, 3)]
+
+
+def test_file_jobs(spark, scratch):
+    from wayfare.plans.file_queries import most_common_country_from_files, social_graph_from_dump
+
+    def place(i, code):
+        return "\t".join([str(i), f"Place {i}", f"Place {i}", "", "1.0", "2.0", "P", "PPL", code,
+                          "", "", "", "", "", "0", "", "5", "Zone/Tz", "2020-01-01"])
+
+    places = _write(scratch, "p.txt", "\n".join(
+        [place(1, "KR"), place(2, "KR"), place(3, "US"), place(4, ""), place(5, "")]) + "\n")
+    countries = _write(scratch, "c.csv", 'Name,Code\n"Korea, Republic of",KR\nUnited States,US\n')
+    assert most_common_country_from_files(spark, places, countries).first()[0] == "Korea, Republic of"
+
+    # A console dump made up for the test.
+    dump = _write(scratch, "d.txt", " a | b\n---+---\n 1 | 2\n 1 | 2\n 2 | 1\n(3 rows)\n")
+    edges, vertices = social_graph_from_dump(spark, dump)
+    assert sorted(tuple(r) for r in edges.collect()) == [(1, 2, 2), (2, 1, 1)]
+    assert sorted(tuple(r) for r in vertices.collect()) == [(1, 1), (2, 2)]
