@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -47,11 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep tables between runs write below it, so it must be storage
     every executor can reach (HDFS, an object store or a shared mount), never a disk local
-    to one machine.
+    to one machine. Only a local-mode session without the setting gets a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode every task runs in this process, so a folder of its own is shared.
+        root = tempfile.mkdtemp(prefix="wayfare-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share"
