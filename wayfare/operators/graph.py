@@ -2,8 +2,10 @@
 
 A graph is nothing more than these two tables, so construction, degrees and PageRank are
 joins and aggregates. A handful of popular users follow or are followed by a large share of
-everyone; degree counts combine partial sums before the shuffle, and the PageRank join on a
-hot source is split by adaptive execution's skew handling.
+everyone: degree counts combine partial sums before the shuffle, joins of edges to vertices
+are left to adaptive execution's skew-join splitting, and PageRank splits the edges of very
+prolific sources across tasks itself, because its edge table never goes through a shuffle
+that adaptive execution could split.
 """
 
 from __future__ import annotations
