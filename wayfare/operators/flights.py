@@ -126,8 +126,8 @@ def taxi_time_by_airport(flights: DataFrame) -> DataFrame:
     """Mean taxi minutes per airport: TaxiIn where it is the origin, TaxiOut where the destination.
 
     taxi = (sum of TaxiIn as origin + sum of TaxiOut as destination) / (rows as origin +
-    rows as destination). NULL minutes add 0 but their rows still count. The pairing follows
-    the original record semantics and is kept on purpose. Ordered lowest first.
+    rows as destination). NULL minutes add 0 but their rows still count. Pairing taxi-in
+    with the origin is intentional. Ordered lowest first.
     """
     sides = _airport_sides(
         flights,
