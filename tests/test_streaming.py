@@ -81,3 +81,14 @@ def test_follow_edges_stream(spark, scratch):
     got = social_streams.read_follow_edges(spark, table).collect()
     all_lines = spark.createDataFrame([(x,) for x in lines + lines[:2]], "line string")
     assert_same_rows(got, graph_ops.graph_edges(follow_pairs(all_lines)).collect())
+
+
+def test_dedup_writer_after_an_empty_first_batch(spark, scratch):
+    table = os.path.join(scratch, "table")
+    write = streams.dedup_writer(spark, table)
+    rows = _records(spark)
+    write(rows.limit(0), 0)
+    write(rows, 1)
+    write(rows, 2)
+    write(rows, 1)
+    assert_same_rows(streams.read_deduplicated_flights(spark, table).collect(), rows.distinct().collect())

@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
 
@@ -38,9 +39,15 @@ def changelog_writer(table_path: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """All stored micro-batches of a table, with their `batch` id as a column."""
+    """All stored micro-batches of a table, with their `batch` id as a column.
+
+    With a schema the read needs no data file to exist, so a table whose batches so far
+    were all empty reads as empty instead of failing schema inference.
+    """
     reader = spark.read.option("basePath", table_path)
     if schema is not None:
+        if BATCH_COLUMN not in schema.fieldNames():
+            schema = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
         reader = reader.schema(schema)
     return reader.parquet(table_path)
 
