@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wayfare.functions.dates import flight_date
 from wayfare.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
@@ -147,23 +146,18 @@ def _null_safe_match(left: str, right: str, columns: list[str]):
     return cond
 
 
-# Partition column of the de-duplicated store: the delivery day of each record.
-DELIVERY_DAY = "delivery_day"
-DEDUP_STORE_SCHEMA = T.StructType(
-    FLIGHT_TABLE_SCHEMA.fields + [T.StructField(DELIVERY_DAY, T.DateType(), True)]
-)
-
+def _months_of(batch: DataFrame):
+    """A partition filter on Year and Month matching the months present in `batch`.
 
-def _delivery_days_of(batch: DataFrame):
-    """A partition filter matching the delivery days present in `batch`.
-
-    A micro-batch of a stream read in delivery order spans a day or two; in any case its
-    distinct days are bounded by the calendar, so collecting them is safe.
+    The distinct months of a micro-batch are bounded by the calendar (a few dozen at most),
+    so collecting them is safe; the filter then prunes the store to those folders.
     """
-    days = batch.select(DELIVERY_DAY).distinct().collect()
-    cond = F.lit(False)
-    for row in days:
-        cond = cond | F.col(DELIVERY_DAY).eqNullSafe(F.lit(row[DELIVERY_DAY]))
+    months = batch.select("Year", "Month").distinct().collect()
+    month_key = F.col("Year") * 100 + F.col("Month")
+    known = [r["Year"] * 100 + r["Month"] for r in months if r["Year"] is not None and r["Month"] is not None]
+    cond = month_key.isin(known) if known else F.lit(False)
+    if len(known) < len(months):
+        cond = cond | F.col("Year").isNull() | F.col("Month").isNull()
     return cond
 
 
@@ -171,30 +165,27 @@ def dedup_writer(spark: SparkSession, table_dir: str):
     """A `foreachBatch` function appending only rows not stored before.
 
     Rows repeated inside the batch collapse to one; rows equal to one stored by an earlier
-    batch are dropped. Exact copies share their delivery time, so the store is partitioned
-    by delivery day and the anti join reads only the days present in the batch, not the
-    whole history. Earlier batches are those with a smaller id, which keeps a replay of
-    this batch from matching its own first attempt.
+    batch are dropped. The store is partitioned by Year and Month and exact copies share
+    both, so the anti join reads only the folders of the months present in the batch (a
+    partition filter built from the batch's distinct months). Earlier batches are those
+    with a smaller id, which keeps a replay of this batch from matching its own first
+    attempt.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        fresh = (
-            df.select(*FLIGHT_TABLE_COLUMNS)
-            .distinct()
-            .withColumn(DELIVERY_DAY, F.to_date("received_at"))
-            .persist()
-        )
+        fresh = df.select(*FLIGHT_TABLE_COLUMNS).distinct().persist()
         new = fresh
         if batch_id > 0:
-            stored = read_batches(spark, table_dir, DEDUP_STORE_SCHEMA).where(
-                (F.col(BATCH_COLUMN) < batch_id) & _delivery_days_of(fresh)
-            )
+            stored = read_batches(spark, table_dir, FLIGHT_TABLE_SCHEMA)
+            stored = stored.where(
+                (F.col(BATCH_COLUMN) < batch_id) & _months_of(fresh)
+            ).select(*FLIGHT_TABLE_COLUMNS)
             new = fresh.alias("n").join(
                 stored.alias("s"),
                 on=_null_safe_match("n", "s", FLIGHT_TABLE_COLUMNS),
                 how="left_anti",
             )
-        write_batch(new, table_dir, batch_id, partition_by=[DELIVERY_DAY])
+        write_batch(new, table_dir, batch_id, partition_by=["Year", "Month"])
         fresh.unpersist()
 
     return write
@@ -217,7 +208,7 @@ def run_flight_dedup(
 
 def read_deduplicated_flights(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored distinct records."""
-    return read_batches(spark, table_dir, DEDUP_STORE_SCHEMA).select(*FLIGHT_TABLE_COLUMNS)
+    return read_batches(spark, table_dir, FLIGHT_TABLE_SCHEMA).select(*FLIGHT_TABLE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------
