@@ -410,22 +410,37 @@ def _daily_delay_sums(flights: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _centred_mean(daily: DataFrame, keys: list[str], days: int) -> DataFrame:
-    frame = Window.orderBy(F.unix_date("day")).rangeBetween(-days, days)
-    if keys:
-        frame = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-days, days)
-    mean = F.try_divide(
-        F.sum("delay_sum").over(frame).cast("double"), F.sum("delay_n").over(frame)
+    """Mean over all flights dated within `days` days either side of each present day.
+
+    Every day's sums are sent to the 2·`days` + 1 days whose window holds it and added up
+    there, then kept only for days that have flights. Days without flights still feed
+    their neighbours' windows. No step needs the whole series in one task.
+    """
+    offsets = F.sequence(F.lit(-days), F.lit(days))
+    spread = daily.select(*keys, "day", "delay_sum", "delay_n", F.explode(offsets).alias("k")).select(
+        *keys, F.date_add("day", F.col("k")).alias("day"), "delay_sum", "delay_n"
+    )
+    sums = spread.groupBy(*keys, "day").agg(
+        F.sum("delay_sum").alias("window_sum"), F.sum("delay_n").alias("window_n")
+    )
+    present = daily.select(*keys, "day").alias("p")
+    on = [F.col(f"p.{c}").eqNullSafe(F.col(f"w.{c}")) for c in [*keys, "day"]]
+    joined = present.join(sums.alias("w"), on=on, how="inner")
+    mean = F.try_divide(F.col("w.window_sum").cast("double"), F.col("w.window_n"))
+    return joined.select(
+        *[F.col(f"p.{c}").alias(c) for c in keys],
+        iso_date_text(F.col("p.day")).alias("date"),
+        mean.alias("moving_average"),
     )
-    return daily.select(*keys, iso_date_text(F.col("day")).alias("date"), mean.alias("moving_average"))
 
 
 def departure_delay_moving_average(flights: DataFrame, days: int = 5) -> DataFrame:
     """For each flight date, the mean DepDelay of all flights within `days` days either side.
 
-    A mean over flights, not of daily means: daily sums and counts are added over a calendar
-    RANGE frame, so dates without flights produce no row but the window spans them. Rows
-    with impossible dates are dropped. The window has no partition key, but it only sees one
-    row per day (about 366 a year), never the flights themselves.
+    A mean over flights, not of daily means: flights are first reduced to daily sums and
+    counts (one row per day), which are then added over the surrounding calendar days, so
+    dates without flights produce no row but the window spans them. Rows with impossible
+    dates are dropped.
     """
     return _centred_mean(_daily_delay_sums(flights, []), [], days)
 
