@@ -1,15 +1,17 @@
 """Streaming jobs over flight records arriving as Parquet files in a source folder.
 
-Every job runs one or more Structured Streaming queries with a checkpoint, processes what
-has arrived (`availableNow`) and returns. Running it again later with the same checkpoint
-picks up only new files; a run stopped part way resumes from the last committed batch.
-Aggregate state lives in Spark's state store inside the checkpoint.
+Every job runs a Structured Streaming query with a checkpoint, processes what has arrived
+(`availableNow`) and returns. Running it again later with the same checkpoint picks up only
+new files; a run stopped part way resumes from the last committed batch. Counts per
+aircraft keep their state in Spark's state store inside the checkpoint; the other jobs keep
+what they need in the tables they write, one folder per micro-batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfare.functions.dates import flight_date
 from wayfare.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
@@ -85,6 +87,32 @@ def _dated(stream: DataFrame) -> DataFrame:
     return dated.withColumn("late", F.col("received_at") > deadline)
 
 
+def daily_delay_writer(table_dir: str, late_dir: str):
+    """A `foreachBatch` function splitting each micro-batch into late rows and daily sums.
+
+    Late rows go to their batch's folder of the side table; on-time rows are reduced to
+    partial sums per (Origin, date) in their batch's folder of the daily table. Both
+    folders are replaced if the batch is replayed, so a restart adds nothing twice.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        dated = _dated(df).persist()
+        write_batch(dated.where(F.col("late")).select(*FLIGHT_TABLE_COLUMNS), late_dir, batch_id)
+        partial = (
+            dated.where(~F.col("late"))
+            .groupBy("Origin", "date")
+            .agg(
+                F.count(F.lit(1)).alias("flights"),
+                F.sum("DepDelay").alias("dep_delay_sum"),
+                F.count("DepDelay").alias("dep_delay_n"),
+            )
+        )
+        write_batch(partial, table_dir, batch_id)
+        dated.unpersist()
+
+    return write
+
+
 def run_daily_departure_delay(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, late_dir: str,
     max_files_per_trigger: int | None = None,
@@ -92,45 +120,37 @@ def run_daily_departure_delay(
     """Daily departures and mean departure delay per origin, as records arrive.
 
     Records with impossible dates are dropped. A record delivered more than 60 days after
-    00:00 of its flight date is late: it goes to the `late_dir` side table (a file sink,
-    exactly once through its own log) and stays out of the daily figures. On-time records
-    feed a stateful aggregate per (Origin, date) whose changed rows each batch stores.
+    00:00 of its flight date is late: it goes to the `late_dir` side table and stays out of
+    the daily figures. The source is read once; each micro-batch stores its late rows and
+    its on-time partial sums per (Origin, date), and readers add the partial sums up. The
+    rule depends on each record's own delivery time, so it is applied per row rather than
+    through a watermark, and no aggregate state has to be kept for ever.
     """
-    dated = _dated(read_flight_stream(spark, source_dir, max_files_per_trigger))
-    late_query = (
-        dated.where(F.col("late")).select(*FLIGHT_TABLE_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", late_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/late")
-        .trigger(availableNow=True)
-        .start()
-    )
-    daily = (
-        dated.where(~F.col("late"))
-        .groupBy("Origin", "date")
-        .agg(F.count(F.lit(1)).alias("flights"), F.avg("DepDelay").alias("avg_dep_delay"))
-    )
-    daily_query = (
-        daily.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/daily")
-        .foreachBatch(changelog_writer(table_dir))
+    query = (
+        read_flight_stream(spark, source_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(daily_delay_writer(table_dir, late_dir))
         .trigger(availableNow=True)
         .start()
     )
-    _run(late_query)
-    _run(daily_query)
+    _run(query)
+
+
+_DAILY_PARTIAL_SCHEMA = "Origin string, date date, flights bigint, dep_delay_sum bigint, dep_delay_n bigint"
 
 
 def read_daily_departure_delay(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current on-time departures and mean delay per (Origin, date)."""
-    return read_changelog(spark, table_dir, ["Origin", "date"]).select(
-        "Origin", "date", "flights", "avg_dep_delay"
+    """On-time departures and mean departure delay per (Origin, date) over the whole stream."""
+    partials = read_batches(spark, table_dir, T.StructType.fromDDL(_DAILY_PARTIAL_SCHEMA))
+    return partials.groupBy("Origin", "date").agg(
+        F.sum("flights").alias("flights"),
+        F.try_divide(F.sum("dep_delay_sum").cast("double"), F.sum("dep_delay_n")).alias("avg_dep_delay"),
     )
 
 
 def read_late_records(spark: SparkSession, late_dir: str) -> DataFrame:
     """Records set aside as delivered too late."""
-    return spark.read.schema(FLIGHT_TABLE_SCHEMA).parquet(late_dir)
+    return read_batches(spark, late_dir, FLIGHT_TABLE_SCHEMA).select(*FLIGHT_TABLE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------
