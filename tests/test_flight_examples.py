@@ -244,3 +244,20 @@ def test_route_distance_check(spark):
     assert known["flights"] == 2 and known["great_circle_miles"] == pytest.approx(69.09, abs=0.01)
     assert known["gap_miles"] == pytest.approx(abs(70 - known["great_circle_miles"]))
     assert got[("AAA", "ZZZ")]["great_circle_miles"] is None
+
+
+def test_moving_average_by_origin_keeps_each_origin_apart(spark):
+    df = flights(
+        spark,
+        {"Origin": "AAA", "DayofMonth": 10, "DepDelay": 10},
+        {"Origin": "AAA", "DayofMonth": 14, "DepDelay": 20},
+        {"Origin": "BBB", "DayofMonth": 12, "DepDelay": 100},
+        {"Origin": None, "DayofMonth": 11, "DepDelay": 7},
+        {"Origin": "AAA", "DayofMonth": 20, "DepDelay": 40},
+    )
+    got = {(r["Origin"], r["date"]): r["moving_average"]
+           for r in ops.departure_delay_moving_average_by_origin(df).collect()}
+    assert got == {
+        ("AAA", "2008-05-10"): 15.0, ("AAA", "2008-05-14"): 15.0, ("AAA", "2008-05-20"): 40.0,
+        ("BBB", "2008-05-12"): 100.0, (None, "2008-05-11"): 7.0,
+    }
