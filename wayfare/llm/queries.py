@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import toxicity
+from wayfare.llm import language, quality, toxicity
 from wayfare.llm.sampling import fold
 from wayfare.sources import read_table
 
@@ -31,3 +31,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
+
+
+def fit_language_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
+    """Learn the languages of the documents outside fold 0 of 5."""
+    documents = read_table(spark, data_dir, "documents")
+    return language.fit_languages(documents.where(fold("doc_id", 5) > 0))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document, with the rows held out from training marked."""
+    model = fit_language_model(spark, data_dir)
+    return (
+        read_table(spark, data_dir, "documents")
+        .select(
+            "doc_id",
+            (fold("doc_id", 5) == 0).alias("held_out"),
+            language.language_of(model, F.col("text")).alias("found"),
+        )
+        .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score"))
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside fold 2 of 4."""
+    training = ~fold("doc_id", 4).isin(2, -1)
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(training)
+    model = quality.fit_quality(documents.where(training), labels)
+    return documents.select(
+        "doc_id",
+        (fold("doc_id", 4) == 2).alias("held_out"),
+        quality.quality_score(model, F.col("text")).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
