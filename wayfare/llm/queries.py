@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import language, quality, toxicity
+from wayfare.llm import language, quality, simhash, toxicity
 from wayfare.llm.sampling import fold
 from wayfare.sources import read_table
 
@@ -64,3 +64,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (fold("doc_id", 4) == 2).alias("held_out"),
         quality.quality_score(model, F.col("text")).alias("score"),
     ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
