@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import language, quality, simhash, toxicity
+from wayfare.llm import bpe, exact_dedup, language, packing, quality, simhash, toxicity
 from wayfare.llm.sampling import fold
 from wayfare.sources import read_table
 
@@ -69,3 +69,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact-duplicate group of every document, and which one stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of the documents lies in training sequences of 1,024 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the decoded text."""
+    documents = read_table(spark, data_dir, "documents")
+    return documents.select("doc_id", bpe.token_digests(F.col("text")).alias("found")).select("doc_id", "found.*")
