@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import bpe, exact_dedup, language, packing, quality, simhash, toxicity
+from wayfare.llm import bpe, exact_dedup, language, packing, quality, simhash, topk, toxicity
 from wayfare.llm.sampling import fold
 from wayfare.sources import read_table
 
@@ -85,3 +85,10 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text."""
     documents = read_table(spark, data_dir, "documents")
     return documents.select("doc_id", bpe.token_digests(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar embeddings of every fiftieth one, by integer inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", topk.integer_vectors(F.col("embedding")).alias("vector"))
+    return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"))
