@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import bpe, exact_dedup, language, packing, quality, simhash, topk, toxicity
+from wayfare.llm import bpe, exact_dedup, language, main_text, packing, quality, simhash, topk, toxicity
 from wayfare.llm.sampling import fold
 from wayfare.sources import read_table
 
@@ -92,3 +92,11 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", topk.integer_vectors(F.col("embedding")).alias("vector"))
     return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
