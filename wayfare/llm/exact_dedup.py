@@ -101,3 +101,18 @@ def exact_duplicates(
             "text_sha256",
         )
     )
+
+
+def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
+    """Only the row with the largest doc_id of each group of equal texts, with all columns.
+
+    Row order and columns other than doc_id and text do not matter for the choice; rows that
+    repeat both doc_id and text leave one.
+    """
+    digest = "text_sha256"
+    while digest in documents.columns:
+        digest += "_"
+    index = build_index(documents).select(F.col("text_sha256").alias("index_digest"), F.col("keep_id").alias("index_id"))
+    rows = documents.withColumn(digest, F.sha2(folded(F.col("text")), 256))
+    stays = (F.col(digest) == index["index_digest"]) & rows["doc_id"].eqNullSafe(index["index_id"])
+    return rows.join(index, stays, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)

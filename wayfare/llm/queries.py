@@ -5,26 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import bpe, exact_dedup, language, main_text, packing, quality, simhash, topk, toxicity
+from wayfare.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    licenses,
+    main_text,
+    packing,
+    quality,
+    simhash,
+    topk,
+    toxicity,
+)
 from wayfare.llm.sampling import fold
 from wayfare.sources import read_table
 
 
-def fit_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learn toxicity from the confirmed labels outside fold 0 of 5."""
     training = fold("doc_id", 5) > 0
-    labels = read_table(spark, data_dir, "labels").where(training)
+    labels = labels.where(training)
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    documents = read_table(spark, data_dir, "documents").where(training)
-    return toxicity.fit_toxicity(documents, labels.where("toxic = 1"), prior)
+    return toxicity.fit_toxicity(documents.where(training), labels.where("toxic = 1"), prior)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, with the rows held out from training marked."""
-    model = fit_toxicity_model(spark, data_dir)
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(documents, read_table(spark, data_dir, "labels"))
     return (
-        read_table(spark, data_dir, "documents")
-        .select(
+        documents.select(
             "doc_id",
             (fold("doc_id", 5) == 0).alias("held_out"),
             toxicity.toxicity_score(model, F.col("text")).alias("score"),
@@ -33,18 +43,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_language_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
+def fit_language_model(documents: DataFrame) -> language.LanguageModel:
     """Learn the languages of the documents outside fold 0 of 5."""
-    documents = read_table(spark, data_dir, "documents")
     return language.fit_languages(documents.where(fold("doc_id", 5) > 0))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main language of every document, with the rows held out from training marked."""
-    model = fit_language_model(spark, data_dir)
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_language_model(documents)
     return (
-        read_table(spark, data_dir, "documents")
-        .select(
+        documents.select(
             "doc_id",
             (fold("doc_id", 5) == 0).alias("held_out"),
             language.language_of(model, F.col("text")).alias("found"),
@@ -100,3 +109,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its licence family."""
+    documents = read_table(spark, data_dir, "documents")
+    return licenses.licence_notices(documents, licenses.fit_licences(documents))

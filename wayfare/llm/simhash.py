@@ -90,6 +90,16 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """Only the document with the smallest doc_id of each near-duplicate group, with all columns.
+
+    Rows that repeat a doc_id count as one document.
+    """
+    groups = near_duplicates(documents, shingle_words, radius)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
+    return documents.join(first, documents["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+
+
 def fingerprint_links(fingerprints: DataFrame, radius: int, tree_size: int = 4_096) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints(fp) within `radius` bits.
 
