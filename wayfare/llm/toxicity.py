@@ -17,6 +17,7 @@ one), that are markedly more frequent in confirmed documents.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +25,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from wayfare.llm.sampling import hash_share, share_for
 
@@ -53,9 +53,22 @@ class ToxicityModel(NamedTuple):
         return float(np.mean(1.0 / (1.0 + np.exp(-logits))))
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def distinct_terms(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: sorted(terms(text)))
+def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many positive and unlabelled texts of each batch every term occurs."""
+    for batch in batches:
+        positive, unlabelled = Counter(), Counter()
+        for text, is_positive, is_unlabelled in batch[["text", "positive", "unlabelled"]].itertuples(index=False):
+            found = terms(text)
+            if is_positive:
+                positive.update(found)
+            if is_unlabelled:
+                unlabelled.update(found)
+        found = list(positive.keys() | unlabelled.keys())
+        yield pd.DataFrame({
+            "term": found,
+            "positive": [positive[term] for term in found],
+            "unlabelled": [unlabelled[term] for term in found],
+        })
 
 
 def fit_toxicity(
@@ -65,14 +78,18 @@ def fit_toxicity(
     max_positive: int = 3_000,
     max_unlabelled: int = 9_000,
     max_words: int = 512,
+    min_share: float = 0.02,
     min_deviations: float = 7.0,
     classifiers: int = 3,
 ) -> ToxicityModel:
     """Train on documents(doc_id, text) and the doc_ids in `confirmed`.
 
-    All of `documents` serves as unlabelled text. A term becomes a feature if most documents
-    that hold it look toxic and chance (`min_deviations` standard errors) cannot explain it. Without confirmed documents every text
-    scores `class_prior`. Repeated ids in `confirmed` count once.
+    All of `documents` serves as unlabelled text. A term becomes a feature if `min_share` of
+    the confirmed documents hold it (which the words of one much copied document do not reach),
+    most documents with it look toxic and chance (`min_deviations` standard errors) cannot
+    explain it.
+    Without confirmed documents every text scores `class_prior`. Repeated ids in `confirmed`
+    count once.
     """
     class_prior = min(max(class_prior, 1e-4), 0.5)
     toxic = (
@@ -88,13 +105,9 @@ def fit_toxicity(
         texts.join(F.broadcast(toxic), "doc_id", "left")  # at most max_positive ids
         .withColumn("unlabelled", hash_share("doc_id", share_for(texts, max_unlabelled)))
         .where("positive or unlabelled")
-        .select(
-            F.coalesce("positive", F.lit(False)).cast("int").alias("positive"),
-            F.col("unlabelled").cast("int").alias("unlabelled"),
-            distinct_terms("text").alias("words"),
-        )
+        .select("text", F.coalesce("positive", F.lit(False)).alias("positive"), "unlabelled")
     )
-    totals = sample.agg(F.sum("positive"), F.sum("unlabelled")).first()
+    totals = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
     positives, unlabelled = (total or 0 for total in totals)
     if not positives or not unlabelled:
         logit = np.log(class_prior / (1 - class_prior))
@@ -102,26 +115,31 @@ def fit_toxicity(
 
     in_toxic, in_any = F.sum("positive") / positives, F.sum("unlabelled") / unlabelled
     telling = (
-        sample.select("positive", "unlabelled", F.explode("words").alias("word"))
-        .groupBy("word")
+        sample.mapInPandas(count_terms, "term string, positive long, unlabelled long")
+        .groupBy("term")
         .agg(in_toxic.alias("in_toxic"), in_any.alias("in_any"))
         .withColumn("excess", F.col("in_toxic") - F.col("in_any"))
         .withColumn("chance", F.sqrt(F.greatest("in_any", F.lit(1 / unlabelled)) / positives))
-        .where(f"{class_prior} * in_toxic >= 0.5 * in_any and excess >= {min_deviations} * chance")
-        .orderBy(F.desc("excess"), "word")
+        .where(f"in_toxic >= {min_share} and {class_prior} * in_toxic >= 0.5 * in_any and excess >= {min_deviations} * chance")
+        .orderBy(F.desc("excess"), "term")
         .limit(max_words)
         .collect()
     )
-    words = {row.word: column for column, row in enumerate(telling)}
-    known = F.array(*[F.lit(word) for word in words]) if words else F.array().cast("array<string>")
-    rows = sample.select(
-        "positive", "unlabelled", F.array_intersect("words", known).alias("words")
+    words = {row.term: column for column, row in enumerate(telling)}
+
+    def find_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = [[words[term] for term in words.keys() & terms(text)] for text in batch["text"]]
+            yield batch[["positive", "unlabelled"]].assign(columns=columns)
+
+    rows = sample.mapInPandas(
+        find_words, "positive boolean, unlabelled boolean, columns array<int>"
     ).collect()
     features = np.zeros((len(rows), len(words)), dtype=np.float32)
     for at, row in enumerate(rows):
-        features[at, [words[word] for word in row.words]] = 1.0
-    positive = features[[bool(row.positive) for row in rows]]
-    mixed = features[[bool(row.unlabelled) for row in rows]]
+        features[at, row.columns] = 1.0
+    positive = features[[row.positive for row in rows]]
+    mixed = features[[row.unlabelled for row in rows]]
     fitted = [
         fit_positive_unlabelled(positive, mixed, class_prior, seed=seed)
         for seed in range(classifiers)
