@@ -14,57 +14,59 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wayfare.llm.bpe import byte_symbols
 from wayfare.llm.steps import kept
 
 #: The pre-tokenisation pattern of byte-level BPE vocabularies.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Alphabets whose character classes never changed between Unicode versions.
-UNUSUAL = regex.compile(r"[^\x00-ͯ]")
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Characters whose classes never changed between Unicode versions are U+0000 to U+036F.
+UNUSUAL = regex.compile(r"[^\x00-\u036f]")
 SEPARATOR = bytes(4)  # id 0 ends every document
-CACHED_WORDS = 400_000
 
 
-class WordTokenizer(dict):
-    """Token ids of a text as packed unsigned 32-bit integers, with known words remembered.
+class ByteTokenizer:
+    """Token ids of a text as packed little-endian unsigned 32-bit integers.
 
-    Byte-level BPE never joins tokens across the pieces of its split pattern, so a piece
-    always has the same ids. Texts with special tokens or unusual characters go to the
-    tokenizer whole.
+    The ids are those of the `tokenizers` file. Ordinary texts go through the same vocabulary
+    in `tiktoken`, which needs a third of the time; its ids must rise with the merge ranks, as
+    in all public byte-level vocabularies. Texts with special tokens or with characters that
+    the two might classify differently go to `tokenizers`.
     """
 
     def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[piece] = ids = self.encode(piece)
-        return ids
+        self.exact = Tokenizer.from_file(path)
+        self.exact.no_truncation()
+        self.exact.no_padding()
+        self.special = [token.content for token in self.exact.get_added_tokens_decoder().values()]
+        byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        ranks = {
+            bytes(byte_of[symbol] for symbol in token): number
+            for token, number in self.exact.get_vocab(with_added_tokens=False).items()
+            if token not in self.special
+        }
+        self.fast = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if UNUSUAL.search(text) or any(token in text for token in self.special):
-            return self.encode(text)
-        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+        if not UNUSUAL.search(text) and not any(token in text for token in self.special):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:
+                pass  # its pattern search gives up on extremely long runs of white space
+        return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def cut_documents(documents: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     """Pieces of at most `capacity` tokens: doc_id, start, length, ids_crc32, doc_tokens."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = ByteTokenizer(tokenizer_path)
         for batch in batches:
             doc_ids, starts, lengths, checks, totals = [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
