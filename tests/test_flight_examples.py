@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.builders import flights
 from tests.conftest import assert_same_rows
 from wayfare.operators import flights as ops
 
-# Ten flights of one carrier on one day: tail, origin, dest, distance, taxi in, taxi out,
-# departure delay, carrier delay, weather delay.
+# Five made-up flights on one day: tail, origin, dest, distance, taxi in, taxi out, departure
+# delay, carrier delay, weather delay.
 SAMPLE = [
-    ("N961DL", "TPA", "CVG", 773, 7, 11, -3, None, None),
-    ("N3741S", "PIT", "CVG", 256, 5, 9, 58, 0, 0),
-    ("N921DL", "CVG", "TPA", 773, 4, 10, 21, None, None),
-    ("N3732J", "CVG", "BWI", 430, 4, 11, -9, None, None),
-    ("N961DL", "CVG", "TPA", 773, 5, 11, -3, None, None),
-    ("N968DL", "ATL", "PHL", 665, 9, 17, -6, None, None),
-    ("N397DA", "MCO", "LGA", 950, 11, 10, -4, None, None),
-    ("N973DL", "CVG", "TPA", 773, 4, 9, -4, None, None),
-    ("N904DA", "SNA", "SLC", 588, 3, 21, -5, None, None),
-    ("N908DA", "SLC", "SNA", 588, 8, 26, -8, None, None),
+    ("W100", "AAA", "BBB", 400, 6, 12, 10, None, None),
+    ("W100", "BBB", "AAA", 400, 4, 20, -2, None, None),
+    ("W200", "AAA", "CCC", 900, 8, 16, 30, 5, 10),
+    ("W300", "CCC", "BBB", 700, 10, 14, 0, 25, 0),
+    ("W400", "BBB", "CCC", 700, 2, 18, -8, None, None),
 ]
 
 
@@ -33,28 +30,46 @@ def sample(spark):
 
 def test_sample_counts_and_empty_results(spark, sample):
     counts = {r["TailNum"]: r["count"] for r in ops.flights_per_aircraft(sample).collect()}
-    assert counts.pop("N961DL") == 2 and set(counts.values()) == {1} and len(counts) == 8
+    assert counts == {"W100": 2, "W200": 1, "W300": 1, "W400": 1}
     assert ops.security_cancellations(sample).count() == 0
     assert [tuple(r) for r in ops.max_weather_delay(sample).collect()] == [(None,)]
 
 
 def test_sample_taxi_time(spark, sample):
     got = [tuple(r) for r in ops.taxi_time_by_airport(sample).collect()]
-    expected = [("PIT", 5.0), ("CVG", 37 / 6), ("ATL", 9.0), ("TPA", 9.25), ("LGA", 10.0),
-                ("BWI", 11.0), ("MCO", 11.0), ("SLC", 14.5), ("SNA", 14.5), ("PHL", 17.0)]
+    expected = [("BBB", 8.0), ("AAA", 34 / 3), ("CCC", 44 / 3)]
     assert_same_rows(got, expected, ordered=True)
 
 
 def test_sample_order_statistics_and_fits(spark, sample):
-    assert ops.median_distance(sample).first()[0] == 719.0
-    assert ops.carrier_delay_p95(sample).first()[0] == 0.0
+    assert ops.median_distance(sample).first()[0] == 700.0
+    assert ops.carrier_delay_p95(sample).first()[0] == pytest.approx(24.0)
     row = ops.delay_regression(sample, min_delay=0).first()
-    assert (row["intercept"], row["slope"]) == (0.0, 0.0)
+    assert (row["intercept"], row["slope"]) == (pytest.approx(-10 / 7), pytest.approx(5 / 14))
     assert [tuple(r) for r in ops.departure_delay_moving_average(sample).collect()] == [
-        ("2008-05-10", 3.7)
+        ("2008-05-10", 6.0)
     ]
 
 
+def test_regression_keeps_carriers_without_a_point(spark):
+    df = flights(
+        spark,
+        {"UniqueCarrier": "AA", "DepDelay": 0, "WeatherDelay": 0}, {"UniqueCarrier": "AA", "DepDelay": 10, "WeatherDelay": 5},
+        {"UniqueCarrier": "BB", "DepDelay": -3}, {"UniqueCarrier": "CC"},
+    )
+    got = {r["UniqueCarrier"]: (r["intercept"], r["slope"]) for r in ops.delay_regression_by_carrier(df).collect()}
+    assert got == {"AA": (0.0, 0.5), "BB": (None, None), "CC": (None, None)}
+
+
+def test_only_connecting_flights_count_as_inbound(spark):
+    first = {"TailNum": "W1", "FlightNum": 1, "CRSDepTime": 800, "Origin": "AAA", "Dest": "BBB", "ArrDelay": 40}
+    onward = {"TailNum": "W1", "FlightNum": 2, "CRSDepTime": 1200, "Origin": "BBB", "Dest": "CCC", "DepDelay": 20, "ArrDelay": 0}
+    elsewhere = {"TailNum": "W1", "FlightNum": 3, "CRSDepTime": 1500, "Origin": "DDD", "Dest": "AAA", "DepDelay": 5, "ArrDelay": 0}
+    resent = onward | {"DepDelay": 30, "received_at": dt.datetime(2008, 7, 1)}
+    got = ops.delay_after_late_inbound(flights(spark, first, first, onward, resent, elsewhere)).collect()
+    assert [tuple(r) for r in got] == [("DL", 1, 0, 30.0, None)]
+
+
 def test_security_cancellations_code_is_exact_and_ordered(spark):
     df = flights(
         spark,
@@ -158,17 +173,11 @@ def test_moving_average_spans_gaps_and_ignores_nulls(spark):
     assert got == [("2008-01-01", 15.0), ("2008-01-06", 15.0), ("2008-01-12", 60.0)]
 
 
-def test_moving_average_documented_example(spark):
-    days = [("03-27", [12, -2]), ("03-28", [3]), ("03-29", [-5, 12]), ("03-30", [5]),
-            ("03-31", [47]), ("04-01", [45, 2]), ("04-02", [-6]), ("04-03", [0, 4, -2]),
-            ("04-04", [2]), ("04-05", [27])]
-    rows = [{"Month": int(d[:2]), "DayofMonth": int(d[3:]), "DepDelay": v}
-            for d, vs in days for v in vs]
+def test_moving_average_weights_flights_not_days(spark):
+    delays = {1: [12], 4: [0, 6], 8: [34], 12: [5]}
+    rows = [{"DayofMonth": day, "DepDelay": delay} for day, values in delays.items() for delay in values]
     got = dict(ops.departure_delay_moving_average(flights(spark, *rows)).collect())
-    expected = [13.222222222222221, 11.3, 8.846153846153847, 8.357142857142858, 9.6, 9.6,
-                10.307692307692308, 10.916666666666666, 12.4, 13.222222222222221]
-    for (d, _), value in zip(days, expected):
-        assert got[f"2008-{d}"] == pytest.approx(value, rel=1e-12)
+    assert got == {"2008-05-01": 6.0, "2008-05-04": 13.0, "2008-05-08": 11.25, "2008-05-12": 19.5}
 
 
 def test_busiest_aircraft_ties_and_placeholders(spark):
@@ -224,8 +233,8 @@ def test_delay_after_late_inbound_follows_each_aircraft_day(spark):
     df = flights(
         spark,
         {"TailNum": "N1", "CRSDepTime": 800, "ArrDelay": 30, "DepDelay": 25},
-        {"TailNum": "N1", "CRSDepTime": 1200, "ArrDelay": 5, "DepDelay": 20},
-        {"TailNum": "N1", "CRSDepTime": 1700, "ArrDelay": 0, "DepDelay": 2},
+        {"TailNum": "N1", "CRSDepTime": 1200, "ArrDelay": 5, "DepDelay": 20, "Origin": "BBB", "Dest": "CCC"},
+        {"TailNum": "N1", "CRSDepTime": 1700, "ArrDelay": 0, "DepDelay": 2, "Origin": "CCC", "Dest": "AAA"},
         {"TailNum": "N1", "CRSDepTime": 900, "DayofMonth": 11, "ArrDelay": 0, "DepDelay": 50},
         {"TailNum": "N2", "CRSDepTime": 1000, "ArrDelay": 99, "DepDelay": 99, "Cancelled": 1},
         {"TailNum": "N2", "CRSDepTime": 1100, "ArrDelay": 1, "DepDelay": 1},

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.dates import flight_date, iso_date_text
 from wayfare.functions.geo import haversine_m
 from wayfare.functions.text import is_real_tail_number, normalized_code
+from wayfare.operators.quality import latest_flight_records
 
 
 def _is_cancelled() -> Column:
@@ -395,9 +396,16 @@ def delay_regression(flights: DataFrame, min_delay: int = 0) -> DataFrame:
 
 
 def delay_regression_by_carrier(flights: DataFrame, min_delay: int = 0) -> DataFrame:
-    """`delay_regression` fitted separately for each carrier."""
-    points = _weather_points(flights, min_delay, ["UniqueCarrier"])
-    return points.groupBy("UniqueCarrier").agg(*_line_fit("y", "DepDelay"))
+    """`delay_regression` fitted separately for each carrier.
+
+    Rows below `min_delay` stay in the grouping with a NULL delay, which the line ignores, so
+    a carrier without any point still gets its row.
+    """
+    delay = F.when(F.col("DepDelay") >= min_delay, F.col("DepDelay"))
+    points = flights.groupBy("UniqueCarrier", delay.alias("delay")).agg(
+        F.coalesce(F.avg("WeatherDelay"), F.lit(0.0)).alias("y")
+    )
+    return points.groupBy("UniqueCarrier").agg(*_line_fit("y", "delay"))
 
 
 def _daily_delay_sums(flights: DataFrame, keys: list[str]) -> DataFrame:
@@ -413,24 +421,19 @@ def _centred_mean(daily: DataFrame, keys: list[str], days: int) -> DataFrame:
     """Mean over all flights dated within `days` days either side of each present day.
 
     Every day's sums are sent to the 2·`days` + 1 days whose window holds it and added up
-    there, then kept only for days that have flights. Days without flights still feed
+    there. A day has flights if its own sums arrive too (offset 0); the others only feed
     their neighbours' windows. No step needs the whole series in one task.
     """
     offsets = F.sequence(F.lit(-days), F.lit(days))
     spread = daily.select(*keys, "day", "delay_sum", "delay_n", F.explode(offsets).alias("k")).select(
-        *keys, F.date_add("day", F.col("k")).alias("day"), "delay_sum", "delay_n"
+        *keys, F.date_add("day", F.col("k")).alias("day"), "delay_sum", "delay_n", (F.col("k") == 0).alias("own")
     )
-    sums = spread.groupBy(*keys, "day").agg(
-        F.sum("delay_sum").alias("window_sum"), F.sum("delay_n").alias("window_n")
-    )
-    present = daily.select(*keys, "day").alias("p")
-    on = [F.col(f"p.{c}").eqNullSafe(F.col(f"w.{c}")) for c in [*keys, "day"]]
-    joined = present.join(sums.alias("w"), on=on, how="inner")
-    mean = F.try_divide(F.col("w.window_sum").cast("double"), F.col("w.window_n"))
-    return joined.select(
-        *[F.col(f"p.{c}").alias(c) for c in keys],
-        iso_date_text(F.col("p.day")).alias("date"),
-        mean.alias("moving_average"),
+    mean = F.try_divide(F.sum("delay_sum").cast("double"), F.sum("delay_n"))
+    return (
+        spread.groupBy(*keys, "day")
+        .agg(mean.alias("moving_average"), F.bool_or("own").alias("has_flights"))
+        .where("has_flights")
+        .select(*keys, iso_date_text(F.col("day")).alias("date"), "moving_average")
     )
 
 
@@ -493,21 +496,24 @@ def route_distance_check(flights: DataFrame, airports: DataFrame) -> DataFrame:
 def delay_after_late_inbound(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
     """Per carrier: mean departure delay after a late versus an on-time inbound flight.
 
-    Flights flown (not cancelled) by a real tail number on a real date are ordered per
-    aircraft and day by scheduled departure (then FlightNum); each flight after the first
-    looks at the previous one's ArrDelay. `after_late` counts flights whose previous arrival
-    was `late_minutes` or more late, `after_on_time` those whose previous arrival was less;
-    the two means are over non-NULL DepDelay. A window per aircraft and day holds a handful
-    of flights, however large the carrier.
+    Only the latest delivered record of each flight counts, so repeats and re-sends are one
+    flight. Flights flown (not cancelled) by a real tail number on a real date are ordered
+    per aircraft and day by scheduled departure (then FlightNum). The previous one is a
+    flight's inbound flight if it landed where this one starts. `after_late` counts flights
+    whose inbound ArrDelay was `late_minutes` or more, `after_on_time` those where it was
+    less; the two means are over non-NULL DepDelay. A window per aircraft and day holds a
+    handful of flights, however large the carrier.
     """
-    flown = flights.where((F.col("Cancelled") == 0) & is_real_tail_number("TailNum"))
+    flown = latest_flight_records(flights).where((F.col("Cancelled") == 0) & is_real_tail_number("TailNum"))
     dated = flown.select(
-        "UniqueCarrier", "TailNum", "CRSDepTime", "FlightNum", "DepDelay", "ArrDelay",
+        "UniqueCarrier", "TailNum", "CRSDepTime", "FlightNum", "DepDelay", "ArrDelay", "Origin", "Dest",
         flight_date().alias("day"),
     ).where(F.col("day").isNotNull())
-    order = Window.partitionBy("TailNum", "day").orderBy("CRSDepTime", "FlightNum", "DepDelay", "ArrDelay")
-    chained = dated.withColumn("inbound_delay", F.lag("ArrDelay").over(order)).where(
-        F.col("inbound_delay").isNotNull()
+    order = Window.partitionBy("TailNum", "day").orderBy("CRSDepTime", "FlightNum", "Origin", "Dest", "UniqueCarrier")
+    chained = (
+        dated.withColumn("inbound_delay", F.lag("ArrDelay").over(order))
+        .withColumn("landed_at", F.lag("Dest").over(order))
+        .where("landed_at = Origin and inbound_delay is not null")
     )
     late = F.col("inbound_delay") >= late_minutes
     return chained.groupBy("UniqueCarrier").agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import flights as ops
+from wayfare.plans.record_queries import LATEST_FLIGHT_RECORDS_SQL
 from wayfare.sources.tables import read_table
 
 
@@ -311,10 +312,11 @@ def _regression_sql(min_delay: int, by_carrier: bool) -> str:
     group = "GROUP BY UniqueCarrier" if by_carrier else ""
     return f"""
 SELECT {key}
-  CASE WHEN count(*) >= 2 THEN regr_intercept(y, x) END AS intercept,
-  CASE WHEN count(*) >= 2 THEN regr_slope(y, x) END AS slope
-FROM (SELECT {key} DepDelay::DOUBLE AS x, coalesce(avg(WeatherDelay), 0)::DOUBLE AS y
-      FROM flights WHERE DepDelay >= {min_delay} GROUP BY {key} DepDelay)
+  CASE WHEN count(x) >= 2 THEN regr_intercept(y, x) END AS intercept,
+  CASE WHEN count(x) >= 2 THEN regr_slope(y, x) END AS slope
+FROM (SELECT {key} CASE WHEN DepDelay >= {min_delay} THEN DepDelay END::DOUBLE AS x,
+             coalesce(avg(WeatherDelay), 0)::DOUBLE AS y
+      FROM flights GROUP BY {key} x)
 {group}
 """
 
@@ -401,13 +403,11 @@ SELECT UniqueCarrier,
        count(*) FILTER (WHERE inbound_delay < 15) AS after_on_time,
        avg(DepDelay) FILTER (WHERE inbound_delay >= 15) AS avg_dep_delay_after_late,
        avg(DepDelay) FILTER (WHERE inbound_delay < 15) AS avg_dep_delay_after_on_time
-FROM (SELECT UniqueCarrier, DepDelay,
-             lag(ArrDelay) OVER (PARTITION BY TailNum, d
-                                 ORDER BY CRSDepTime, FlightNum, DepDelay NULLS FIRST, ArrDelay NULLS FIRST)
-               AS inbound_delay
-      FROM (SELECT *, {SQL_FLIGHT_DATE} AS d FROM flights
+FROM (SELECT UniqueCarrier, DepDelay, Origin, lag(ArrDelay) OVER legs AS inbound_delay, lag(Dest) OVER legs AS landed_at
+      FROM (SELECT *, {SQL_FLIGHT_DATE} AS d FROM ({LATEST_FLIGHT_RECORDS_SQL})
             WHERE Cancelled = 0 AND TailNum IS NOT NULL AND TailNum <> ''
-              AND NOT regexp_full_match(TailNum, '0+')) WHERE d IS NOT NULL)
-WHERE inbound_delay IS NOT NULL
+              AND NOT regexp_full_match(TailNum, '0+')) WHERE d IS NOT NULL
+      WINDOW legs AS (PARTITION BY TailNum, d ORDER BY CRSDepTime, FlightNum, Origin, Dest, UniqueCarrier))
+WHERE inbound_delay IS NOT NULL AND landed_at = Origin
 GROUP BY UniqueCarrier
 """
