@@ -95,8 +95,37 @@ def test_quality_split_and_latest_store_reruns(spark, scratch):
     early = flights(spark, {"FlightNum": 1, "ArrDelay": 1, "received_at": dt.datetime(2008, 6, 1)})
     later = flights(spark, {"FlightNum": 1, "ArrDelay": 2, "received_at": dt.datetime(2008, 6, 2)},
                     {"FlightNum": 3, "received_at": dt.datetime(2008, 6, 2)})
-    stores.upsert_latest_flights(later, latest, batch_id=1)
-    stores.upsert_latest_flights(early, latest, batch_id=0)
-    stores.upsert_latest_flights(later, latest, batch_id=1)
+    stores.upsert_latest_flights(later, latest)
+    stores.upsert_latest_flights(early, latest)
+    stores.upsert_latest_flights(later, latest)
     got = {r["FlightNum"]: r["ArrDelay"] for r in stores.read_latest_flights(spark, latest).collect()}
     assert got == {1: 2, 3: None}
+
+
+def test_latest_store_keeps_flights_that_are_not_delivered_again(spark, scratch):
+    path = os.path.join(scratch, "latest")
+    assert stores.read_latest_flights(spark, path).count() == 0
+    stores.upsert_latest_flights(flights(spark, {"FlightNum": 1}, {"FlightNum": 2, "Month": 6}), path)
+    stores.upsert_latest_flights(flights(spark, {"FlightNum": 3}), path)
+    table = stores.read_latest_flights(spark, path)
+    assert sorted(r["FlightNum"] for r in table.collect()) == [1, 2, 3]
+    # An upsert stopped before publishing leaves rows that no reader sees.
+    flights(spark, {"FlightNum": 9}).write.partitionBy("Year", "Month").parquet(f"{path}/data/version=3")
+    assert stores.read_latest_flights(spark, path).count() == 3
+
+
+def test_month_store_holds_exactly_the_last_input(spark, scratch):
+    path = os.path.join(scratch, "months")
+    stores.write_flights_by_month(flights(spark, {"Month": 1}, {"Month": 2}), path)
+    stores.write_flights_by_month(flights(spark, {"Month": 3}), path)
+    assert [r["Month"] for r in stores.read_flights_by_month(spark, path).collect()] == [3]
+
+
+def test_checked_store_without_broken_or_clean_records(spark, scratch):
+    carriers, airports = _dims(spark)
+    for at, (carrier, clean, broken) in enumerate([("DL", 1, 0), ("ZZ", 0, 1)]):
+        path = os.path.join(scratch, f"checked{at}")
+        df = flights(spark, {"UniqueCarrier": carrier})
+        stores.write_quality_split(quality.annotate_flight_quality(df, carriers, airports), path)
+        assert stores.read_clean_flights(spark, path).count() == clean
+        assert stores.read_quarantine(spark, path).count() == broken

@@ -86,7 +86,7 @@ SELECT {_ALL}, count(*) AS copies FROM flights GROUP BY ALL HAVING count(*) > 1
 def latest_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all flight records into the latest-version store; return the stored table."""
     path = store_location(spark, data_dir, "flights_latest")
-    stores.upsert_latest_flights(read_table(spark, data_dir, "flights"), path, batch_id=0)
+    stores.upsert_latest_flights(read_table(spark, data_dir, "flights"), path)
     return stores.read_latest_flights(spark, path)
 
 

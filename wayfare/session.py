@@ -75,8 +75,17 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "wayfare", *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage that the path names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def dataset_tag(data_dir: str) -> str:
-    """A short, stable name for an input folder, so outputs of different inputs never mix."""
-    name = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]
-    return f"{name}-{digest}"
+    """A short, stable name for an input folder, so outputs of different inputs never mix.
+
+    Relative local paths count from the working directory; paths with a scheme stay as they are.
+    """
+    location = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    name = os.path.basename(location) or "data"
+    return f"{name}-{hashlib.sha1(location.encode()).hexdigest()[:8]}"

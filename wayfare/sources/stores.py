@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfare.operators.quality import latest_flight_records
 from wayfare.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
+from wayfare.session import path_exists
 
 # Rows per output file; bounds file size whatever the input partitioning.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -23,13 +25,15 @@ QUALITY_QUARANTINE = "quarantine"
 def write_flights_by_month(flights: DataFrame, path: str) -> None:
     """Write flight records as Parquet partitioned by Year and Month.
 
-    Dynamic partition overwrite replaces exactly the months present in the input when the
-    job commits and leaves other months alone, so rerunning a load, or rerunning it after a
-    stop, leaves each row once. No shuffle runs: each task writes the months it holds.
+    The stored table is exactly the input: a rerun, after a stop or with other months,
+    replaces whatever an earlier run left. Rows are gathered by month first, since late
+    deliveries would make every task write a small file for many months; adaptive execution
+    splits the large months and merges the small ones.
     """
     (
-        flights.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        flights.hint("rebalance", "Year", "Month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("Year", "Month")
         .parquet(path)
@@ -61,42 +65,79 @@ def write_quality_split(annotated: DataFrame, path: str) -> None:
     )
 
 
+def read_quality_split(spark: SparkSession, path: str) -> DataFrame:
+    """Both parts of a checked table; the fixed schema lets either of them be missing."""
+    columns = [*FLIGHT_TABLE_SCHEMA.fields, T.StructField("reason", T.StringType())]
+    schema = T.StructType([*columns, T.StructField("quality", T.StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_clean_flights(spark: SparkSession, path: str) -> DataFrame:
     """The records that passed validation."""
-    return (
-        spark.read.parquet(f"{path}/quality={QUALITY_CLEAN}").select(*FLIGHT_TABLE_COLUMNS)
-    )
+    checked = read_quality_split(spark, path)
+    return checked.where(F.col("quality") == QUALITY_CLEAN).select(*FLIGHT_TABLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The records that failed validation, with their `reason`."""
-    return spark.read.parquet(f"{path}/quality={QUALITY_QUARANTINE}").select(
-        *FLIGHT_TABLE_COLUMNS, "reason"
-    )
+    checked = read_quality_split(spark, path)
+    return checked.where(F.col("quality") == QUALITY_QUARANTINE).select(*FLIGHT_TABLE_COLUMNS, "reason")
+
 
+# A latest-version store holds `data/version=N/Year=Y/Month=M` and `published/version=N`, the
+# months that version N replaced. A month's current rows lie in its highest published version.
+PUBLISHED_SCHEMA = "Year int, Month int, version long"
 
-def batch_folder(path: str, batch_id: int) -> str:
-    """Folder of one upsert batch inside a latest-version store."""
-    return f"{path}/batch={int(batch_id):012d}"
 
+def published_months(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of every month of a latest-version store; empty for a new store."""
+    folder = f"{path}/published"
+    if not path_exists(spark, folder):
+        return spark.range(0).selectExpr("0 AS Year", "0 AS Month", "id AS version")
+    versions = spark.read.schema(PUBLISHED_SCHEMA).parquet(folder)
+    return versions.groupBy("Year", "Month").agg(F.max("version").alias("version"))
 
-def upsert_latest_flights(updates: DataFrame, path: str, batch_id: int) -> None:
+
+def upsert_latest_flights(updates: DataFrame, path: str) -> None:
     """Upsert flight records into a latest-version store, later delivery winning.
 
-    The store keeps each batch in its own folder, already reduced to one row per key, and
-    resolves versions when read (merge on read). Writing a batch replaces that batch's
-    folder, so replaying it after a stop, or rerunning the whole load, leaves the same
-    table. Nothing is rewritten but the batch itself.
+    Year and Month belong to the flight key, so only the months of the updates are merged
+    and written again, as a new version. Listing them as published is the last step: readers
+    see the old months until then, a stopped upsert changes nothing, and a replayed one
+    merges into the same rows. The published table holds one row per key.
     """
+    spark = updates.sparkSession
+    updates = updates.select(*FLIGHT_TABLE_COLUMNS)
+    current = published_months(spark, path)
+    version = (current.agg(F.max("version")).first()[0] or 0) + 1
+    touched = updates.select(F.col("Year").alias("y"), F.col("Month").alias("m")).distinct()
+    stored = read_latest_flights(spark, path)
+    same_month = stored["Year"].eqNullSafe(touched["y"]) & stored["Month"].eqNullSafe(touched["m"])
+    merged = latest_flight_records(updates.unionByName(stored.join(touched, same_month, "left_semi")))
     (
-        latest_flight_records(updates)
+        merged.hint("rebalance", "Year", "Month")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .parquet(batch_folder(path, batch_id))
+        .partitionBy("Year", "Month")
+        .parquet(f"{path}/data/version={version}")
+    )
+    touched.select(F.col("y").alias("Year"), F.col("m").alias("Month")).write.mode("overwrite").parquet(
+        f"{path}/published/version={version}"
     )
 
 
 def read_latest_flights(spark: SparkSession, path: str) -> DataFrame:
     """The current table of a latest-version store: one row per key, latest delivery."""
-    stored = spark.read.option("basePath", path).schema(FLIGHT_TABLE_SCHEMA).parquet(path)
-    return latest_flight_records(stored.select(*FLIGHT_TABLE_COLUMNS))
+    folder = f"{path}/data"
+    if not path_exists(spark, f"{path}/published"):
+        return spark.createDataFrame([], FLIGHT_TABLE_SCHEMA).select(*FLIGHT_TABLE_COLUMNS)
+    schema = T.StructType([*FLIGHT_TABLE_SCHEMA.fields, T.StructField("version", T.LongType())])
+    rows = spark.read.option("basePath", folder).schema(schema).parquet(folder)
+    current = published_months(spark, path).select(
+        F.col("Year").alias("y"), F.col("Month").alias("m"), F.col("version").alias("v")
+    )
+    is_current = (
+        (rows["version"] == current["v"]) & rows["Year"].eqNullSafe(current["y"]) & rows["Month"].eqNullSafe(current["m"])
+    )
+    return rows.join(current, is_current, "left_semi").select(*FLIGHT_TABLE_COLUMNS)

@@ -243,7 +243,7 @@ def run_latest_flight_records(
     """Upsert every micro-batch into the latest-version store, later delivery winning."""
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        upsert_latest_flights(df, table_dir, batch_id)
+        upsert_latest_flights(df, table_dir)
 
     query = (
         read_flight_stream(spark, source_dir, max_files_per_trigger)
