@@ -28,7 +28,10 @@ def graph_edges(pairs: DataFrame, weighted: bool = True) -> DataFrame:
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:
-    """Every id that is an edge endpoint, once, with the id as its attribute."""
+    """Every id that ends an edge or a follow pair, once, with the id as its attribute.
+
+    Needs only `src` and `dst`, so the parsed pairs serve without being grouped first.
+    """
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     return ids.select("id", F.col("id").alias("attr"))
 
@@ -113,7 +116,6 @@ def pagerank(
     reset: float = 0.15,
     max_rounds: int = 200,
     checkpoint_every: int = 5,
-    max_source_edges_per_task: int = 1_000_000,
 ) -> DataFrame:
     """PageRank of every vertex, iterated until no change exceeds `tol`; weights ignored.
 
@@ -125,16 +127,13 @@ def pagerank(
 
     A rank is `reset` plus the sum of the vertex's deltas, so the loop carries only the
     deltas of the vertices that received something, and each round joins just the vertices
-    above the tolerance to their edges. Edges carry their source's out-degree share; they
-    are written to the shared checkpoint directory once, then cached hash-partitioned by
-    source. The deltas come out of their aggregation hash-partitioned by vertex id the same
-    way, so the join moves neither side and the only shuffle of a round is the messages,
-    combined per destination before they leave their task.
+    above the tolerance to their edges.
 
-    A source with more than `max_source_edges_per_task` edges would make one task carry all
-    of them every round, so its edges are split into parts by destination and its delta is
-    copied to each part; the edges are then partitioned by (source, part) and only the
-    copied deltas are shuffled to meet them. Without such sources nothing is split.
+    The distinct edges are written to the shared checkpoint directory once, and everything
+    else derives from them. A popular source is split by destination into as many parts as
+    its edges exceed the average task's share; most sources have one part. The edges stay
+    cached by (source, part), partitioned and sorted, so a round shuffles only the senders'
+    deltas and the messages, which are combined per destination before they leave their task.
 
     Each round's deltas are cached and counted in one job; every `checkpoint_every` rounds
     they are folded into the running ranks, which are checkpointed reliably, so a lost
@@ -145,15 +144,13 @@ def pagerank(
     damping = 1.0 - reset
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    links = edges.select("src", "dst").distinct()
-    out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).select(
-        "src",
-        "out_degree",
-        F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(max_source_edges_per_task)))
-        .cast("int")
-        .alias("parts"),
-    ).checkpoint(eager=True)
-    split = not out_degree.where(F.col("parts") > 1).isEmpty()
+    links = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    per_task = max(1, -(-links.count() // partitions))
+    out_degree = (
+        links.groupBy("src")
+        .agg(F.count(F.lit(1)).alias("out_degree"))
+        .withColumn("parts", F.ceil(F.col("out_degree") / per_task).cast("int"))
+    )
     dst_parts = out_degree.select(F.col("src").alias("dst"), F.col("parts").alias("dst_parts"))
     weighted_links = (
         links.join(out_degree, on="src", how="inner")
@@ -165,10 +162,10 @@ def pagerank(
             (F.lit(1.0) / F.col("out_degree")).alias("share"),
             F.coalesce(F.col("dst_parts"), F.lit(0)).alias("dst_parts"),
         )
-        .checkpoint(eager=True)
+        .repartition(partitions, "src", "part")
+        .sortWithinPartitions("src", "part")
+        .persist()
     )
-    link_keys = ["src", "part"] if split else ["src"]
-    weighted_links = weighted_links.repartition(partitions, *link_keys).persist()
 
     vertices = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     ranks = vertices.select("id", F.lit(reset).alias("rank")).checkpoint(eager=True)
@@ -183,10 +180,9 @@ def pagerank(
             "delta",
             F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         )
-        if split:
-            senders = senders.repartition(partitions, "src", "part")
+        senders = senders.repartition(partitions, "src", "part")
         deltas = (
-            senders.join(weighted_links, on=link_keys, how="inner")
+            senders.join(weighted_links, on=["src", "part"], how="inner")
             .groupBy(F.col("dst").alias("id"))
             .agg(
                 (F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("delta"),

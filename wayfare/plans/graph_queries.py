@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.operators import graph as ops
+from wayfare.session import dataset_tag, ensure_checkpoint_dir, shared_path
 from wayfare.sources.social import follow_pairs as parse_follow_pairs
 from wayfare.sources.tables import read_table
 
@@ -41,9 +42,22 @@ def follow_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 FOLLOW_PAIRS_SQL = PAIRS_SQL
 
 
+def graph_tables(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Where `social_graph_load` keeps the edge and vertex tables of an input folder."""
+    folder = shared_path(spark, "tables", dataset_tag(data_dir), "social_graph")
+    return f"{folder}/edges", f"{folder}/vertices"
+
+
 def social_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted follow edges from the raw dump (the vertex table is `graph_vertices`)."""
-    return _edges(spark, data_dir)
+    """Store the follow graph of the raw dump as an edge and a vertex table; returns the edges.
+
+    The dump is parsed once; the vertices come from the stored edges.
+    """
+    edges_path, vertices_path = graph_tables(spark, data_dir)
+    _edges(spark, data_dir).write.mode("overwrite").parquet(edges_path)
+    edges = spark.read.parquet(edges_path)
+    ops.graph_vertices(edges).write.mode("overwrite").parquet(vertices_path)
+    return edges
 
 
 SOCIAL_GRAPH_LOAD_SQL = _EDGES_SQL
@@ -59,7 +73,7 @@ GRAPH_EDGES_UNWEIGHTED_SQL = f"SELECT DISTINCT src, dst, 1::BIGINT AS weight FRO
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user id once, with the id as its attribute."""
-    return ops.graph_vertices(_edges(spark, data_dir))
+    return ops.graph_vertices(_pairs(spark, data_dir))
 
 
 GRAPH_VERTICES_SQL = f"""
@@ -68,8 +82,9 @@ SELECT id, id AS attr FROM (SELECT src AS id FROM ({PAIRS_SQL}) UNION SELECT dst
 
 
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every weighted edge with both endpoints' attributes."""
-    edges = _edges(spark, data_dir)
+    """Every weighted edge with both endpoints' attributes; the dump is parsed once."""
+    ensure_checkpoint_dir(spark)
+    edges = _edges(spark, data_dir).checkpoint()
     return ops.graph_triplets(edges, ops.graph_vertices(edges))
 
 
