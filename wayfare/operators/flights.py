@@ -16,6 +16,7 @@ from wayfare.functions.dates import flight_date, iso_date_text
 from wayfare.functions.geo import haversine_m
 from wayfare.functions.text import is_real_tail_number, normalized_code
 from wayfare.operators.quality import latest_flight_records
+from wayfare.schemas import FLIGHT_KEY_COLUMNS
 
 
 def _is_cancelled() -> Column:
@@ -522,3 +523,78 @@ def delay_after_late_inbound(flights: DataFrame, late_minutes: int = 15) -> Data
         F.avg(F.when(late, F.col("DepDelay"))).alias("avg_dep_delay_after_late"),
         F.avg(F.when(~late, F.col("DepDelay"))).alias("avg_dep_delay_after_on_time"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Airport capacity and the monthly on-time report
+# ---------------------------------------------------------------------------------------
+
+
+def airport_peak_hour(flights: DataFrame) -> DataFrame:
+    """Per origin, the 60 minutes with the most scheduled departures; ties go to the earliest.
+
+    Repeats and re-sends of a flight count once, cancelled flights count. Departures are
+    first summed per airport and minute. Each day's minutes are then looked at on their own,
+    together with the first hour of the next day, so no task needs an airport's whole history.
+    """
+    clock = F.col("CRSDepTime")
+    valid = clock.between(0, 2359) & (clock % 100 < 60) & F.col("day").isNotNull()
+    minute = F.floor(clock / 100) * 60 + clock % 100
+    per_minute = (
+        flights.select(*FLIGHT_KEY_COLUMNS)
+        .distinct()
+        .withColumn("day", flight_date())
+        .where(valid)
+        .groupBy("Origin", "day", minute.cast("int").alias("minute"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    early = per_minute.where("minute < 59").select(
+        "Origin", F.date_sub("day", 1).alias("day"), (F.col("minute") + 1440).alias("minute"), "n"
+    )
+    hour = Window.partitionBy("Origin", "day").orderBy("minute").rangeBetween(0, 59)
+    starts = (
+        per_minute.unionByName(early).withColumn("departures", F.sum("n").over(hour)).where("minute < 1440")
+    )
+    best = F.max(F.struct("departures", -F.unix_date("day"), -F.col("minute"))).alias("best")
+    start = -F.col("best.col3")
+    return starts.groupBy("Origin").agg(best).select(
+        "Origin",
+        F.date_from_unix_date(-F.col("best.col2")).alias("date"),
+        (F.floor(start / 60) * 100 + start % 60).cast("int").alias("start_time"),
+        F.col("best.departures"),
+    )
+
+
+def on_time_report(clean_flights: DataFrame, carriers: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per month and carrier: how its flights ended, and its standing by on-time share.
+
+    Only a flight's last delivered records count. It is cancelled, diverted, late or on time,
+    in this order, if any of them says so; equal shares have equal standing.
+    """
+    outcome = F.struct(
+        F.bool_or(F.col("Cancelled") == 1).alias("cancelled"),
+        F.bool_or(F.col("Diverted") == 1).alias("diverted"),
+        F.max("ArrDelay").alias("delay"),
+    )
+    deliveries = clean_flights.groupBy(*FLIGHT_KEY_COLUMNS, "received_at").agg(outcome.alias("outcome"))
+    last = deliveries.groupBy(*FLIGHT_KEY_COLUMNS).agg(F.max_by("outcome", "received_at").alias("last"))
+    ending = (
+        F.when(F.col("last.cancelled"), "cancelled")
+        .when(F.col("last.diverted"), "diverted")
+        .when(F.col("last.delay") >= late_minutes, "late")
+        .when(F.col("last.delay").isNotNull(), "on_time")
+    )
+    endings = ["cancelled", "diverted", "late", "on_time"]
+    counted = (
+        last.withColumn("ending", ending)
+        .groupBy("Year", "Month", "UniqueCarrier")
+        .agg(F.count(F.lit(1)).alias("flights"), *[F.count_if(F.col("ending") == e).alias(e) for e in endings])
+        .withColumn("on_time_share", F.col("on_time") / F.col("flights"))
+    )
+    names = carriers.groupBy(F.col("Code").alias("UniqueCarrier")).agg(F.min("Description").alias("description"))
+    month = Window.partitionBy("Year", "Month").orderBy(F.desc("on_time_share"))
+    return (
+        counted.join(names, "UniqueCarrier", "left")
+        .withColumn("standing", F.rank().over(month).cast("bigint"))
+        .select("Year", "Month", "UniqueCarrier", "description", "flights", *endings, "on_time_share", "standing")
+    )

@@ -10,7 +10,7 @@ that adaptive execution could split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.session import ensure_checkpoint_dir
@@ -234,3 +234,99 @@ def top_ranked(ranks: DataFrame, digits: int = 6) -> DataFrame:
         .limit(1)
         .select("id")
     )
+
+
+def follower_overlap(edges: DataFrame, top: int = 100) -> DataFrame:
+    """For each two of the `top` most-followed users (a < b): followers in common, and their
+    share of all who follow at least one of them.
+
+    A follower contributes the pairs among the top users it follows, so its work is bounded
+    by `top` however many accounts it follows, and pairs are counted before the shuffle.
+    """
+    follows = edges.select("src", "dst").distinct()
+    ranked = (
+        follows.groupBy("dst").agg(F.count(F.lit(1)).alias("followers"))
+        .orderBy(F.desc("followers"), "dst").limit(top)
+    )
+
+    def pairs(users: Column) -> Column:
+        """All (a, b) with a < b of a sorted array of structs."""
+        return F.flatten(F.transform(users, lambda a: F.transform(
+            F.filter(users, lambda b: b["dst"] > a["dst"]), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+    followed = follows.join(F.broadcast(ranked), "dst")  # `top` rows
+    user = F.struct("dst", "followers")
+    common = (
+        followed.groupBy("src").agg(F.collect_list(user).alias("users"))
+        .select(F.explode(pairs(F.col("users"))).alias("pair"))
+        .groupBy(F.col("pair.a.dst").alias("a"), F.col("pair.b.dst").alias("b"))
+        .agg(F.count(F.lit(1)).alias("common"))
+    )
+    every = ranked.agg(F.collect_list(user).alias("users")).select(F.explode(pairs(F.col("users"))).alias("pair"))
+    every = every.select(
+        F.col("pair.a.dst").alias("a"), F.col("pair.b.dst").alias("b"),
+        (F.col("pair.a.followers") + F.col("pair.b.followers")).alias("total"),
+    )
+    shared = F.coalesce("common", F.lit(0))
+    return every.join(common, ["a", "b"], "left").select(
+        "a", "b", shared.alias("common"), (shared / (F.col("total") - shared)).alias("share")
+    )
+
+
+def post_reach(edges: DataFrame) -> DataFrame:
+    """Per vertex, how often a post of the most-followed user must be passed on to reach it.
+
+    A post moves from a user to its followers; unreached vertices have NULL. Every round
+    joins only the users reached last to their followers and is checkpointed, so lineage
+    stays short; the rounds end when a post reaches nobody new.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    follows = edges.select("src", "dst").distinct().checkpoint()
+    author = (
+        follows.groupBy("dst").agg(F.count(F.lit(1)).alias("followers"))
+        .orderBy(F.desc("followers"), "dst").limit(1)
+    )
+    newest = author.select(F.col("dst").alias("id"), F.lit(0).alias("steps")).checkpoint()
+    reached, steps = newest, 0
+    while not newest.isEmpty():
+        steps += 1
+        followers = follows.join(newest, follows["dst"] == newest["id"], "left_semi").select(F.col("src").alias("id"))
+        newest = followers.distinct().join(reached, "id", "left_anti").withColumn("steps", F.lit(steps)).checkpoint()
+        reached = reached.union(newest)
+    return graph_vertices(follows).select("id").join(reached, "id", "left")
+
+
+def user_clustering(edges: DataFrame) -> DataFrame:
+    """Per vertex: contacts (users linked either way), triangles around it, and the share of
+    its pairs of contacts that are linked; NULL with fewer than two contacts.
+
+    Each link points from the user with fewer contacts to the one with more. A triangle then
+    has exactly one user from which two links leave, and even the most popular user has few
+    links leaving, so the number of open pairs stays far below all pairs of contacts.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    follows = edges.select("src", "dst").distinct().checkpoint()
+    links = (
+        follows.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    )
+    contacts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("contacts"))
+    ends = [contacts.select(F.col("id").alias(end), F.struct("contacts", "id").alias(f"{end}_rank")) for end in "ab"]
+    ranked = links.join(ends[0], "a").join(ends[1], "b")
+    directed = ranked.select(
+        F.least("a_rank", "b_rank")["id"].alias("low"), F.greatest("a_rank", "b_rank").alias("high")
+    ).checkpoint()
+    first, second = directed.select("low", F.col("high").alias("x")), directed.select("low", F.col("high").alias("y"))
+    open_pairs = first.join(second, "low").where("x < y").select("low", F.col("x.id").alias("x"), F.col("y.id").alias("y"))
+    closing = directed.select(F.col("low").alias("x"), F.col("high.id").alias("y"))
+    around = (
+        open_pairs.join(closing, ["x", "y"]).select(F.explode(F.array("low", "x", "y")).alias("id"))
+        .groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    )
+    number, triangles = F.coalesce("contacts", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    return (
+        graph_vertices(follows).select("id").join(contacts, "id", "left").join(around, "id", "left")
+        .select(
+            "id", number.alias("contacts"), triangles.alias("triangles"),
+            F.when(number > 1, triangles / (number * (number - 1) / 2)).alias("clustering"),
+        )
+    )

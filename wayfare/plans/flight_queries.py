@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import flights as ops
-from wayfare.plans.record_queries import LATEST_FLIGHT_RECORDS_SQL
+from wayfare.plans.record_queries import (
+    INVALID_FLIGHT_RECORDS_SQL,
+    LATEST_FLIGHT_RECORDS_SQL,
+    check_flight_records,
+    store_location,
+)
+from wayfare.schemas import FLIGHT_KEY_COLUMNS, FLIGHT_TABLE_COLUMNS
+from wayfare.sources.stores import read_clean_flights
 from wayfare.sources.tables import read_table
 
 
@@ -411,3 +418,46 @@ FROM (SELECT UniqueCarrier, DepDelay, Origin, lag(ArrDelay) OVER legs AS inbound
 WHERE inbound_delay IS NOT NULL AND landed_at = Origin
 GROUP BY UniqueCarrier
 """
+
+
+def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 60 minutes with the most scheduled departures at each airport."""
+    return ops.airport_peak_hour(_flights(spark, data_dir))
+
+
+AIRPORT_PEAK_HOUR_SQL = f"""
+WITH departures AS (
+  SELECT Origin, d + to_minutes((CRSDepTime // 100 * 60 + CRSDepTime % 100)::BIGINT) AS t
+  FROM (SELECT DISTINCT {", ".join(FLIGHT_KEY_COLUMNS)}, {SQL_FLIGHT_DATE} AS d FROM flights)
+  WHERE d IS NOT NULL AND CRSDepTime BETWEEN 0 AND 2359 AND CRSDepTime % 100 < 60),
+counted AS (
+  SELECT Origin, t, count(*) OVER (PARTITION BY Origin ORDER BY t
+    RANGE BETWEEN CURRENT ROW AND INTERVAL 59 MINUTE FOLLOWING) AS departures FROM departures)
+SELECT Origin, t::DATE AS date, (hour(t) * 100 + minute(t))::INT AS start_time, departures FROM counted
+QUALIFY row_number() OVER (PARTITION BY Origin ORDER BY departures DESC, t) = 1
+"""
+
+
+def on_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly on-time report; broken records go to the quarantine table."""
+    checked = check_flight_records(spark, data_dir)
+    report = ops.on_time_report(read_clean_flights(spark, checked), read_table(spark, data_dir, "carriers"))
+    path = store_location(spark, data_dir, "on_time_report")
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+ON_TIME_REPORT_SQL = f"""
+WITH clean AS (SELECT * FROM flights ANTI JOIN ({INVALID_FLIGHT_RECORDS_SQL}) AS bad
+  ON {" AND ".join(f"flights.{c} IS NOT DISTINCT FROM bad.{c}" for c in FLIGHT_TABLE_COLUMNS)}),
+last AS (SELECT *, rank() OVER (PARTITION BY {", ".join(FLIGHT_KEY_COLUMNS)} ORDER BY received_at DESC) AS age FROM clean),
+one AS (SELECT {", ".join(FLIGHT_KEY_COLUMNS)}, bool_or(Cancelled = 1) AS c, coalesce(bool_or(Diverted = 1), false) AS v,
+  max(ArrDelay) AS delay FROM last WHERE age = 1 GROUP BY ALL),
+counted AS (SELECT Year, Month, UniqueCarrier, count(*) AS flights, count(*) FILTER (c) AS cancelled,
+  count(*) FILTER (NOT c AND v) AS diverted, count(*) FILTER (NOT c AND NOT v AND delay >= 15) AS late,
+  count(*) FILTER (NOT c AND NOT v AND delay < 15) AS on_time FROM one GROUP BY ALL)
+SELECT Year, Month, UniqueCarrier, (SELECT min(Description) FROM carriers WHERE Code = UniqueCarrier) AS description,
+  flights, cancelled, diverted, late, on_time, on_time / flights::DOUBLE AS on_time_share,
+  rank() OVER (PARTITION BY Year, Month ORDER BY on_time / flights::DOUBLE DESC) AS standing
+FROM counted
+"""

@@ -191,3 +191,52 @@ SOCIAL_GRAPH_RANKINGS_SQL = f"""
 SELECT m.id AS most_active_user, t.id AS top_pagerank_user
 FROM ({MOST_ACTIVE_USER_SQL}) m, ({TOP_PAGERANK_USER_SQL}) t
 """
+
+
+def follower_overlap_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followers that each two of the hundred most-followed users have in common."""
+    return ops.follower_overlap(_pairs(spark, data_dir))
+
+
+FOLLOWER_OVERLAP_TOP_USERS_SQL = f"""
+WITH e AS (SELECT DISTINCT src, dst FROM ({PAIRS_SQL})),
+top AS (SELECT dst, count(*) AS n FROM e GROUP BY dst ORDER BY n DESC, dst LIMIT 100),
+common AS (SELECT x.dst AS a, y.dst AS b, count(*) AS common
+           FROM (SELECT * FROM e SEMI JOIN top USING (dst)) x JOIN (SELECT * FROM e SEMI JOIN top USING (dst)) y
+             ON x.src = y.src AND x.dst < y.dst GROUP BY ALL)
+SELECT p.dst AS a, q.dst AS b, coalesce(common, 0) AS common,
+       coalesce(common, 0) / (p.n + q.n - coalesce(common, 0))::DOUBLE AS share
+FROM top p JOIN top q ON p.dst < q.dst LEFT JOIN common ON common.a = p.dst AND common.b = q.dst
+"""
+
+
+def post_reach_of_top_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a post by the most-followed user must be passed on to reach each user."""
+    return ops.post_reach(_pairs(spark, data_dir))
+
+
+POST_REACH_OF_TOP_USER_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({PAIRS_SQL})),
+author AS (SELECT dst AS id FROM e GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 1),
+moves AS (SELECT id, 0 AS steps FROM author
+          UNION SELECT src, steps + 1 FROM moves JOIN e ON dst = id WHERE steps < 30)
+SELECT id, min(steps)::INT AS steps FROM (SELECT src AS id FROM e UNION SELECT dst FROM e) LEFT JOIN moves USING (id)
+GROUP BY id
+"""
+
+
+def user_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles around each user, and how closely the user's contacts are linked."""
+    return ops.user_clustering(_pairs(spark, data_dir))
+
+
+USER_CLUSTERING_SQL = f"""
+WITH p AS (SELECT DISTINCT src, dst FROM ({PAIRS_SQL})),
+e AS (SELECT src AS a, dst AS b FROM p WHERE src <> dst UNION SELECT dst, src FROM p WHERE src <> dst),
+contacts AS (SELECT a AS id, count(*) AS contacts FROM e GROUP BY a),
+triangles AS (SELECT x.a AS id, count(*) AS triangles
+              FROM e x JOIN e y ON x.a = y.a AND x.b < y.b JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT id, coalesce(contacts, 0) AS contacts, coalesce(triangles, 0) AS triangles,
+       CASE WHEN contacts > 1 THEN coalesce(triangles, 0) / (contacts * (contacts - 1) / 2) END AS clustering
+FROM (SELECT src AS id FROM p UNION SELECT dst FROM p) LEFT JOIN contacts USING (id) LEFT JOIN triangles USING (id)
+"""

@@ -43,9 +43,8 @@ def flights_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
 FLIGHTS_PARTITIONED_STORE_SQL = f"SELECT {_ALL} FROM flights"
 
 
-def invalid_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate flight records: clean rows to one table, broken rows with a reason to a
-    quarantine table, which is returned."""
+def check_flight_records(spark: SparkSession, data_dir: str) -> str:
+    """Validate flight records into a clean and a quarantine table; returns their location."""
     annotated = ops.annotate_flight_quality(
         read_table(spark, data_dir, "flights"),
         read_table(spark, data_dir, "carriers"),
@@ -53,7 +52,12 @@ def invalid_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = store_location(spark, data_dir, "flights_checked")
     stores.write_quality_split(annotated, path)
-    return stores.read_quarantine(spark, path)
+    return path
+
+
+def invalid_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight records that break a rule, with the reason, from the quarantine table."""
+    return stores.read_quarantine(spark, check_flight_records(spark, data_dir))
 
 
 INVALID_FLIGHT_RECORDS_SQL = f"""
