@@ -66,6 +66,18 @@ CASES = [
     (fq.delay_after_late_inbound, fq.DELAY_AFTER_LATE_INBOUND_SQL,
      "UniqueCarrier string, after_late bigint, after_on_time bigint, "
      "avg_dep_delay_after_late double, avg_dep_delay_after_on_time double", False),
+    (fq.airport_peak_hour, fq.AIRPORT_PEAK_HOUR_SQL,
+     "Origin string, date date, start_time int, departures bigint", False),
+    (fq.on_time_report, fq.ON_TIME_REPORT_SQL,
+     "Year int, Month int, UniqueCarrier string, description string, flights bigint, cancelled bigint, "
+     "diverted bigint, late bigint, on_time bigint, on_time_share double, standing bigint", False),
+    (gq.follower_overlap_top_users, gq.FOLLOWER_OVERLAP_TOP_USERS_SQL,
+     "a bigint, b bigint, common bigint, share double", False),
+    (gq.post_reach_of_top_user, gq.POST_REACH_OF_TOP_USER_SQL, "id bigint, steps int", False),
+    (gq.user_clustering, gq.USER_CLUSTERING_SQL,
+     "id bigint, contacts bigint, triangles bigint, clustering double", False),
+    (pq.airport_nearest_town, pq.AIRPORT_NEAREST_TOWN_SQL,
+     "iata string, geoname_id bigint, town string, country_code string, distance_m double", False),
     (pq.project_places, pq.PROJECT_PLACES_SQL, "name string, country_code string, dem int", False),
     (pq.country_elevations, pq.COUNTRY_ELEVATIONS_SQL, "dem int", False),
     (pq.average_elevation, pq.AVERAGE_ELEVATION_SQL, "avg_elevation double", True),

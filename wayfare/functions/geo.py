@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Mean Earth radius in metres used for distances.
@@ -46,3 +46,34 @@ def is_hotel_name(name: Column | str = "name", keyword: str = "hotel") -> Column
     """
     col = F.col(name) if isinstance(name, str) else name
     return F.lower(col).contains(keyword.lower())
+
+
+def cube(lat: Column | str, lon: Column | str, side_m: float) -> list[Column]:
+    """Indices x, y and z of the cube of side `side_m` that holds a point of the globe.
+
+    Points within `side_m` metres lie in the same or in adjacent cubes, with no special case
+    at the date line or the poles.
+    """
+    phi, lam = F.radians(_col(lat)), F.radians(_col(lon))
+    position = [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
+    return [F.floor(part * EARTH_RADIUS_M / side_m) for part in position]
+
+
+def join_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of points at most `radius_m` apart, with their `distance_m`.
+
+    `left` has lat and lon, `right` has lat2 and lon2; columns that both have, such as a
+    name, must be equal too. An equality join on cubes finds the candidates.
+    """
+    keys = [column for column in left.columns if column in right.columns]
+    steps = F.array(*[F.lit(step) for step in (-1, 0, 1)])
+    near = left.select("*", *[part.alias(axis) for axis, part in zip("xyz", cube("lat", "lon", radius_m))])
+    for axis in "xyz":
+        near = near.withColumn("step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
+    placed = right.select("*", *[part.alias(axis) for axis, part in zip("xyz", cube("lat2", "lon2", radius_m))])
+    return (
+        near.join(placed, [*keys, "x", "y", "z"])
+        .withColumn("distance_m", haversine_m("lat", "lon", "lat2", "lon2"))
+        .where(F.col("distance_m") <= radius_m)
+        .drop("x", "y", "z")
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +35,23 @@ def normalized_code(code: Column | str) -> Column:
     """A code with surrounding blanks removed and letters upper-cased; NULL stays NULL."""
     col = F.col(code) if isinstance(code, str) else code
     return F.upper(F.trim(col))
+
+
+def plain_name(name: str | None) -> str:
+    """A name without accents, case and punctuation: letters and digits parted by one blank."""
+    letters = []
+    for char in unicodedata.normalize("NFKD", name or ""):
+        kind = unicodedata.category(char)[0]
+        if kind != "M":
+            letters.append(char.lower() if kind in "LN" else " ")
+    return " ".join("".join(letters).split())
+
+
+def search_name(name: Column | str) -> Column:
+    """`plain_name` of a column, for comparing names written in different ways."""
+
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        return names.map(plain_name).astype(object)
+
+    return plain(name)

@@ -12,8 +12,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.geo import EARTH_RADIUS_M, haversine_m, is_hotel_name
-from wayfare.functions.text import name_words
+from wayfare.functions.geo import EARTH_RADIUS_M, haversine_m, is_hotel_name, join_within
+from wayfare.functions.text import name_words, search_name
+from wayfare.operators.components import connected_components
+from wayfare.session import ensure_checkpoint_dir
 
 
 def project_places(places: DataFrame) -> DataFrame:
@@ -255,3 +257,78 @@ def hotels_near_airports(
         airports, hotels, "iata", "lat", "long", "latitude", "longitude", radius_m, earth_radius_m
     )
     return counts.withColumnRenamed("hits", "hotel_count")
+
+
+# ---------------------------------------------------------------------------------------
+# Names in any spelling, near-duplicates, nearest towns
+# ---------------------------------------------------------------------------------------
+
+
+def place_name_lookup(places: DataFrame) -> DataFrame:
+    """Every place under each of its names without case and accents, most populous first."""
+    names = F.concat(
+        F.array("name", "ascii_name"), F.split(F.coalesce("alternate_names", F.lit("")), ",")
+    )
+    found = (
+        places.select("geoname_id", "population", F.explode(F.array_distinct(names)).alias("name"))
+        .select(search_name("name").alias("search_name"), "geoname_id", "population")
+        .where("search_name <> ''")
+        .distinct()
+    )
+    order = Window.partitionBy("search_name").orderBy(F.desc("population"), "geoname_id")
+    return found.select("search_name", F.row_number().over(order).alias("position"), "geoname_id", "population")
+
+
+def near_duplicate_places(places: DataFrame, radius_m: float = 500.0) -> DataFrame:
+    """Places with equal names (but for case, accents and punctuation) within `radius_m`.
+
+    Groups form along chains of matches; `keep_id` is the smallest id of a group. Groups of
+    nothing but exact repeats are left out, see `repeated_places`.
+    """
+    ensure_checkpoint_dir(places.sparkSession)
+    named = (
+        places.where("name is not null and latitude is not null and longitude is not null")
+        .select(
+            "geoname_id", "name", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+            search_name("name").alias("plain"),
+        )
+        .where("plain <> ''")
+        .checkpoint()
+    )
+    # Exact repeats of a name and point are linked through their first entry, not pairwise.
+    spots = named.groupBy("plain", "lat", "lon").agg(F.min("geoname_id").alias("a"))
+    others = spots.select("plain", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), F.col("a").alias("b"))
+    links = join_within(spots, others, radius_m).where("a < b").select("a", "b")
+    groups = connected_components(links)
+    placed = (
+        named.join(spots, ["plain", "lat", "lon"])
+        .join(groups, F.col("a") == F.col("node"), "left")
+        .select("geoname_id", "name", "lat", "lon", F.coalesce("component", "a").alias("keep_id"))
+    )
+    sizes = placed.groupBy("keep_id", "name", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.groupBy("keep_id").agg(F.sum("n").alias("group_size"), F.count(F.lit(1)).alias("variants"))
+    return placed.join(sizes.where("variants > 1"), "keep_id").select("geoname_id", "keep_id", "group_size")
+
+
+def airport_nearest_town(airports: DataFrame, places: DataFrame, first_radius_m: float = 5_000.0) -> DataFrame:
+    """The nearest populated place of every airport; ties go to the smallest id.
+
+    Airports look within a small radius first. Those without a town there look four times as
+    far, and so on around the globe, so dense regions never meet distant airports.
+    """
+    ensure_checkpoint_dir(airports.sparkSession)
+    towns = places.where("feature_class = 'P' and latitude is not null and longitude is not null").select(
+        F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), "geoname_id", F.col("name").alias("town"), "country_code"
+    )
+    waiting = airports.select("iata", F.col("lat"), F.col("long").alias("lon")).checkpoint()
+    found, radius = None, first_radius_m
+    town = F.struct("distance_m", "geoname_id", "town", "country_code")
+    while not waiting.isEmpty() and radius < 16 * EARTH_RADIUS_M:
+        nearest = join_within(waiting, towns, radius).groupBy("iata").agg(F.min(town).alias("best")).checkpoint()
+        found = nearest if found is None else found.union(nearest)
+        waiting = waiting.join(nearest, "iata", "left_anti").checkpoint()
+        radius *= 4
+    columns = ["best.geoname_id", "best.town", "best.country_code", "best.distance_m"]
+    if found is None:
+        found = towns.limit(0).select(F.lit("").alias("iata"), F.struct(F.lit(0.0).alias("distance_m"), "geoname_id", "town", "country_code").alias("best"))
+    return airports.select("iata").join(found, "iata", "left").select("iata", *columns)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import places as ops
+from wayfare.session import dataset_tag, shared_path
 from wayfare.sources.tables import read_table
 
 # Default parameters of the single-country and single-point jobs.
@@ -152,3 +153,32 @@ SELECT name, latitude, longitude, count(*) AS copies, min(geoname_id) AS first_i
 FROM places WHERE name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
 GROUP BY name, latitude, longitude HAVING count(*) > 1
 """
+
+
+def place_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the table that finds places by any of their names."""
+    path = shared_path(spark, "tables", dataset_tag(data_dir), "place_names")
+    ops.place_name_lookup(read_table(spark, data_dir, "places")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def places_near_place_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate entries of the merged gazetteer, with the id to keep."""
+    return ops.near_duplicate_places(read_table(spark, data_dir, "places_merged"))
+
+
+def airport_nearest_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The populated place nearest to every airport."""
+    return ops.airport_nearest_town(read_table(spark, data_dir, "airports"), read_table(spark, data_dir, "places"))
+
+
+AIRPORT_NEAREST_TOWN_SQL = """
+WITH far AS (
+  SELECT iata, geoname_id, name, country_code, 2 * 6371000 * asin(sqrt(least(1,
+    pow(sin(radians(latitude - lat) / 2), 2)
+    + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - long) / 2), 2)))) AS distance_m
+  FROM airports JOIN places ON feature_class = 'P')
+SELECT iata, geoname_id, name AS town, country_code, distance_m
+FROM airports LEFT JOIN (
+  SELECT * FROM far QUALIFY row_number() OVER (PARTITION BY iata ORDER BY distance_m, geoname_id) = 1) USING (iata)
+"""
