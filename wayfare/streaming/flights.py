@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from wayfare.functions.dates import flight_date
 from wayfare.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
+from wayfare.session import path_exists
 from wayfare.sources.stores import read_latest_flights, upsert_latest_flights
 from wayfare.streaming.sinks import (
     BATCH_COLUMN,
@@ -71,7 +72,7 @@ def run_flights_per_aircraft(
 
 def read_flights_per_aircraft(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current counts per tail number, most first."""
-    return read_changelog(spark, table_dir, ["TailNum"]).orderBy(
+    return read_changelog(spark, table_dir, ["TailNum"], "TailNum string, count long").orderBy(
         F.desc("count"), F.asc_nulls_first("TailNum")
     )
 
@@ -166,46 +167,43 @@ def _null_safe_match(left: str, right: str, columns: list[str]):
     return cond
 
 
-def _months_of(batch: DataFrame):
-    """A partition filter on Year and Month matching the months present in `batch`.
-
-    The distinct months of a micro-batch are bounded by the calendar (a few dozen at most),
-    so collecting them is safe; the filter then prunes the store to those folders.
-    """
-    months = batch.select("Year", "Month").distinct().collect()
-    month_key = F.col("Year") * 100 + F.col("Month")
-    known = [r["Year"] * 100 + r["Month"] for r in months if r["Year"] is not None and r["Month"] is not None]
-    cond = month_key.isin(known) if known else F.lit(False)
-    if len(known) < len(months):
-        cond = cond | F.col("Year").isNull() | F.col("Month").isNull()
-    return cond
+def _stored_months(spark: SparkSession, table_dir: str, batch: DataFrame) -> list[str]:
+    """The store's folders for the months of `batch`: a handful, bounded by the calendar."""
+    missing = "__HIVE_DEFAULT_PARTITION__"  # where Spark keeps rows with a NULL partition value
+    folders = [
+        f"{table_dir}/Year={missing if row.Year is None else row.Year}/Month={missing if row.Month is None else row.Month}"
+        for row in batch.select("Year", "Month").distinct().collect()
+    ]
+    return [folder for folder in folders if path_exists(spark, folder)]
 
 
 def dedup_writer(spark: SparkSession, table_dir: str):
     """A `foreachBatch` function appending only rows not stored before.
 
     Rows repeated inside the batch collapse to one; rows equal to one stored by an earlier
-    batch are dropped. The store is partitioned by Year and Month and exact copies share
-    both, so the anti join reads only the folders of the months present in the batch (a
-    partition filter built from the batch's distinct months). Earlier batches are those
-    with a smaller id, which keeps a replay of this batch from matching its own first
-    attempt.
+    batch are dropped. Exact copies share Year and Month, so the store keeps each month in a
+    folder of its own, with one folder per batch inside, and a batch lists and reads only
+    its own months however long the stream has run. Earlier batches are those with a smaller
+    id: a replay never meets its own first attempt, and replaces it.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
         fresh = df.select(*FLIGHT_TABLE_COLUMNS).distinct().persist()
-        new = fresh
-        if batch_id > 0:
-            stored = read_batches(spark, table_dir, FLIGHT_TABLE_SCHEMA)
-            stored = stored.where(
-                (F.col(BATCH_COLUMN) < batch_id) & _months_of(fresh)
-            ).select(*FLIGHT_TABLE_COLUMNS)
+        new, months = fresh, _stored_months(spark, table_dir, fresh)
+        if months:
+            stored = read_batches(spark, table_dir, FLIGHT_TABLE_SCHEMA, months)
             new = fresh.alias("n").join(
-                stored.alias("s"),
+                stored.where(F.col(BATCH_COLUMN) < batch_id).alias("s"),
                 on=_null_safe_match("n", "s", FLIGHT_TABLE_COLUMNS),
                 how="left_anti",
             )
-        write_batch(new, table_dir, batch_id, partition_by=["Year", "Month"])
+        (
+            new.withColumn(BATCH_COLUMN, F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("Year", "Month", BATCH_COLUMN)
+            .parquet(table_dir)
+        )
         fresh.unpersist()
 
     return write

@@ -21,12 +21,9 @@ def batch_path(table_path: str, batch_id: int) -> str:
     return f"{table_path}/{BATCH_COLUMN}={int(batch_id):012d}"
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt of it."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(table_path, batch_id))
+    df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
 
 
 def changelog_writer(table_path: str) -> Callable[[DataFrame, int], None]:
@@ -38,8 +35,11 @@ def changelog_writer(table_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """All stored micro-batches of a table, with their `batch` id as a column.
+def read_batches(
+    spark: SparkSession, table_path: str, schema=None, folders: list[str] | None = None
+) -> DataFrame:
+    """All stored micro-batches of a table, with their `batch` id as a column; `folders`
+    limits the read, and the listing of files, to parts of the table.
 
     With a schema the read needs no data file to exist, so a table whose batches so far
     were all empty reads as empty instead of failing schema inference.
@@ -49,13 +49,13 @@ def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame
         if BATCH_COLUMN not in schema.fieldNames():
             schema = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
         reader = reader.schema(schema)
-    return reader.parquet(table_path)
+    return reader.parquet(*(folders or [table_path]))
 
 
-def read_changelog(spark: SparkSession, table_path: str, key: list[str], schema=None) -> DataFrame:
+def read_changelog(spark: SparkSession, table_path: str, key: list[str], columns: str) -> DataFrame:
     """The current value of every key of an update-mode aggregate: its row from the latest
     batch that changed it. Keys compare NULL-equal, as in the aggregation itself."""
-    stored = read_batches(spark, table_path, schema)
+    stored = read_batches(spark, table_path, T.StructType.fromDDL(columns))
     values = [c for c in stored.columns if c not in key and c != BATCH_COLUMN]
     order = Window.partitionBy(*key).orderBy(F.desc(BATCH_COLUMN))
     return (

@@ -44,4 +44,4 @@ def run_follow_edges(
 
 def read_follow_edges(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current weighted edges."""
-    return read_changelog(spark, table_dir, ["src", "dst"]).select("src", "dst", "weight")
+    return read_changelog(spark, table_dir, ["src", "dst"], "src long, dst long, weight long").select("src", "dst", "weight")
