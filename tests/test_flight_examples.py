@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import flights
 from tests.conftest import assert_same_rows
+from wayfare.operators import connections
 from wayfare.operators import flights as ops
 
 # Five made-up flights on one day: tail, origin, dest, distance, taxi in, taxi out, departure
@@ -270,3 +271,25 @@ def test_moving_average_by_origin_keeps_each_origin_apart(spark):
         ("AAA", "2008-05-10"): 15.0, ("AAA", "2008-05-14"): 15.0, ("AAA", "2008-05-20"): 40.0,
         ("BBB", "2008-05-12"): 100.0, (None, "2008-05-11"): 7.0,
     }
+
+
+def test_missed_connections_count_pairs_once(spark):
+    inbound = {"Origin": "AAA", "Dest": "HUB", "CRSDepTime": 2200, "CRSArrTime": 2330, "ArrDelay": 20}
+    onward = {"Origin": "HUB", "CRSArrTime": 900, "DayofMonth": 11, "DepDelay": 0}
+    df = flights(
+        spark,
+        inbound,
+        inbound,
+        {**inbound, "FlightNum": 2, "ArrDelay": None},
+        {**onward, "Dest": "BBB", "CRSDepTime": 0},  # 30 minutes: missed
+        {**onward, "Dest": "CCC", "CRSDepTime": 19},  # 49 minutes: missed by one
+        {**onward, "Dest": "DDD", "CRSDepTime": 20},
+        {**onward, "Dest": "EEE", "CRSDepTime": 230},  # 180 minutes
+        {**onward, "Dest": "FFF", "CRSDepTime": 231},
+        {**onward, "Dest": "AAA", "CRSDepTime": 30},  # back to where the passengers came from
+        {**onward, "Dest": "GGG", "CRSDepTime": 60},
+        {**onward, "Dest": "HHH", "CRSDepTime": 45, "DepDelay": None},
+    )
+    got = connections.missed_connections_by_airport(df).collect()
+    assert [tuple(row) for row in got] == [("HUB", 4, 2, 0.5)]
+    assert connections.missed_connections_by_airport(df.limit(0)).count() == 0

@@ -71,6 +71,8 @@ CASES = [
     (fq.on_time_report, fq.ON_TIME_REPORT_SQL,
      "Year int, Month int, UniqueCarrier string, description string, flights bigint, cancelled bigint, "
      "diverted bigint, late bigint, on_time bigint, on_time_share double, standing bigint", False),
+    (fq.missed_connections_by_airport, fq.MISSED_CONNECTIONS_BY_AIRPORT_SQL,
+     "airport string, connections bigint, missed bigint, missed_share double", False),
     (gq.follower_overlap_top_users, gq.FOLLOWER_OVERLAP_TOP_USERS_SQL,
      "a bigint, b bigint, common bigint, share double", False),
     (gq.post_reach_of_top_user, gq.POST_REACH_OF_TOP_USER_SQL, "id bigint, steps int", False),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.operators import connections
 from wayfare.operators import flights as ops
 from wayfare.plans.record_queries import (
     INVALID_FLIGHT_RECORDS_SQL,
@@ -438,6 +439,35 @@ QUALIFY row_number() OVER (PARTITION BY Origin ORDER BY departures DESC, t) = 1
 """
 
 
+def missed_connections_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled one-stop connections at each airport, and the share that late flights broke."""
+    return connections.missed_connections_by_airport(_flights(spark, data_dir))
+
+
+MISSED_CONNECTIONS_BY_AIRPORT_SQL = f"""
+WITH last AS (
+  SELECT *, {SQL_FLIGHT_DATE} AS d FROM flights
+  QUALIFY row_number() OVER (PARTITION BY {", ".join(FLIGHT_KEY_COLUMNS)}
+    ORDER BY received_at DESC, ArrDelay DESC NULLS LAST, DepDelay DESC NULLS LAST, CRSArrTime DESC NULLS LAST) = 1),
+timed AS (
+  SELECT Origin, Dest, ArrDelay, DepDelay,
+    epoch(d::TIMESTAMP) // 60 + CRSDepTime // 100 * 60 + CRSDepTime % 100 AS departure,
+    epoch(d::TIMESTAMP) // 60 + CRSArrTime // 100 * 60 + CRSArrTime % 100
+      + CASE WHEN CRSArrTime < CRSDepTime THEN 1440 ELSE 0 END AS arrival
+  FROM last
+  WHERE d IS NOT NULL AND CRSDepTime BETWEEN 0 AND 2359 AND CRSDepTime % 100 < 60
+    AND CRSArrTime BETWEEN 0 AND 2359 AND CRSArrTime % 100 < 60),
+pairs AS (
+  SELECT a.Dest AS airport, b.departure - a.arrival - a.ArrDelay + b.DepDelay < 30 AS missed
+  FROM timed a JOIN timed b ON b.Origin = a.Dest AND b.Dest <> a.Origin
+    AND b.departure BETWEEN a.arrival + 30 AND a.arrival + 180
+  WHERE a.ArrDelay IS NOT NULL AND b.DepDelay IS NOT NULL)
+SELECT airport, count(*) AS connections, count(*) FILTER (missed) AS missed,
+  count(*) FILTER (missed) / count(*)::DOUBLE AS missed_share
+FROM pairs GROUP BY airport
+"""
+
+
 def on_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly on-time report; broken records go to the quarantine table."""
     checked = check_flight_records(spark, data_dir)
