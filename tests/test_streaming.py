@@ -12,6 +12,7 @@ from wayfare.operators import graph as graph_ops
 from wayfare.operators import quality
 from wayfare.sources.social import follow_pairs
 from wayfare.streaming import flights as streams
+from wayfare.streaming import sinks
 from wayfare.streaming import social as social_streams
 
 
@@ -92,3 +93,42 @@ def test_dedup_writer_after_an_empty_first_batch(spark, scratch):
     write(rows, 2)
     write(rows, 1)
     assert_same_rows(streams.read_deduplicated_flights(spark, table).collect(), rows.distinct().collect())
+
+
+def test_long_running_changelogs_are_read_from_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
+    table, columns = os.path.join(scratch, "table"), "name string, count long"
+    write = sinks.changelog_writer(table, ["name"])
+
+    def batch(at):
+        return spark.createDataFrame([(f"n{at % 3}", at), (None, at)], columns)
+
+    def current():
+        return {tuple(row) for row in sinks.read_changelog(spark, table, ["name"], columns).collect()}
+
+    assert current() == set()
+    for at in range(7):
+        write(batch(at), at)
+    assert len(sinks.current_parts(spark, table)) == 3  # four batches, two and one
+    assert current() == {("n0", 6), ("n1", 4), ("n2", 5), (None, 6)}
+    write(batch(7), 7)
+    expected = {("n0", 6), ("n1", 7), ("n2", 5), (None, 7)}
+    assert len(sinks.current_parts(spark, table)) == 1 and current() == expected
+    # A merge that stopped before it was complete has no marker, and counts for nothing.
+    os.remove(os.path.join(sinks.part_path(table, 3, 7), "_SUCCESS"))
+    os.remove(os.path.join(sinks.part_path(table, 1, 7), "_SUCCESS"))
+    assert current() == expected
+    write(batch(7), 7)
+    assert len(sinks.current_parts(spark, table)) == 1 and current() == expected
+
+
+def test_partial_sums_are_merged_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
+    table, late = os.path.join(scratch, "table"), os.path.join(scratch, "late")
+    write = streams.daily_delay_writer(table, late)
+    old = dt.datetime(2009, 1, 1)
+    for at in (0, 1, 1, 2, 3, 3):  # two batches are replayed
+        write(flights(spark, {"DepDelay": at}, {"DepDelay": None}, {"DepDelay": at, "received_at": old}), at)
+    assert [tuple(row)[2:] for row in streams.read_daily_departure_delay(spark, table).collect()] == [(8, 1.5)]
+    assert sorted(row["DepDelay"] for row in streams.read_late_records(spark, late).collect()) == [0, 1, 2, 3]
+    assert len(sinks.current_parts(spark, table)) == len(sinks.current_parts(spark, late)) == 1

@@ -22,6 +22,7 @@ from wayfare.streaming.sinks import (
     changelog_writer,
     read_batches,
     read_changelog,
+    read_folders,
     write_batch,
 )
 
@@ -63,7 +64,7 @@ def run_flights_per_aircraft(
     query = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(changelog_writer(table_dir))
+        .foreachBatch(changelog_writer(table_dir, ["TailNum"]))
         .trigger(availableNow=True)
         .start()
     )
@@ -88,6 +89,12 @@ def _dated(stream: DataFrame) -> DataFrame:
     return dated.withColumn("late", F.col("received_at") > deadline)
 
 
+def add_partial_sums(partials: DataFrame) -> DataFrame:
+    """One row per (Origin, date) from the partial sums of several batches."""
+    sums = [F.sum(c).alias(c) for c in ("flights", "dep_delay_sum", "dep_delay_n")]
+    return partials.groupBy("Origin", "date").agg(*sums)
+
+
 def daily_delay_writer(table_dir: str, late_dir: str):
     """A `foreachBatch` function splitting each micro-batch into late rows and daily sums.
 
@@ -108,7 +115,7 @@ def daily_delay_writer(table_dir: str, late_dir: str):
                 F.count("DepDelay").alias("dep_delay_n"),
             )
         )
-        write_batch(partial, table_dir, batch_id)
+        write_batch(partial, table_dir, batch_id, add_partial_sums)
         dated.unpersist()
 
     return write
@@ -143,10 +150,8 @@ _DAILY_PARTIAL_SCHEMA = "Origin string, date date, flights bigint, dep_delay_sum
 def read_daily_departure_delay(spark: SparkSession, table_dir: str) -> DataFrame:
     """On-time departures and mean departure delay per (Origin, date) over the whole stream."""
     partials = read_batches(spark, table_dir, T.StructType.fromDDL(_DAILY_PARTIAL_SCHEMA))
-    return partials.groupBy("Origin", "date").agg(
-        F.sum("flights").alias("flights"),
-        F.try_divide(F.sum("dep_delay_sum").cast("double"), F.sum("dep_delay_n")).alias("avg_dep_delay"),
-    )
+    mean = F.try_divide(F.col("dep_delay_sum").cast("double"), F.col("dep_delay_n"))
+    return add_partial_sums(partials).select("Origin", "date", "flights", mean.alias("avg_dep_delay"))
 
 
 def read_late_records(spark: SparkSession, late_dir: str) -> DataFrame:
@@ -191,7 +196,7 @@ def dedup_writer(spark: SparkSession, table_dir: str):
         fresh = df.select(*FLIGHT_TABLE_COLUMNS).distinct().persist()
         new, months = fresh, _stored_months(spark, table_dir, fresh)
         if months:
-            stored = read_batches(spark, table_dir, FLIGHT_TABLE_SCHEMA, months)
+            stored = read_folders(spark, table_dir, FLIGHT_TABLE_SCHEMA, months)
             new = fresh.alias("n").join(
                 stored.where(F.col(BATCH_COLUMN) < batch_id).alias("s"),
                 on=_null_safe_match("n", "s", FLIGHT_TABLE_COLUMNS),
@@ -226,7 +231,7 @@ def run_flight_dedup(
 
 def read_deduplicated_flights(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored distinct records."""
-    return read_batches(spark, table_dir, FLIGHT_TABLE_SCHEMA).select(*FLIGHT_TABLE_COLUMNS)
+    return read_folders(spark, table_dir, FLIGHT_TABLE_SCHEMA, [table_dir]).select(*FLIGHT_TABLE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------

@@ -3,63 +3,103 @@
 Each micro-batch lands in its own folder named by the batch id and replaces that folder if it
 already exists. A query restarted from its checkpoint replays the last unfinished batch with
 the same id and the same rows, so the replay overwrites instead of adding a second copy.
+
+Tables that are read as a whole also get merged parts, so that a reader opens few folders
+however long the stream has run: every `FOLDERS_PER_MERGE` batches their folders are combined
+into one of the next level, as many of those into one of the level above, and so on. The
+merged folders stay, and so do the smaller ones they came from; readers choose the largest
+complete ones, so a merge that was stopped part way changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
+LEVEL_COLUMN = "level"
+FOLDERS_PER_MERGE = 8
+
+
+def part_path(table_path: str, level: int, batch_id: int) -> str:
+    """Folder of a part: level 0 is one micro-batch, higher levels end with that batch."""
+    return f"{table_path}/{LEVEL_COLUMN}={level}/{BATCH_COLUMN}={batch_id:012d}"
+
+
+def current_parts(spark: SparkSession, table_path: str) -> list[str]:
+    """The fewest complete folders that hold every batch once."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/{LEVEL_COLUMN}=*/{BATCH_COLUMN}=*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    parts = []
+    for file in files or []:
+        folder = file.getPath().getParent()
+        level = int(folder.getParent().getName().split("=")[1])
+        last = int(folder.getName().split("=")[1])
+        parts.append((last + 1 - FOLDERS_PER_MERGE**level, -last, part_path(table_path, level, last)))
+    chosen, covered = [], -1
+    for first, minus_last, path in sorted(parts):
+        if first > covered:
+            chosen.append(path)
+            covered = -minus_last
+    return chosen
+
+
+def write_batch(
+    df: DataFrame, table_path: str, batch_id: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Write one micro-batch to its own folder, and merge folders when enough have come.
+
+    `merge` combines the rows of several folders, told apart by their column `batch`, into
+    rows that mean the same; without it they are only gathered.
+    """
+    spark, columns = df.sparkSession, df.columns
+    df.write.mode("overwrite").parquet(part_path(table_path, 0, batch_id))
+    level = 1
+    while (batch_id + 1) % FOLDERS_PER_MERGE**level == 0:
+        first = batch_id + 1 - FOLDERS_PER_MERGE**level
+        step = FOLDERS_PER_MERGE ** (level - 1)
+        below = [part_path(table_path, level - 1, first + step * at - 1) for at in range(1, FOLDERS_PER_MERGE + 1)]
+        rows = read_folders(spark, table_path, df.schema, below)
+        merge(rows).select(*columns).write.mode("overwrite").parquet(part_path(table_path, level, batch_id))
+        level += 1
+
+
+def read_folders(spark: SparkSession, table_path: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+    """Rows of some folders of a table, with the batch id in their path as column `batch`.
+
+    With a fixed schema no data file has to exist, so folders of empty batches read as empty.
+    """
+    if BATCH_COLUMN not in schema.fieldNames():
+        schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", table_path).schema(schema).parquet(*folders)
 
 
-def batch_path(table_path: str, batch_id: int) -> str:
-    """Folder of micro-batch `batch_id` inside a batch-keyed table."""
-    return f"{table_path}/{BATCH_COLUMN}={int(batch_id):012d}"
+def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """All rows that `write_batch` stored, with the last batch of their folder as `batch`."""
+    return read_folders(spark, table_path, schema, current_parts(spark, table_path))
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt of it."""
-    df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
+def latest_values(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The row of every key from the latest batch that has one. NULL keys are equal."""
+    values = [c for c in rows.columns if c not in (*key, BATCH_COLUMN, LEVEL_COLUMN)]
+    latest = F.max(F.struct(BATCH_COLUMN, *values)).alias("latest")
+    return rows.groupBy(*key).agg(latest).select(*key, *[f"latest.{c}" for c in values])
 
 
-def changelog_writer(table_path: str) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function storing each batch's updated aggregate rows."""
+def changelog_writer(table_path: str, key: list[str]) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function storing the rows of an aggregate that each batch changed."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, table_path, batch_id)
+        write_batch(df, table_path, batch_id, lambda rows: latest_values(rows, key))
 
     return write
 
 
-def read_batches(
-    spark: SparkSession, table_path: str, schema=None, folders: list[str] | None = None
-) -> DataFrame:
-    """All stored micro-batches of a table, with their `batch` id as a column; `folders`
-    limits the read, and the listing of files, to parts of the table.
-
-    With a schema the read needs no data file to exist, so a table whose batches so far
-    were all empty reads as empty instead of failing schema inference.
-    """
-    reader = spark.read.option("basePath", table_path)
-    if schema is not None:
-        if BATCH_COLUMN not in schema.fieldNames():
-            schema = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-        reader = reader.schema(schema)
-    return reader.parquet(*(folders or [table_path]))
-
-
 def read_changelog(spark: SparkSession, table_path: str, key: list[str], columns: str) -> DataFrame:
-    """The current value of every key of an update-mode aggregate: its row from the latest
-    batch that changed it. Keys compare NULL-equal, as in the aggregation itself."""
-    stored = read_batches(spark, table_path, T.StructType.fromDDL(columns))
-    values = [c for c in stored.columns if c not in key and c != BATCH_COLUMN]
-    order = Window.partitionBy(*key).orderBy(F.desc(BATCH_COLUMN))
-    return (
-        stored.withColumn("_pick", F.row_number().over(order))
-        .where(F.col("_pick") == 1)
-        .select(*key, *values)
-    )
+    """The current value of every key of an update-mode aggregate."""
+    return latest_values(read_batches(spark, table_path, T.StructType.fromDDL(columns)), key)

@@ -33,7 +33,7 @@ def run_follow_edges(
     query = (
         edges.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(changelog_writer(table_dir))
+        .foreachBatch(changelog_writer(table_dir, ["src", "dst"]))
         .trigger(availableNow=True)
         .start()
     )
