@@ -61,7 +61,7 @@ def test_frequent_words_bounds(spark, sf001, duck001):
         assert abs(est - counts[w]) <= 0.0005 * total
 
 
-def test_misra_gries_with_many_words_and_small_capacity(spark):
+def test_frequent_words_among_very_many(spark):
     rng = random.Random(3)
     words = [f"w{int(rng.paretovariate(1.2))}" for _ in range(20_000)]
     df = places(spark, *[{"name": " ".join(words[i:i + 20])} for i in range(0, len(words), 20)])
@@ -72,6 +72,7 @@ def test_misra_gries_with_many_words_and_small_capacity(spark):
         if c >= 0.01 * t:
             assert w in got and abs(got[w] - c) <= 0.005 * t
     assert all(truth[w] >= 0.005 * t for w in got)
+    assert sketches.approx_frequent_place_words(df.limit(0)).count() == 0
 
 
 def test_linear_model_matches_least_squares(spark):

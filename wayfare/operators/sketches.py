@@ -2,19 +2,17 @@
 
 Quantiles use Spark's Greenwald-Khanna summaries (`percentile_approx`), distinct counts its
 HyperLogLog++ sketch (`approx_count_distinct`); both merge partial sketches on the map side.
-Frequent words use Misra-Gries summaries built per partition and merged by key.
+Frequent words use its frequent-items sketch (`approx_top_k_accumulate`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.text import name_words
-from wayfare.session import ensure_checkpoint_dir
 
 
 def approx_carrier_delay_p95(flights: DataFrame, p: float = 0.95, accuracy: int = 10_000) -> DataFrame:
@@ -55,56 +53,28 @@ def approx_distinct_aircraft_by_carrier(flights: DataFrame, rsd: float = 0.01) -
     )
 
 
-def _misra_gries(capacity: int):
-    """A per-partition Misra-Gries pass over batches of words.
-
-    Each Arrow batch is counted exactly with pandas, merged into the running counters, and
-    the counters are cut back to `capacity` by subtracting the (capacity + 1)-th largest
-    count. Every estimate is below the truth by at most (words seen) / (capacity + 1). The
-    partition emits its counters plus one row with a NULL word holding its total.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counters = counters.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"word": counters.index.astype(object), "est_count": counters.values})
-        yield pd.concat(
-            [out, pd.DataFrame({"word": [None], "est_count": [total]})], ignore_index=True
-        )
-
-    return summarise
-
-
 def approx_frequent_place_words(
-    places: DataFrame, support: float = 0.001, error: float = 0.0005
+    places: DataFrame, support: float = 0.001, error: float = 0.0005, merges: int = 64
 ) -> DataFrame:
     """Words of place names occurring at least `support` × T times, T all word occurrences.
 
-    One pass with bounded memory: every partition keeps at most k Misra-Gries counters with
-    k + 1 >= 2 / `error`, so summed estimates fall short of the truth by at most error/2 × T.
-    Words whose estimate reaches (support − error/2) × T are reported: every word at or above
-    `support` is found, none below `support − error` is, and each estimate is within
-    `error` × T of its true count. Only k rows per partition reach the merging shuffle.
+    One pass with bounded memory, through Spark's frequent-items sketch: with n tracked items
+    a count is off by at most 3.5 × T / n, which is kept to error/2 × T. Words counted at
+    least (support − error/2) × T times are reported: every word at or above `support` is
+    found, none below `support − error` is. The sketches of all partitions are first merged
+    in `merges` tasks, so no single task receives them all.
     """
-    ensure_checkpoint_dir(places.sparkSession)
-    capacity = int(2.0 / error)
+    tracked, longest = math.ceil(7 / error), math.ceil(1 / (support - error))
     words = places.select(F.explode(name_words("name")).alias("word"))
-    summaries = words.mapInPandas(_misra_gries(capacity), "word string, est_count long")
-    summaries = summaries.checkpoint(eager=True)
-    total_row = summaries.where(F.col("word").isNull()).agg(F.sum("est_count").alias("t")).first()
-    total = float(total_row["t"] or 0)
-    threshold = (support - error / 2.0) * total
-    return (
-        summaries.where(F.col("word").isNotNull())
-        .groupBy("word")
-        .agg(F.sum("est_count").alias("est_count"))
-        .where(F.col("est_count") >= F.lit(threshold))
-        .where(F.col("est_count") > 0)
+    summaries = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(merges))).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("word").alias("total")
+    )
+    merged = summaries.groupBy(F.lit(True)).agg(  # a group, unlike a total, has no row for an empty table
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
+    )
+    found = merged.select(
+        "total", F.explode(F.expr(f"approx_top_k_estimate(sketch, {longest})")).alias("word")
+    )
+    return found.where(F.col("word.count") >= (support - error / 2) * F.col("total")).select(
+        F.col("word.item").alias("word"), F.col("word.count").alias("est_count")
     )
