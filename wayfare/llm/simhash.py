@@ -115,7 +115,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, tree_size: int = 4_0
         for at, (low, high) in enumerate(zip(edges, edges[1:]))
     ])
     members = fingerprints.select("fp", F.explode(shards).alias("shard")).select("fp", "shard.*")
-    sizes = members.groupBy("block", "bits").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = kept(members.groupBy("block", "bits").agg(F.count("*").alias("size")).where("size > 1"))
     trees = F.ceil(F.col("size") / tree_size).cast("int")
     own = F.pmod(F.xxhash64("fp"), trees).cast("int")
     # Member of tree t meets every tree u of its shard in the unit (min(t, u), max(t, u)).
@@ -124,7 +124,8 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, tree_size: int = 4_0
         .select("fp", "block", "bits", own.alias("own"), F.explode(F.sequence(F.lit(0), trees - 1)).alias("other"))
         .select("fp", F.xxhash64("block", "bits", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
     )
-    tasks = max(1, fingerprints.count() // tree_size)
+    searches = sizes.agg(F.sum(F.col("size") * trees)).first()[0] or 0  # a shard of many trees needs more tasks
+    tasks = max(1, searches // (blocks * tree_size))
     return (
         units.withColumn("task", F.pmod("unit", F.lit(tasks)))
         .groupBy("task")
