@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -109,6 +111,30 @@ def test_licence_notices_are_found_and_ordinary_text_is_not(spark):
     }
 
 
+@pytest.fixture(scope="module")
+def licence_model(spark):
+    rows = [(at, text, None) for at, text in enumerate(sentences("river stone cloud table", 40, 5))]
+    return licenses.fit_licences(spark.createDataFrame(rows, DOCUMENT))
+
+
+def test_wrapped_licence_notices_are_found_once(spark, licence_model):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+        and associated documentation files (the "Software"), to deal in the Software without restriction,
+        including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense"""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted
+        provided that the following conditions are met:"""
+    lesser = "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License"
+    texts = {"MIT": mit, "BSD": bsd, "LGPL": lesser}
+    rows, expected = [], set()
+    for family, text in texts.items():
+        for mark, width in itertools.product(["", "# ", " * "], [40, 72, 80]):
+            lines = ["import os", mark, *(mark + line for line in textwrap.wrap(" ".join(text.split()), width)), mark]
+            expected.add((len(rows), family))
+            rows.append((len(rows), "\n".join(lines), None))
+    found = licenses.licence_notices(spark.createDataFrame(rows, DOCUMENT), licence_model).collect()
+    assert sorted((row.doc_id, row.family) for row in found) == sorted(expected)
+
+
 def test_main_text_leaves_page_furniture_out():
     model = main_text.fit_content(main_text.labelled_pages())
     page = """<html><body class="no-sidebar"><nav><a href="/">Home</a></nav><!-- <p>old</p> -->
