@@ -135,6 +135,21 @@ def test_wrapped_licence_notices_are_found_once(spark, licence_model):
     assert sorted((row.doc_id, row.family) for row in found) == sorted(expected)
 
 
+def test_licence_names_are_found_in_every_spelling(spark, licence_model):
+    given = {
+        "Released under Apache 2.0.": "Apache", "Distributed under MPL 2.0": "MPL", "Released under the MPL.": "MPL",
+        "You may use it under the 3-Clause BSD terms.": "BSD", "Available under BSD 3-Clause.": "BSD",
+        "Distributed under the terms of the MIT.": "MIT", "Released under Apache\n# 2.0.": "Apache",
+        "The Apache helicopter flew over the common.": None, "A simple example of 20 apples.": None,
+    }
+    for family, names in licenses.NAMES.items():
+        for name in names:
+            given |= {f"Released under the {spelt}.": family for spelt in (name, name.replace("-", " "), name.replace(" ", "-"))}
+    documents = spark.createDataFrame([(at, text, None) for at, text in enumerate(given)], DOCUMENT)
+    found = {row.doc_id: row.family for row in licenses.licence_notices(documents, licence_model).collect()}
+    assert {text: found.get(at) for at, text in enumerate(given)} == given
+
+
 def test_main_text_leaves_page_furniture_out():
     model = main_text.fit_content(main_text.labelled_pages())
     page = """<html><body class="no-sidebar"><nav><a href="/">Home</a></nav><!-- <p>old</p> -->
