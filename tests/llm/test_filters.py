@@ -160,3 +160,12 @@ def test_main_text_leaves_page_furniture_out():
     assert model.extract(page) == "Title Fish & chips, twice Unclosed. Last."
     assert [model.extract(text) for text in (None, "", "<nav>menu</nav>", "only text")] == ["", "", "", "only text"]
     assert all(model.extract(page) == text for page, text in main_text.labelled_pages())
+
+
+def test_long_furniture_does_not_cut_an_article_in_two():
+    model = main_text.fit_content(main_text.labelled_pages())
+    contents = "".join(f'<li><a href="#{at}">Part {at}</a></li>' for at in range(200))
+    thread = "".join(f"<div><p>Comment {at}</p></div>" for at in range(200))  # made-up comments
+    page = f"""<body><nav><a href="/">Home</a></nav><article><h1>Title</h1><nav><ul>{contents}</ul></nav>
+        <p>The first part.</p><div class="comments">{thread}</div><p>Last.</p></article><footer>2020</footer></body>"""
+    assert model.extract(page) == "Title The first part. Last."

@@ -45,6 +45,9 @@ NEUTRAL = set("html body div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbo
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+#: Most that furniture between two parts of an article costs, however long it is.
+MOST_GAP = 1.0
+
 
 class Block(NamedTuple):
     """A run of text between block tags, the marks of its ancestors, and the tags before it."""
@@ -124,13 +127,21 @@ class ContentModel(NamedTuple):
         scores = [self.word_score(block) for block in blocks]
         best, first, last = 0.0, 0, -1
         total, start = 0.0, 0
+        gap = 0.0  # what the furniture since the last content has cost
         for at, (block, score) in enumerate(zip(blocks, scores)):
-            if total > 0:
-                total += sum(self.tags.get(tag, -0.01) for tag in block.tags)
+            cost = -sum(self.tags.get(tag, -0.01) for tag in block.tags)
+            if score <= 0:
+                cost -= max(score, -1.0)
+            if score <= 0 or gap > 0:
+                # One bound for the whole gap, tags included, so a long list does not cut an article in two.
+                cost = min(cost, MOST_GAP - gap)
+                gap += cost
+            total -= cost
             if total <= 0:
                 total, start = 0.0, at
-            # Furniture costs one word at most, so a long advert does not cut an article in two.
-            total += score * (block.text.count(" ") + 1) if score > 0 else max(score, -1.0)
+            if score > 0:
+                total += score * (block.text.count(" ") + 1)
+                gap = 0.0
             if total > best:
                 best, first, last = total, start, at
         return " ".join(
