@@ -11,8 +11,11 @@ from wayfare.llm import (
     language,
     licenses,
     main_text,
+    middle,
     packing,
     quality,
+    search,
+    sharding,
     simhash,
     topk,
     toxicity,
@@ -115,3 +118,35 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its licence family."""
     documents = read_table(spark, data_dir, "documents")
     return licenses.licence_notices(documents, licenses.fit_licences(documents))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle over eight shards.
+
+    Shards differ by one row at most (law `rows`), so a document's place depends on all
+    others, and no place under a grown number of shards is promised.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.shard_rows(documents).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of it and of the text rebuilt from it."""
+    documents = read_table(spark, data_dir, "documents")
+    made = documents.select("doc_id", middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    return made.select("doc_id", "made.*").select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
