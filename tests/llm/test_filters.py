@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfare.llm import language, licenses, main_text, quality, toxicity
+from wayfare.llm.sampling import hash_limit
 
 DOCUMENT = "doc_id long, text string, lang string"
 #: Texts every operator must accept: null, empty, blank, without letters, very long.
@@ -150,6 +151,28 @@ def test_licence_names_are_found_in_every_spelling(spark, licence_model):
     assert {text: found.get(at) for at, text in enumerate(given)} == given
 
 
+def test_notices_of_other_licences_are_unknown(spark, licence_model):
+    names = [
+        "Eclipse Public License", "ISC License", "Boost Software License", "European Union Public Licence",
+        "zlib License", "Artistic License", "Academic Free License", "Unlicense", "Zope Public License",
+    ]
+    rows = [(at, f"Some words.\nReleased under the {name}.", None) for at, name in enumerate(names)]
+    rows += [(100, "Her driving licence was taken under the new law.", None)]
+    rows += [(101, "Licensed under the Mozilla Public License.\nLicensed under the Eclipse Public License.", None)]
+    found = licenses.licence_notices(spark.createDataFrame(rows, DOCUMENT), licence_model).collect()
+    assert {(row.doc_id, row.family) for row in found} == {(at, "unknown") for at in range(len(names))} | {
+        (101, "MPL"), (101, "unknown"),
+    }
+    none = licenses.licence_notices(spark.createDataFrame([], DOCUMENT), licence_model)
+    assert none.count() == 0
+
+
+def test_samples_of_huge_tables_are_not_empty():
+    for share in (1e-9, 0.25, 0.999):
+        below = (hash_limit(share) + 2**63) / 2**64  # part of all hashes under the limit
+        assert abs(below - share) < 1e-12
+
+
 def test_main_text_leaves_page_furniture_out():
     model = main_text.fit_content(main_text.labelled_pages())
     page = """<html><body class="no-sidebar"><nav><a href="/">Home</a></nav><!-- <p>old</p> -->
@@ -169,3 +192,42 @@ def test_long_furniture_does_not_cut_an_article_in_two():
     page = f"""<body><nav><a href="/">Home</a></nav><article><h1>Title</h1><nav><ul>{contents}</ul></nav>
         <p>The first part.</p><div class="comments">{thread}</div><p>Last.</p></article><footer>2020</footer></body>"""
     assert model.extract(page) == "Title The first part. Last."
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="has-sidebar">{}</div>', '<div class="content with-sidebar">{}</div>',
+    '<div class="page-wrapper no-sidebar">{}</div>', '<div class="post has-comments">{}</div>',
+    '<div class="search-page">{}</div>', '<div class="story-body related">{}</div>', '<form action="/x">{}</form>',
+    '<div class="hasSidebar">{}</div>', '<form><div class="search-page"><article>{}</article></div></form>',
+])
+def test_main_text_in_elements_named_like_furniture(wrapper):
+    model = main_text.fit_content(main_text.labelled_pages())
+    article = "<h1>The title</h1>" + "<p>Some sentences of the article stand here.</p>" * 5
+    menu = "<nav><ul><li>Home</li><li>News</li></ul></nav>"
+    page = f"<html><body>{menu}{wrapper.format(article)}<footer>All rights reserved</footer></body></html>"
+    assert model.extract(page) == "The title" + " Some sentences of the article stand here." * 5
+    assert model.extract(f"<body>{menu * 9}<footer>All rights reserved</footer></body>") == ""
+
+
+def test_main_text_run_equals_trying_every_run():
+    choose = random.Random(3)
+    model = main_text.ContentModel(0.5, {"good": 0.7, "bad": -2.0}, {"td": -0.3})
+    for _ in range(200):
+        blocks = [
+            main_text.Block("w " * choose.randrange(1, 4), frozenset([choose.choice(["good", "bad", "bad"])]), ("td",) * choose.randrange(4))
+            for _ in range(choose.randrange(9))
+        ]
+        content = [at for at, block in enumerate(blocks) if model.word_score(block) > 0]
+
+        def score(run: list[int]) -> float:
+            total = sum(model.word_score(blocks[at]) * (blocks[at].text.count(" ") + 1) for at in run)
+            for one, other in zip(run, run[1:]):
+                between = 0.3 * sum(len(blocks[at].tags) for at in range(one + 1, other + 1)) + (other - one - 1)
+                total -= min(between, main_text.MOST_GAP)
+            return total
+
+        runs = [content[start:end] for end in range(len(content) + 1) for start in range(end)]
+        found = model.best_run(blocks)
+        best = max(map(score, runs), default=0.0)
+        places = [at for at in content if any(blocks[at] is block for block in found)]
+        assert abs(score(places) - best) < 1e-9

@@ -94,3 +94,10 @@ def test_top_k_with_few_or_no_candidates(spark):
     found = topk.top_k(frame, frame).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 1, 11), (1, 1, 0, 11)]
     assert topk.top_k(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_packing_keeps_large_ids_beside_a_null_one(spark, folder):
+    documents = spark.createDataFrame([(None, "a"), (2**60 + 1, "b"), (2**60 + 1, "c"), (3, None)], "doc_id long, text string")
+    found = packing.pack_documents(documents.coalesce(1), os.path.join(folder, "byte_bpe_50k.json")).collect()
+    assert sorted(str(row.doc_id) for row in found) == sorted(map(str, [None, 2**60 + 1, 2**60 + 1, 3]))
+    assert packing.pack_documents(documents.limit(0), os.path.join(folder, "byte_bpe_50k.json")).count() == 0

@@ -44,6 +44,11 @@ TOKEN = re.compile(
 NEUTRAL = set("html body div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th section".split())
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names such as `has-sidebar` say how the page is laid out, not what the element holds.
+LAYOUT_NAME = re.compile(r"(?:has|with|without|no)(?:[-_]|(?=[A-Z]))\S*")
+
+#: Marks of elements that hold no article even if most of a page lies in them.
+NEVER_ARTICLES = set("nav aside header footer .nav .navbar .menu .comment .reply .footer .cookie".split())
 
 #: Most that furniture between two parts of an article costs, however long it is.
 MOST_GAP = 1.0
@@ -62,7 +67,7 @@ def marks_of(tag: str, attributes: str) -> frozenset[str]:
     marks = set() if tag in NEUTRAL else {tag}
     if attributes and tag not in ("html", "body"):  # theirs describe the whole page
         for values in NAMING.findall(attributes):
-            for part in NAME_PART.findall("".join(values)):
+            for part in NAME_PART.findall(LAYOUT_NAME.sub(" ", "".join(values))):
                 marks.add("." + part.lower().removesuffix("s"))
     return frozenset(marks)
 
@@ -121,32 +126,49 @@ class ContentModel(NamedTuple):
     def word_score(self, block: Block) -> float:
         return self.bias + sum(self.marks.get(mark, 0.0) for mark in block.marks)
 
-    def extract(self, page: str | None) -> str:
-        """Main text of a whole page: its blocks joined by blanks, empty if there is none."""
-        blocks = page_blocks(page)
-        scores = [self.word_score(block) for block in blocks]
-        best, first, last = 0.0, 0, -1
-        total, start = 0.0, 0
-        gap = 0.0  # what the furniture since the last content has cost
-        for at, (block, score) in enumerate(zip(blocks, scores)):
-            cost = -sum(self.tags.get(tag, -0.01) for tag in block.tags)
+    def best_run(self, blocks: list[Block]) -> list[Block]:
+        """Blocks of content in the run with the highest sum.
+
+        Words add their scores. The tags and the furniture between two blocks of content cost
+        something, `MOST_GAP` at most, so a long list does not cut an article in two.
+        """
+        best, total, gap = 0.0, 0.0, 0.0
+        run: list[int] = []
+        first, last = 0, 0
+        for at, block in enumerate(blocks):
+            score = self.word_score(block)
+            gap -= sum(self.tags.get(tag, -0.01) for tag in block.tags)
             if score <= 0:
-                cost -= max(score, -1.0)
-            if score <= 0 or gap > 0:
-                # One bound for the whole gap, tags included, so a long list does not cut an article in two.
-                cost = min(cost, MOST_GAP - gap)
-                gap += cost
-            total -= cost
+                gap -= max(score, -1.0)
+                continue
+            total -= min(gap, MOST_GAP)
+            gap = 0.0
             if total <= 0:
-                total, start = 0.0, at
-            if score > 0:
-                total += score * (block.text.count(" ") + 1)
-                gap = 0.0
+                total, run = 0.0, []
+            total += score * (block.text.count(" ") + 1)
+            run.append(at)
             if total > best:
-                best, first, last = total, start, at
-        return " ".join(
-            block.text for block, score in zip(blocks[first : last + 1], scores[first : last + 1]) if score > 0
-        )
+                best, first, last = total, run[0], at
+        return [block for block in blocks[first : last + 1] if self.word_score(block) > 0] if best else []
+
+    def extract(self, page: str | None) -> str:
+        """Main text of a whole page: its blocks joined by blanks, empty if there is none.
+
+        An article can lie in an element that is named like furniture, such as a form around
+        the whole page. So if next to nothing is found, names that hold for most of the text
+        are taken to describe the page, and the search runs again without them.
+        """
+        blocks = page_blocks(page)
+        found = self.best_run(blocks)
+        sizes = [block.text.count(" ") + 1 for block in blocks]
+        if sum(block.text.count(" ") + 1 for block in found) * 20 < sum(sizes):
+            spread = Counter()
+            for block, size in zip(blocks, sizes):
+                spread.update(dict.fromkeys(block.marks, size))
+            wide = {mark for mark, size in spread.items() if size * 2 > sum(sizes)} - NEVER_ARTICLES
+            if wide:
+                found = self.best_run([block._replace(marks=block.marks - wide) for block in blocks])
+        return " ".join(block.text for block in found)
 
 
 def fit_content(pages: Iterable[tuple[str, str]], steps: int = 1_000) -> ContentModel:

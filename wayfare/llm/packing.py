@@ -63,7 +63,10 @@ class ByteTokenizer:
 
 
 def cut_documents(documents: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
-    """Pieces of at most `capacity` tokens: doc_id, start, length, ids_crc32, doc_tokens."""
+    """Pieces of at most `capacity` tokens: doc_id, start, length, ids_crc32, doc_tokens.
+
+    Ids travel as text, as pandas turns whole numbers into floats where one is null.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = ByteTokenizer(tokenizer_path)
@@ -80,12 +83,12 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, capacity: int) -> D
                     checks.append(zlib.crc32(piece))
                     totals.append(total)
             yield pd.DataFrame({
-                "doc_id": pd.array(doc_ids, dtype="Int64"), "start": starts, "length": lengths,
+                "doc_id": pd.array(doc_ids, dtype="string"), "start": starts, "length": lengths,
                 "ids_crc32": checks, "doc_tokens": totals,
             })
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
+    schema = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long"
+    return documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
 
 
 def first_fit(sizes: list[int], capacity: int) -> list[int]:
@@ -122,19 +125,20 @@ def pack_documents(
     groups = max(1, round(pieces.count() / group_size))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
+        rows = rows.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=[False, True, True, True])
         bins = np.array(first_fit(rows["length"].tolist(), capacity), dtype=np.int64)
         ends = rows["length"].groupby(bins).cumsum()
         rows["sequence_id"] = rows["packing_group"].astype("int64") * (1 << 32) + bins
         rows["offset"] = ends - rows["length"]
         return rows.drop(columns="packing_group")
 
-    return (
+    packed = (
         pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
         .groupBy("packing_group")
         .applyInPandas(
             pack,
-            "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+            "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, "
             "sequence_id long, offset long",
         )
     )
+    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))

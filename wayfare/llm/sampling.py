@@ -12,9 +12,18 @@ def fold(key: str, folds: int) -> Column:
 
 
 def hash_share(key: str, share: float, seed: int = 0) -> Column:
-    """True for about `share` of all keys, always the same ones for a given seed."""
-    steps = 1_000_000
-    return F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(steps)) < int(share * steps)
+    """True for about `share` of all keys, always the same ones for a given seed.
+
+    The whole 64-bit hash counts, so that a bounded sample of a very large table is not empty.
+    """
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(F.col(key), F.lit(seed)) < hash_limit(share)
+
+
+def hash_limit(share: float) -> int:
+    """The signed 64-bit number with `share` of all such numbers below it."""
+    return int(share * 2**64) - 2**63
 
 
 def share_for(frame: DataFrame, limit: int) -> float:
