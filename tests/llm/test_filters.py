@@ -66,7 +66,7 @@ def test_language_of_odd_texts(spark, languages):
 
 def test_expectation_maximisation_recovers_the_proportions():
     given = np.array([[0.7, 0.2, 0.1], [0.1, 0.2, 0.7]])
-    shares, _ = language.maximise(given, 1_000 * (0.8 * given[0] + 0.2 * given[1]), steps=500)
+    shares, _ = language.maximise(given, 1_000 * (0.8 * given[0] + 0.2 * given[1]))
     assert shares == pytest.approx([0.8, 0.2], abs=1e-3)
 
 

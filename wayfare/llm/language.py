@@ -74,7 +74,7 @@ class LanguageModel(NamedTuple):
             if slopes[nearest] <= 0:
                 break
             wider = [*chosen, nearest]
-            new_shares, new_fit = maximise(given[wider], counts)
+            new_shares, new_fit = maximise(given[wider], counts, fit + penalty)
             if new_fit - fit <= penalty:
                 break
             chosen, shares, fit = wider, new_shares, new_fit
@@ -89,12 +89,20 @@ class LanguageModel(NamedTuple):
         return language, min(mixture[language], 1.0)
 
 
-def maximise(given: np.ndarray, counts: np.ndarray, steps: int = 25) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation of the proportions; returns them and the log-likelihood."""
+def maximise(given: np.ndarray, counts: np.ndarray, needed: float = -np.inf) -> tuple[np.ndarray, float]:
+    """Expectation-maximisation of the proportions; returns them and the log-likelihood.
+
+    The steepest slope bounds how far the likelihood can still rise. The steps end when that is
+    next to nothing, or as soon as the likelihood cannot reach `needed`.
+    """
     shares, total = np.full(len(given), 1 / len(given)), counts.sum()
-    for _ in range(steps):
-        shares = shares * (given @ (counts / (shares @ given))) / total
-    return shares, float(counts @ np.log(shares @ given))
+    while True:
+        mixed = shares @ given
+        slopes = given @ (counts / mixed) / total
+        fit, rise = float(counts @ np.log(mixed)), total * (slopes.max() - 1)
+        if rise <= max(0.01, 1e-6 * total) or fit + rise <= needed:
+            return shares, fit
+        shares = shares * slopes
 
 
 def fit_languages(documents: DataFrame, max_documents: int = 1_000) -> LanguageModel:
