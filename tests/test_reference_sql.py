@@ -73,6 +73,15 @@ CASES = [
      "diverted bigint, late bigint, on_time bigint, on_time_share double, standing bigint", False),
     (fq.missed_connections_by_airport, fq.MISSED_CONNECTIONS_BY_AIRPORT_SQL,
      "airport string, connections bigint, missed bigint, missed_share double", False),
+    (fq.origin_destination_delay_matrix, fq.ORIGIN_DESTINATION_DELAY_MATRIX_SQL,
+     "Origin string, Dest string, Year int, Month int, arrived bigint, late bigint, late_share double, "
+     "low double, high double", False),
+    (fq.traffic_report_with_subtotals, fq.TRAFFIC_REPORT_WITH_SUBTOTALS_SQL,
+     "UniqueCarrier string, Origin string, Year int, Month int, all_carriers boolean, all_origins boolean, "
+     "all_months boolean, flights bigint, cancelled bigint, late bigint, aircraft bigint", False),
+    (fq.longest_late_run_by_aircraft, fq.LONGEST_LATE_RUN_BY_AIRCRAFT_SQL,
+     "TailNum string, late_flights bigint, first_date date, last_date date", False),
+    (fq.aircraft_on_ground_by_day, fq.AIRCRAFT_ON_GROUND_BY_DAY_SQL, "airport string, date date, peak bigint", False),
     (gq.follower_overlap_top_users, gq.FOLLOWER_OVERLAP_TOP_USERS_SQL,
      "a bigint, b bigint, common bigint, share double", False),
     (gq.post_reach_of_top_user, gq.POST_REACH_OF_TOP_USER_SQL, "id bigint, steps int", False),
@@ -108,6 +117,10 @@ CASES = [
     (rq.invalid_flight_records, rq.INVALID_FLIGHT_RECORDS_SQL, _TABLE + ", reason string", False),
     (rq.repeated_flight_records, rq.REPEATED_FLIGHT_RECORDS_SQL, _TABLE + ", copies bigint", False),
     (rq.latest_flight_records, rq.LATEST_FLIGHT_RECORDS_SQL, _TABLE, False),
+    (rq.flight_record_history, rq.FLIGHT_RECORD_HISTORY_SQL,
+     _RECORDS + ", valid_from timestamp_ntz, valid_to timestamp_ntz", False),
+    (rq.monthly_delay_as_known, rq.MONTHLY_DELAY_AS_KNOWN_SQL,
+     "Year int, Month int, known_on date, flights bigint, arrived bigint, late bigint, late_share double", False),
 ]
 
 

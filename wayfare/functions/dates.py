@@ -21,3 +21,21 @@ def flight_date(year: str = "Year", month: str = "Month", day: str = "DayofMonth
 def iso_date_text(date_col: Column) -> Column:
     """A DATE formatted as yyyy-MM-dd text."""
     return F.date_format(date_col, "yyyy-MM-dd")
+
+
+def clock_minutes(clock: str) -> Column:
+    """Minutes since midnight of an hhmm time, NULL if there is no such time."""
+    time = F.col(clock)
+    return F.when(time.between(0, 2359) & (time % 100 < 60), F.expr(f"{clock} div 100") * 60 + time % 100)
+
+
+def scheduled_minutes() -> tuple[Column, Column]:
+    """Scheduled departure and arrival of a flight record, in minutes since 1970, local time.
+
+    An arrival before the departure is one of the next day. NULL without a real date or time.
+    """
+    midnight = F.unix_date(flight_date()).cast("long") * 1440
+    next_day = F.when(F.col("CRSArrTime") < F.col("CRSDepTime"), 1440).otherwise(0)
+    departure, arrival = clock_minutes("CRSDepTime"), clock_minutes("CRSArrTime")
+    timed = departure.isNotNull() & arrival.isNotNull()
+    return F.when(timed, midnight + departure), F.when(timed, midnight + arrival + next_day)

@@ -12,17 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.dates import flight_date
+from wayfare.functions.dates import scheduled_minutes
 from wayfare.operators.quality import latest_flight_records
 from wayfare.schemas import FLIGHT_KEY_COLUMNS
 
 
-def _minute_of_day(clock: str) -> Column:
-    """Minutes since midnight of an hhmm time, NULL if there is no such time."""
-    time = F.col(clock)
-    return F.when(time.between(0, 2359) & (time % 100 < 60), F.expr(f"{clock} div 100") * 60 + time % 100)
-
-
 def _blocks_of(minute: Column, sizes: int) -> Column:
     """The aligned block of 2**size minutes that holds `minute`, for every size."""
     return F.array(*[
@@ -52,13 +46,11 @@ def missed_connections_by_airport(
     of each flight counts; flights without real dates and times, arrivals without ArrDelay and
     departures without DepDelay take no part. Airports without connections have no row.
     """
-    midnight = F.unix_date(flight_date()).cast("long") * 1440
-    next_day = F.when(F.col("CRSArrTime") < F.col("CRSDepTime"), 1440).otherwise(0)
+    departure, arrival = scheduled_minutes()
     timed = latest_flight_records(
         flights.select(
             *FLIGHT_KEY_COLUMNS, "received_at", "ArrDelay", "DepDelay", "CRSArrTime",
-            (midnight + _minute_of_day("CRSDepTime")).alias("departure"),
-            (midnight + _minute_of_day("CRSArrTime") + next_day).alias("arrival"),
+            departure.alias("departure"), arrival.alias("arrival"),
         )
     ).where("departure is not null and arrival is not null")
 

@@ -598,3 +598,57 @@ def on_time_report(clean_flights: DataFrame, carriers: DataFrame, late_minutes:
         .withColumn("standing", F.rank().over(month).cast("bigint"))
         .select("Year", "Month", "UniqueCarrier", "description", "flights", *endings, "on_time_share", "standing")
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reports over routes and all subtotals
+# ---------------------------------------------------------------------------------------
+
+
+def origin_destination_delay_matrix(flights: DataFrame, late_minutes: int = 15, z: float = 1.96) -> DataFrame:
+    """Per route and month: flights that arrived, the late ones, their share and its interval.
+
+    `low` and `high` bound the Wilson score interval (95% for z = 1.96), which stays sensible
+    for routes with few flights. Of a flight's last delivered rows the greatest ArrDelay counts.
+    """
+    last = flights.groupBy(*FLIGHT_KEY_COLUMNS).agg(F.max(F.struct("received_at", "ArrDelay"))["ArrDelay"].alias("delay"))
+    counted = last.where("delay is not null").groupBy("Origin", "Dest", "Year", "Month").agg(
+        F.count("*").alias("arrived"), F.count_if(F.col("delay") >= late_minutes).alias("late")
+    )
+    share, number = F.col("late_share"), F.col("arrived")
+    middle = share + z * z / (2 * number)
+    spread = z * F.sqrt(share * (1 - share) / number + z * z / (4 * number * number))
+    scale = 1 + z * z / number
+    return counted.withColumn("late_share", F.col("late") / number).select(
+        "*",
+        F.when(F.col("late") == 0, 0.0).otherwise(F.least((middle - spread) / scale, share)).alias("low"),
+        F.when(F.col("late") == number, 1.0).otherwise(F.greatest((middle + spread) / scale, share)).alias("high"),
+    )
+
+
+def traffic_report_with_subtotals(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Flights, cancellations, late arrivals and aircraft by carrier, origin and month.
+
+    Every combination of the three dimensions is either kept or totalled; `all_carriers`,
+    `all_origins` and `all_months` tell a total from a missing code. Aircraft are counted anew
+    at each level, as one can fly for several carriers. Flights are first summed per aircraft,
+    so the eight levels multiply those few sums and not the flights.
+    """
+    tail = F.when(is_real_tail_number("TailNum"), F.col("TailNum"))
+    dimensions = ["UniqueCarrier", "Origin", "month"]
+    per_aircraft = (
+        latest_flight_records(flights)
+        .groupBy("UniqueCarrier", "Origin", F.struct("Year", "Month").alias("month"), tail.alias("aircraft"))
+        .agg(
+            F.count("*").alias("flights"), F.count_if(F.col("Cancelled") == 1).alias("cancelled"),
+            F.count_if(F.col("ArrDelay") >= late_minutes).alias("late"),
+        )
+    )
+    return per_aircraft.cube(*dimensions).agg(
+        *[(F.grouping(name) == 1).alias(total) for name, total in zip(dimensions, ("all_carriers", "all_origins", "all_months"))],
+        F.sum("flights").alias("flights"), F.sum("cancelled").alias("cancelled"), F.sum("late").alias("late"),
+        F.count_distinct("aircraft").alias("aircraft"),
+    ).select(
+        "UniqueCarrier", "Origin", "month.Year", "month.Month", "all_carriers", "all_origins", "all_months",
+        "flights", "cancelled", "late", "aircraft",
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.operators import connections
+from wayfare.operators import connections, rotations
 from wayfare.operators import flights as ops
 from wayfare.plans.record_queries import (
     INVALID_FLIGHT_RECORDS_SQL,
@@ -491,3 +491,95 @@ SELECT Year, Month, UniqueCarrier, (SELECT min(Description) FROM carriers WHERE
   rank() OVER (PARTITION BY Year, Month ORDER BY on_time / flights::DOUBLE DESC) AS standing
 FROM counted
 """
+
+
+def origin_destination_delay_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of late arrivals per route and month, with a confidence interval."""
+    return ops.origin_destination_delay_matrix(_flights(spark, data_dir))
+
+
+ORIGIN_DESTINATION_DELAY_MATRIX_SQL = f"""
+WITH one AS (
+  SELECT {", ".join(FLIGHT_KEY_COLUMNS)}, max(ArrDelay) AS delay FROM (
+    SELECT *, rank() OVER (PARTITION BY {", ".join(FLIGHT_KEY_COLUMNS)} ORDER BY received_at DESC) AS age FROM flights)
+  WHERE age = 1 GROUP BY ALL),
+counted AS (
+  SELECT Origin, Dest, Year, Month, count(*) AS arrived, count(*) FILTER (delay >= 15) AS late
+  FROM one WHERE delay IS NOT NULL GROUP BY ALL),
+shares AS (SELECT *, late / arrived::DOUBLE AS p, 1.96 * 1.96 / arrived AS zz FROM counted)
+SELECT Origin, Dest, Year, Month, arrived, late, p AS late_share,
+  CASE WHEN late = 0 THEN 0 ELSE (p + zz / 2 - sqrt(p * (1 - p) * zz + zz * zz / 4)) / (1 + zz) END AS low,
+  CASE WHEN late = arrived THEN 1 ELSE (p + zz / 2 + sqrt(p * (1 - p) * zz + zz * zz / 4)) / (1 + zz) END AS high
+FROM shares
+"""
+
+
+def traffic_report_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic by carrier, origin and month with all subtotals."""
+    return ops.traffic_report_with_subtotals(_flights(spark, data_dir))
+
+
+_REAL_TAIL = "TailNum IS NOT NULL AND TailNum <> '' AND NOT regexp_full_match(TailNum, '0+')"
+
+TRAFFIC_REPORT_WITH_SUBTOTALS_SQL = f"""
+SELECT UniqueCarrier, Origin, Year, Month, grouping(UniqueCarrier) = 1 AS all_carriers,
+  grouping(Origin) = 1 AS all_origins, grouping(Year) = 1 AS all_months, count(*) AS flights,
+  count(*) FILTER (Cancelled = 1) AS cancelled, count(*) FILTER (ArrDelay >= 15) AS late,
+  count(DISTINCT TailNum) FILTER ({_REAL_TAIL}) AS aircraft
+FROM ({LATEST_FLIGHT_RECORDS_SQL})
+GROUP BY CUBE (UniqueCarrier, Origin, (Year, Month))
+HAVING count(*) > 0
+"""
+
+
+def longest_late_run_by_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest unbroken run of late flights of every aircraft."""
+    return rotations.longest_late_run_by_aircraft(_flights(spark, data_dir))
+
+
+LONGEST_LATE_RUN_BY_AIRCRAFT_SQL = f"""
+WITH flown AS (
+  SELECT *, {SQL_FLIGHT_DATE} AS d FROM ({LATEST_FLIGHT_RECORDS_SQL}) WHERE ArrDelay IS NOT NULL AND {_REAL_TAIL}),
+numbered AS (
+  SELECT TailNum, d, ArrDelay >= 15 AS late, count(*) FILTER (ArrDelay < 15) OVER (
+    PARTITION BY TailNum ORDER BY d, CRSDepTime, UniqueCarrier, FlightNum, Origin, Dest ROWS UNBOUNDED PRECEDING) AS run
+  FROM flown WHERE d IS NOT NULL)
+SELECT TailNum, count(*) AS late_flights, min(d) AS first_date, max(d) AS last_date
+FROM numbered WHERE late GROUP BY TailNum, run
+QUALIFY row_number() OVER (PARTITION BY TailNum ORDER BY count(*) DESC, run) = 1
+"""
+
+_TIMED_SQL = f"""
+  SELECT *, epoch(d::TIMESTAMP) // 60 + CRSDepTime // 100 * 60 + CRSDepTime % 100 AS departure,
+    epoch(d::TIMESTAMP) // 60 + CRSArrTime // 100 * 60 + CRSArrTime % 100
+      + CASE WHEN CRSArrTime < CRSDepTime THEN 1440 ELSE 0 END AS arrival
+  FROM (SELECT *, {SQL_FLIGHT_DATE} AS d FROM ({LATEST_FLIGHT_RECORDS_SQL}))
+  WHERE d IS NOT NULL AND CRSDepTime BETWEEN 0 AND 2359 AND CRSDepTime % 100 < 60
+    AND CRSArrTime BETWEEN 0 AND 2359 AND CRSArrTime % 100 < 60"""
+
+
+def aircraft_on_ground_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most aircraft on the ground at once, per airport and day."""
+    return rotations.aircraft_on_ground_by_day(_flights(spark, data_dir))
+
+
+AIRCRAFT_ON_GROUND_BY_DAY_SQL = f"""
+WITH flown AS (
+  SELECT TailNum, Dest, (departure + DepDelay)::BIGINT AS leaves, (arrival + ArrDelay)::BIGINT AS lands
+  FROM ({_TIMED_SQL}) WHERE Cancelled = 0 AND Diverted = 0 AND DepDelay IS NOT NULL AND ArrDelay IS NOT NULL AND {_REAL_TAIL}),
+stays AS (
+  SELECT a.Dest AS airport, a.lands, b.leaves FROM flown a
+  ASOF JOIN (SELECT DISTINCT TailNum, leaves FROM flown) b ON a.TailNum = b.TailNum AND a.lands <= b.leaves
+  WHERE b.leaves > a.lands),
+moments AS (
+  SELECT DISTINCT airport, lands // 1440 AS day, unnest([lands, lands // 1440 * 1440]) AS moment FROM stays)
+SELECT m.airport, DATE '1970-01-01' + day::INT AS date, max(n) AS peak
+FROM (SELECT m.airport, day, moment, count(*) AS n FROM moments m
+      JOIN stays s ON s.airport IS NOT DISTINCT FROM m.airport AND s.lands <= moment AND s.leaves > moment GROUP BY ALL) m
+GROUP BY ALL
+"""
+
+
+def earliest_arrival_by_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a traveller leaving LAS at the start of 2007 can be at every other airport."""
+    return rotations.earliest_arrival_by_timetable(_flights(spark, data_dir))

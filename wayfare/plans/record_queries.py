@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.operators import history
 from wayfare.operators import quality as ops
 from wayfare.schemas import FLIGHT_KEY_COLUMNS, FLIGHT_RECORD_COLUMNS, FLIGHT_TABLE_COLUMNS
 from wayfare.session import dataset_tag, shared_path
@@ -102,3 +103,42 @@ QUALIFY row_number() OVER (
   ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in ["received_at"] + [c for c in FLIGHT_RECORD_COLUMNS if c not in FLIGHT_KEY_COLUMNS])}
 ) = 1
 """
+
+
+def flight_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add all deliveries to the stored history; return every version and when it was valid."""
+    path = store_location(spark, data_dir, "flight_history")
+    stores.add_to_history(read_table(spark, data_dir, "flights"), path)
+    return stores.read_history(spark, path)
+
+
+_VALUES = ", ".join(c for c in FLIGHT_RECORD_COLUMNS if c not in FLIGHT_KEY_COLUMNS)
+_GREATEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in FLIGHT_RECORD_COLUMNS if c not in FLIGHT_KEY_COLUMNS)
+
+FLIGHT_RECORD_HISTORY_SQL = f"""
+WITH delivered AS (
+  SELECT *, row({_VALUES}) AS vals FROM flights
+  QUALIFY row_number() OVER (PARTITION BY {_KEY}, received_at ORDER BY {_GREATEST_FIRST}) = 1),
+compared AS (
+  SELECT *, lag(vals) OVER w AS before, row_number() OVER w AS place FROM delivered
+  WINDOW w AS (PARTITION BY {_KEY} ORDER BY received_at))
+SELECT {_RECORDS}, received_at AS valid_from,
+  lead(received_at) OVER (PARTITION BY {_KEY} ORDER BY received_at) AS valid_to
+FROM compared WHERE place = 1 OR vals IS DISTINCT FROM before
+"""
+
+
+def monthly_delay_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality of each flight month as it stood at every later month's start."""
+    return history.monthly_delay_as_known(read_table(spark, data_dir, "flights"))
+
+
+MONTHLY_DELAY_AS_KNOWN_SQL = f"""
+WITH history AS ({FLIGHT_RECORD_HISTORY_SQL}),
+months AS (SELECT DISTINCT Year, Month, (date_trunc('month', received_at) + INTERVAL 1 MONTH)::DATE AS known_on FROM flights)
+SELECT m.Year, m.Month, known_on, count(*) AS flights, count(ArrDelay) AS arrived,
+  count(*) FILTER (ArrDelay >= 15) AS late, count(*) FILTER (ArrDelay >= 15) / nullif(count(ArrDelay), 0)::DOUBLE AS late_share
+FROM months m JOIN history h ON h.Year = m.Year AND h.Month = m.Month
+  AND valid_from < known_on AND (valid_to IS NULL OR valid_to >= known_on)
+GROUP BY ALL
+"""

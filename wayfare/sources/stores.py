@@ -7,10 +7,13 @@ previous run wrote instead of adding to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfare.operators.history import flight_deliveries, versions
 from wayfare.operators.quality import latest_flight_records
 from wayfare.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
 from wayfare.session import path_exists
@@ -84,13 +87,14 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return checked.where(F.col("quality") == QUALITY_QUARANTINE).select(*FLIGHT_TABLE_COLUMNS, "reason")
 
 
-# A latest-version store holds `data/version=N/Year=Y/Month=M` and `published/version=N`, the
-# months that version N replaced. A month's current rows lie in its highest published version.
+# A month store holds `data/version=N/Year=Y/Month=M` and `published/version=N`, the months that
+# version N replaced. A month's current rows lie in its highest published version.
 PUBLISHED_SCHEMA = "Year int, Month int, version long"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # where Spark keeps rows with a NULL partition value
 
 
 def published_months(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of every month of a latest-version store; empty for a new store."""
+    """The current version of every month of a month store; empty for a new store."""
     folder = f"{path}/published"
     if not path_exists(spark, folder):
         return spark.range(0).selectExpr("0 AS Year", "0 AS Month", "id AS version")
@@ -98,24 +102,39 @@ def published_months(spark: SparkSession, path: str) -> DataFrame:
     return versions.groupBy("Year", "Month").agg(F.max("version").alias("version"))
 
 
-def upsert_latest_flights(updates: DataFrame, path: str) -> None:
-    """Upsert flight records into a latest-version store, later delivery winning.
+def read_months(published: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the given months and versions of a month store.
 
-    Year and Month belong to the flight key, so only the months of the updates are merged
-    and written again, as a new version. Listing them as published is the last step: readers
-    see the old months until then, a stopped upsert changes nothing, and a replayed one
-    merges into the same rows. The published table holds one row per key.
+    The months become a list of folders, one for each, so superseded versions are neither
+    listed nor opened.
     """
-    spark = updates.sparkSession
-    updates = updates.select(*FLIGHT_TABLE_COLUMNS)
-    current = published_months(spark, path)
+    spark, folder = published.sparkSession, f"{path}/data"
+    parts = [
+        f"{folder}/version={row.version}/Year={NULL_FOLDER if row.Year is None else row.Year}"
+        f"/Month={NULL_FOLDER if row.Month is None else row.Month}"
+        for row in published.collect()
+    ]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", folder).schema(schema).parquet(*parts).select(*schema.fieldNames())
+
+
+def merge_months(
+    updates: DataFrame, path: str, schema: T.StructType, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Merge flight records into a month store: `merge(updates, stored)` gives a month's new rows.
+
+    Only the months of the updates are read, merged and written again, as a new version.
+    Listing them as published is the last step: readers see the old months until then, and a
+    stopped merge changes nothing.
+    """
+    current = published_months(updates.sparkSession, path)
     version = (current.agg(F.max("version")).first()[0] or 0) + 1
     touched = updates.select(F.col("Year").alias("y"), F.col("Month").alias("m")).distinct()
-    stored = read_latest_flights(spark, path)
-    same_month = stored["Year"].eqNullSafe(touched["y"]) & stored["Month"].eqNullSafe(touched["m"])
-    merged = latest_flight_records(updates.unionByName(stored.join(touched, same_month, "left_semi")))
+    same_month = current["Year"].eqNullSafe(touched["y"]) & current["Month"].eqNullSafe(touched["m"])
+    stored = read_months(current.join(touched, same_month, "left_semi"), path, schema)
     (
-        merged.hint("rebalance", "Year", "Month")
+        merge(updates, stored).hint("rebalance", "Year", "Month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -127,17 +146,43 @@ def upsert_latest_flights(updates: DataFrame, path: str) -> None:
     )
 
 
+def upsert_latest_flights(updates: DataFrame, path: str) -> None:
+    """Upsert flight records into a latest-version store, later delivery winning.
+
+    The published table holds one row per key. A replayed upsert merges into the same rows.
+    """
+    merge_months(
+        updates.select(*FLIGHT_TABLE_COLUMNS), path, FLIGHT_TABLE_SCHEMA,
+        lambda new, stored: latest_flight_records(new.unionByName(stored)),
+    )
+
+
 def read_latest_flights(spark: SparkSession, path: str) -> DataFrame:
     """The current table of a latest-version store: one row per key, latest delivery."""
-    folder = f"{path}/data"
-    if not path_exists(spark, f"{path}/published"):
-        return spark.createDataFrame([], FLIGHT_TABLE_SCHEMA).select(*FLIGHT_TABLE_COLUMNS)
-    schema = T.StructType([*FLIGHT_TABLE_SCHEMA.fields, T.StructField("version", T.LongType())])
-    rows = spark.read.option("basePath", folder).schema(schema).parquet(folder)
-    current = published_months(spark, path).select(
-        F.col("Year").alias("y"), F.col("Month").alias("m"), F.col("version").alias("v")
-    )
-    is_current = (
-        (rows["version"] == current["v"]) & rows["Year"].eqNullSafe(current["y"]) & rows["Month"].eqNullSafe(current["m"])
+    return read_months(published_months(spark, path), path, FLIGHT_TABLE_SCHEMA)
+
+
+# The history keeps deliveries that changed nothing as well, without a validity. So a delivery
+# that comes in late still finds its place among the others.
+DELIVERY_SCHEMA = T.StructType([
+    *FLIGHT_TABLE_SCHEMA.fields,
+    T.StructField("opens", T.BooleanType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()),
+])
+
+
+def add_to_history(deliveries: DataFrame, path: str) -> None:
+    """Add deliveries to a stored flight history, closing the versions that they replace.
+
+    Deliveries can come in any order and more than once: the history is the same.
+    """
+    merge_months(
+        deliveries.select(*FLIGHT_TABLE_COLUMNS), path, DELIVERY_SCHEMA,
+        lambda new, stored: flight_deliveries(new.unionByName(stored.select(*FLIGHT_TABLE_COLUMNS))),
     )
-    return rows.join(current, is_current, "left_semi").select(*FLIGHT_TABLE_COLUMNS)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of every flight in a stored history, with the time it was valid."""
+    return versions(read_months(published_months(spark, path), path, DELIVERY_SCHEMA))
