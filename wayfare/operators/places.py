@@ -279,11 +279,12 @@ def place_name_lookup(places: DataFrame) -> DataFrame:
     return found.select("search_name", F.row_number().over(order).alias("position"), "geoname_id", "population")
 
 
-def near_duplicate_places(places: DataFrame, radius_m: float = 500.0) -> DataFrame:
-    """Places with equal names (but for case, accents and punctuation) within `radius_m`.
+def same_place_groups(places: DataFrame, radius_m: float = 500.0) -> DataFrame:
+    """Places with their normalised name `plain` and the `keep_id` of their group.
 
-    Groups form along chains of matches; `keep_id` is the smallest id of a group. Groups of
-    nothing but exact repeats are left out, see `repeated_places`.
+    Two places match if their names are equal but for case, accents and punctuation and they lie
+    within `radius_m`. Groups form along chains of matches, and the smallest id names a group.
+    Places without a name or coordinates are left out.
     """
     ensure_checkpoint_dir(places.sparkSession)
     named = (
@@ -300,11 +301,19 @@ def near_duplicate_places(places: DataFrame, radius_m: float = 500.0) -> DataFra
     others = spots.select("plain", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), F.col("a").alias("b"))
     links = join_within(spots, others, radius_m).where("a < b").select("a", "b")
     groups = connected_components(links)
-    placed = (
+    return (
         named.join(spots, ["plain", "lat", "lon"])
         .join(groups, F.col("a") == F.col("node"), "left")
-        .select("geoname_id", "name", "lat", "lon", F.coalesce("component", "a").alias("keep_id"))
+        .select("geoname_id", "name", "plain", "lat", "lon", F.coalesce("component", "a").alias("keep_id"))
     )
+
+
+def near_duplicate_places(places: DataFrame, radius_m: float = 500.0) -> DataFrame:
+    """Places listed more than once with nearly the same name and point: geoname_id, keep_id, group_size.
+
+    Groups of nothing but exact repeats are left out, see `repeated_places`.
+    """
+    placed = same_place_groups(places, radius_m)
     sizes = placed.groupBy("keep_id", "name", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
     sizes = sizes.groupBy("keep_id").agg(F.sum("n").alias("group_size"), F.count(F.lit(1)).alias("variants"))
     return placed.join(sizes.where("variants > 1"), "keep_id").select("geoname_id", "keep_id", "group_size")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.operators import circles
 from wayfare.operators import graph as ops
 from wayfare.session import dataset_tag, ensure_checkpoint_dir, shared_path
 from wayfare.sources.social import follow_pairs as parse_follow_pairs
@@ -240,3 +241,23 @@ SELECT id, coalesce(contacts, 0) AS contacts, coalesce(triangles, 0) AS triangle
        CASE WHEN contacts > 1 THEN coalesce(triangles, 0) / (contacts * (contacts - 1) / 2) END AS clustering
 FROM (SELECT src AS id FROM p UNION SELECT dst FROM p) LEFT JOIN contacts USING (id) LEFT JOIN triangles USING (id)
 """
+
+
+def mutual_reach_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of users who can all reach each other by following follows."""
+    return circles.mutual_reach_circles(_pairs(spark, data_dir))
+
+
+# Lists every pair of users with a path between them, so it suits small graphs only.
+MUTUAL_REACH_CIRCLES_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({PAIRS_SQL})),
+reach AS (SELECT src AS a, dst AS b FROM e UNION SELECT a, dst FROM reach JOIN e ON b = src),
+together AS (SELECT a, b FROM reach SEMI JOIN (SELECT b AS a, a AS b FROM reach) back USING (a, b) WHERE a <> b)
+SELECT id, least(id, min(b)) AS circle_id, count(b) + 1 AS members
+FROM (SELECT src AS id FROM e UNION SELECT dst FROM e) LEFT JOIN together ON a = id GROUP BY id
+"""
+
+
+def user_core_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each user sits in the densely linked core of the follow graph."""
+    return circles.user_core_levels(_pairs(spark, data_dir))

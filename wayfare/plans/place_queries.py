@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.operators import gazetteer
 from wayfare.operators import places as ops
 from wayfare.session import dataset_tag, shared_path
 from wayfare.sources.tables import read_table
@@ -182,3 +183,20 @@ SELECT iata, geoname_id, name AS town, country_code, distance_m
 FROM airports LEFT JOIN (
   SELECT * FROM far QUALIFY row_number() OVER (PARTITION BY iata ORDER BY distance_m, geoname_id) = 1) USING (iata)
 """
+
+
+def misspelt_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For names of the merged list that the gazetteer lacks, the known name they may misspell."""
+    return gazetteer.misspelt_place_names(
+        read_table(spark, data_dir, "places"), read_table(spark, data_dir, "places_merged")
+    )
+
+
+def gazetteer_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the gazetteer with the missing places of the merged list; unusable rows go to quarantine."""
+    merged = read_table(spark, data_dir, "places_merged")
+    folder = shared_path(spark, "tables", dataset_tag(data_dir), "gazetteer")
+    gazetteer.unusable_places(merged).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    updated = gazetteer.updated_gazetteer(read_table(spark, data_dir, "places"), merged)
+    updated.write.mode("overwrite").parquet(f"{folder}/places")
+    return spark.read.parquet(f"{folder}/places")
