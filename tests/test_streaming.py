@@ -12,6 +12,7 @@ from wayfare.operators import graph as graph_ops
 from wayfare.operators import quality
 from wayfare.sources.social import follow_pairs
 from wayfare.streaming import flights as streams
+from wayfare.streaming import rotations as rotation_streams
 from wayfare.streaming import sinks
 from wayfare.streaming import social as social_streams
 
@@ -96,7 +97,7 @@ def test_dedup_writer_after_an_empty_first_batch(spark, scratch):
 
 
 def test_long_running_changelogs_are_read_from_few_folders(spark, scratch, monkeypatch):
-    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 3)
     table, columns = os.path.join(scratch, "table"), "name string, count long"
     write = sinks.changelog_writer(table, ["name"])
 
@@ -109,21 +110,18 @@ def test_long_running_changelogs_are_read_from_few_folders(spark, scratch, monke
     assert current() == set()
     for at in range(7):
         write(batch(at), at)
-    assert len(sinks.current_parts(spark, table)) == 3  # four batches, two and one
+    write(batch(5), 5)  # a replay after its snapshot
     assert current() == {("n0", 6), ("n1", 4), ("n2", 5), (None, 6)}
+    folders = {row.batch for row in sinks.read_batches(spark, table, batch(0).schema).select("batch").collect()}
+    assert folders == {5, 6}
     write(batch(7), 7)
-    expected = {("n0", 6), ("n1", 7), ("n2", 5), (None, 7)}
-    assert len(sinks.current_parts(spark, table)) == 1 and current() == expected
-    # A merge that stopped before it was complete has no marker, and counts for nothing.
-    os.remove(os.path.join(sinks.part_path(table, 3, 7), "_SUCCESS"))
-    os.remove(os.path.join(sinks.part_path(table, 1, 7), "_SUCCESS"))
-    assert current() == expected
-    write(batch(7), 7)
-    assert len(sinks.current_parts(spark, table)) == 1 and current() == expected
+    # A snapshot that stopped before it was finished counts for nothing.
+    batch(99).write.parquet(f"{table}/snapshots/batch=8")
+    assert current() == {("n0", 6), ("n1", 7), ("n2", 5), (None, 7)}
 
 
 def test_partial_sums_are_merged_once(spark, scratch, monkeypatch):
-    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
     table, late = os.path.join(scratch, "table"), os.path.join(scratch, "late")
     write = streams.daily_delay_writer(table, late)
     old = dt.datetime(2009, 1, 1)
@@ -131,4 +129,28 @@ def test_partial_sums_are_merged_once(spark, scratch, monkeypatch):
         write(flights(spark, {"DepDelay": at}, {"DepDelay": None}, {"DepDelay": at, "received_at": old}), at)
     assert [tuple(row)[2:] for row in streams.read_daily_departure_delay(spark, table).collect()] == [(8, 1.5)]
     assert sorted(row["DepDelay"] for row in streams.read_late_records(spark, late).collect()) == [0, 1, 2, 3]
-    assert len(sinks.current_parts(spark, table)) == len(sinks.current_parts(spark, late)) == 1
+
+
+def test_late_arrivals_meet_the_next_departure(spark, scratch):
+    def leg(number, day, leaves, lands, delay, received, **values):
+        return {"FlightNum": number, "DayofMonth": day, "CRSDepTime": leaves, "CRSArrTime": lands, "ArrDelay": delay,
+                "TailNum": "N1", "DepDelay": number, "received_at": dt.datetime(2008, *received), **values}
+
+    first = [
+        leg(1, 10, 900, 1000, 20, (5, 12)), leg(2, 10, 2300, 100, 40, (5, 12)), leg(3, 12, 200, 300, 50, (5, 13)),
+        leg(4, 11, 100, 200, 0, (5, 13), TailNum="N2"), leg(5, 10, 900, 1000, 99, (5, 13), TailNum="000"),
+    ]
+    later = [
+        leg(6, 10, 1200, 1300, 3, (6, 20)),  # comes weeks later, but leaves before flight 2
+        leg(2, 10, 2300, 100, 10, (6, 21)),  # corrected: no longer late
+        leg(7, 11, 90, 100, 60, (6, 21)),  # no such time
+        leg(8, 10, 1100, 1200, 60, (9, 21)),  # delivered too late
+        leg(9, 12, 300, 500, 0, (6, 22), UniqueCarrier="AA"), leg(9, 12, 300, 500, 0, (6, 22), UniqueCarrier="ZZ"),
+    ]
+    source, checkpoint, table = (os.path.join(scratch, name) for name in ("source", "ckpt", "table"))
+    for part in (first, later, first[:2]):
+        _arrive(flights(spark, *part), source)
+        rotation_streams.run_late_inbound(spark, source, checkpoint, table)
+    found = {(row.FlightNum, row.next_carrier, row.next_flight_num, row.turn_minutes) for row in rotation_streams.read_late_inbound(spark, table).collect()}
+    assert found == {(1, "DL", 6, 120), (3, "AA", 9, 0)}
+    assert [row.FlightNum for row in rotation_streams.read_late_deliveries(spark, table).collect()] == [8]

@@ -40,7 +40,8 @@ def read_flight_stream(
     return reader.parquet(source_dir)
 
 
-def _run(query) -> None:
+def finish(query) -> None:
+    """Wait until a query has read what has arrived; raises what stopped it."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -68,7 +69,7 @@ def run_flights_per_aircraft(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    finish(query)
 
 
 def read_flights_per_aircraft(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def read_flights_per_aircraft(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def _dated(stream: DataFrame) -> DataFrame:
+def with_lateness(stream: DataFrame) -> DataFrame:
+    """Records with a real date, and whether they came more than 60 days after it."""
     dated = stream.withColumn("date", flight_date()).where(F.col("date").isNotNull())
     deadline = F.col("date").cast("timestamp_ntz") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     return dated.withColumn("late", F.col("received_at") > deadline)
@@ -104,7 +106,7 @@ def daily_delay_writer(table_dir: str, late_dir: str):
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        dated = _dated(df).persist()
+        dated = with_lateness(df).persist()
         write_batch(dated.where(F.col("late")).select(*FLIGHT_TABLE_COLUMNS), late_dir, batch_id)
         partial = (
             dated.where(~F.col("late"))
@@ -141,7 +143,7 @@ def run_daily_departure_delay(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    finish(query)
 
 
 _DAILY_PARTIAL_SCHEMA = "Origin string, date date, flights bigint, dep_delay_sum bigint, dep_delay_n bigint"
@@ -226,7 +228,7 @@ def run_flight_dedup(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    finish(query)
 
 
 def read_deduplicated_flights(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -255,7 +257,7 @@ def run_latest_flight_records(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    finish(query)
 
 
 def read_latest_flight_records(spark: SparkSession, table_dir: str) -> DataFrame:

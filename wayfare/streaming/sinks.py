@@ -4,11 +4,9 @@ Each micro-batch lands in its own folder named by the batch id and replaces that
 already exists. A query restarted from its checkpoint replays the last unfinished batch with
 the same id and the same rows, so the replay overwrites instead of adding a second copy.
 
-Tables that are read as a whole also get merged parts, so that a reader opens few folders
-however long the stream has run: every `FOLDERS_PER_MERGE` batches their folders are combined
-into one of the next level, as many of those into one of the level above, and so on. The
-merged folders stay, and so do the smaller ones they came from; readers choose the largest
-complete ones, so a merge that was stopped part way changes nothing.
+Tables that are read as a whole get a snapshot every `BATCHES_PER_SNAPSHOT` batches: a plain
+job reads the table, combines its rows and writes them to one folder. Readers take the last
+snapshot and the batches after it, so they open few folders however long the stream has run.
 """
 
 from __future__ import annotations
@@ -19,52 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH_COLUMN = "batch"
-LEVEL_COLUMN = "level"
-FOLDERS_PER_MERGE = 8
-
-
-def part_path(table_path: str, level: int, batch_id: int) -> str:
-    """Folder of a part: level 0 is one micro-batch, higher levels end with that batch."""
-    return f"{table_path}/{LEVEL_COLUMN}={level}/{BATCH_COLUMN}={batch_id:012d}"
-
-
-def current_parts(spark: SparkSession, table_path: str) -> list[str]:
-    """The fewest complete folders that hold every batch once."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/{LEVEL_COLUMN}=*/{BATCH_COLUMN}=*/_SUCCESS")
-    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    parts = []
-    for file in files or []:
-        folder = file.getPath().getParent()
-        level = int(folder.getParent().getName().split("=")[1])
-        last = int(folder.getName().split("=")[1])
-        parts.append((last + 1 - FOLDERS_PER_MERGE**level, -last, part_path(table_path, level, last)))
-    chosen, covered = [], -1
-    for first, minus_last, path in sorted(parts):
-        if first > covered:
-            chosen.append(path)
-            covered = -minus_last
-    return chosen
+from wayfare.session import path_exists
 
-
-def write_batch(
-    df: DataFrame, table_path: str, batch_id: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
-    """Write one micro-batch to its own folder, and merge folders when enough have come.
-
-    `merge` combines the rows of several folders, told apart by their column `batch`, into
-    rows that mean the same; without it they are only gathered.
-    """
-    spark, columns = df.sparkSession, df.columns
-    df.write.mode("overwrite").parquet(part_path(table_path, 0, batch_id))
-    level = 1
-    while (batch_id + 1) % FOLDERS_PER_MERGE**level == 0:
-        first = batch_id + 1 - FOLDERS_PER_MERGE**level
-        step = FOLDERS_PER_MERGE ** (level - 1)
-        below = [part_path(table_path, level - 1, first + step * at - 1) for at in range(1, FOLDERS_PER_MERGE + 1)]
-        rows = read_folders(spark, table_path, df.schema, below)
-        merge(rows).select(*columns).write.mode("overwrite").parquet(part_path(table_path, level, batch_id))
-        level += 1
+BATCH_COLUMN = "batch"
+BATCHES_PER_SNAPSHOT = 20
 
 
 def read_folders(spark: SparkSession, table_path: str, schema: T.StructType, folders: list[str]) -> DataFrame:
@@ -79,14 +35,46 @@ def read_folders(spark: SparkSession, table_path: str, schema: T.StructType, fol
     return spark.read.option("basePath", table_path).schema(schema).parquet(*folders)
 
 
+def last_snapshot(spark: SparkSession, table_path: str) -> int:
+    """The last batch that a complete snapshot holds, -1 without any."""
+    finished = f"{table_path}/finished"
+    if not path_exists(spark, finished):
+        return -1
+    last = spark.read.schema("last long").parquet(finished).agg(F.max("last")).first()[0]
+    return -1 if last is None else last
+
+
 def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """All rows that `write_batch` stored, with the last batch of their folder as `batch`."""
-    return read_folders(spark, table_path, schema, current_parts(spark, table_path))
+    """All rows of a table, with their batch id as `batch`: that of the snapshot for older ones."""
+    last = last_snapshot(spark, table_path)
+    batches = f"{table_path}/batches"
+    rows = read_folders(spark, batches, schema, [batches] if path_exists(spark, batches) else [])
+    if last < 0:
+        return rows
+    snapshot = read_folders(spark, f"{table_path}/snapshots", schema, [f"{table_path}/snapshots/{BATCH_COLUMN}={last}"])
+    return snapshot.unionByName(rows.where(F.col(BATCH_COLUMN) > last))
+
+
+def write_batch(
+    df: DataFrame, table_path: str, batch_id: int, combine: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Write one micro-batch to its own folder.
+
+    With `combine`, which turns the rows of many batches into fewer that mean the same, a
+    snapshot follows when enough batches have come. It counts once it is listed as finished,
+    so one that was stopped part way changes nothing.
+    """
+    df.write.mode("overwrite").parquet(f"{table_path}/batches/{BATCH_COLUMN}={batch_id}")
+    if combine and (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0 and last_snapshot(df.sparkSession, table_path) < batch_id:
+        rows = combine(read_batches(df.sparkSession, table_path, df.schema)).select(*df.columns)
+        rows.write.mode("overwrite").parquet(f"{table_path}/snapshots/{BATCH_COLUMN}={batch_id}")
+        finished = df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("last"))
+        finished.write.mode("append").parquet(f"{table_path}/finished")
 
 
 def latest_values(rows: DataFrame, key: list[str]) -> DataFrame:
     """The row of every key from the latest batch that has one. NULL keys are equal."""
-    values = [c for c in rows.columns if c not in (*key, BATCH_COLUMN, LEVEL_COLUMN)]
+    values = [c for c in rows.columns if c not in (*key, BATCH_COLUMN)]
     latest = F.max(F.struct(BATCH_COLUMN, *values)).alias("latest")
     return rows.groupBy(*key).agg(latest).select(*key, *[f"latest.{c}" for c in values])
 
