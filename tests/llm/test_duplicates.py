@@ -36,10 +36,29 @@ def test_directory_splits_until_buckets_fit():
 
 def test_chains_number_texts_with_one_key(spark):
     documents = spark.createDataFrame([(at, f"text {at}", "", "") for at in range(20)], DOCUMENT)
-    index = exact_dedup.build_index(documents, capacity=1, max_depth=2, key_bits=2).collect()
-    for key in {row.key for row in index}:
-        chain = sorted(row.chain for row in index if row.key == key)
+    index = exact_dedup.build_index(documents, capacity=1, max_depth=2, key_bits=2)
+    entries = index.entries.collect()
+    for key in {row.key for row in entries}:
+        chain = sorted(row.chain for row in entries if row.key == key)
         assert chain == list(range(len(chain)))
+    # Colliding texts are told apart by their bytes.
+    assert {row.content for row in index.texts.collect()} == {f"text {at}" for at in range(20)}
+
+
+def test_documents_find_their_entry_through_the_directory(spark):
+    choose = random.Random(9)
+    documents = spark.createDataFrame([(at, f"Text {choose.randrange(300)}", "", "") for at in range(900)], DOCUMENT)
+    expected = {}
+    for row in documents.collect():
+        expected[row.text.lower()] = max(row.doc_id, expected.get(row.text.lower(), 0))
+    index = exact_dedup.build_index(documents, capacity=20, max_depth=6)
+    assert len(index.first_cells) > 10 and index.texts is None
+    key = index.key(exact_dedup.folded(F.col("text")))
+    found = documents.select("text", index.bucket(key).alias("bucket"), key.alias("key")).join(index.entries, ["bucket", "key"])
+    assert found.count() == 900 and {row.text.lower(): row.keep_id for row in found.collect()} == expected
+    for key_bits in (64, 5):  # with and without collisions
+        left = exact_dedup.drop_exact_duplicates(documents, capacity=20, max_depth=6, key_bits=key_bits)
+        assert sorted(row.doc_id for row in left.collect()) == sorted(expected.values())
 
 
 def brute_components(prints: list[int], radius: int) -> list[int]:

@@ -1,26 +1,31 @@
 """Exact duplicate texts, found through an extendible-hash index on shared files.
 
-Texts are equal when identical after lower-casing A-Z. Equal texts are first combined where
-they are read, which compares their bytes, so a text repeated in a third of all rows
-travels once per task. The index keeps one entry per distinct text:
+Texts are equal when identical after lower-casing A-Z. The index keeps one entry per distinct
+text and says which document stays:
 
 - the high bits of a 64-bit key choose a bucket through a directory; the directory starts
   with one bucket and doubles while a bucket holds more keys than it may;
-- tasks own ranges of buckets; different texts that share a key form a chain there;
-- the entries lie in the shared checkpoint folder, where all executors can look them up.
+- each bucket, a range of keys, is one file below the shared checkpoint folder, written by the
+  task that owns it;
+- documents find their entry by bucket and key alone. Different texts that share a key form a
+  chain there, and only for those the texts themselves are compared.
 
-Only DataFrame functions run on the data.
+Equal texts are combined where they are read before the index is built, so a text repeated in a
+third of all rows travels once per task. Only DataFrame functions run on the data.
 """
 
 from __future__ import annotations
 
 import string
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wayfare.functions.steps import kept
+from wayfare.session import shared_path
 
 
 def folded(text: Column) -> Column:
@@ -54,28 +59,70 @@ def grow_directory(cells: dict[int, int], depth: int, capacity: int) -> list[tup
     return buckets
 
 
-def build_index(
-    documents: DataFrame, capacity: int = 50_000, max_depth: int = 12, key_bits: int = 64
-) -> DataFrame:
-    """One entry per distinct text of documents(doc_id, text).
+class TextIndex(NamedTuple):
+    """The stored entries, the directory that leads to them, and the texts of chained keys.
 
-    Columns: bucket, key, chain (position among texts with the same key), text_sha256,
-    keep_id (the largest doc_id) and group_size.
+    Columns of `entries`: bucket, key, chain (place among texts with the same key), chained
+    (whether there are several), text_sha256, keep_id (the largest doc_id) and group_size.
+    `texts` has bucket, key, chain and content of the chained entries, None if there are none.
     """
-    content = folded(F.col("text"))
-    entries = kept(
-        documents.select("doc_id", content.alias("content"))
-        .groupBy(text_key(F.col("content"), key_bits).alias("key"), "content")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+
+    entries: DataFrame
+    first_cells: list[int]
+    key_bits: int
+    depth: int
+    texts: DataFrame | None
+
+    def key(self, content: Column) -> Column:
+        return text_key(content, self.key_bits)
+
+    def bucket(self, key: Column) -> Column:
+        """The bucket that the directory gives for a key."""
+        return bucket_of(key_cell(key, self.key_bits, self.depth), self.first_cells)
+
+
+def key_cell(key: Column, key_bits: int, depth: int) -> Column:
+    """The leading `depth` bits of a key: its cell in the directory."""
+    return F.shiftrightunsigned(key, max(key_bits - depth, 0)).cast("int")
+
+
+def bucket_of(cell: Column, first_cells: list[int]) -> Column:
+    return F.size(F.filter(F.array(*map(F.lit, first_cells)), lambda start: start <= cell)) - 1
+
+
+def build_index(
+    documents: DataFrame, capacity: int = 50_000, max_depth: int = 12, key_bits: int = 64
+) -> TextIndex:
+    """Index the distinct texts of documents(doc_id, text) in a new folder of shared files."""
+    keyed = documents.select("doc_id", folded(F.col("text")).alias("content"))
+    keyed = keyed.withColumn("key", text_key(F.col("content"), key_bits))
+    found = kept(
+        keyed.groupBy("key", "content").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select("key", F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    cell = F.shiftrightunsigned("key", max(key_bits - max_depth, 0)).cast("int")
-    counted = entries.groupBy(cell.alias("cell")).count().collect()  # at most 2 ** max_depth rows
+    cell = key_cell(F.col("key"), key_bits, max_depth)
+    counted = found.groupBy(cell.alias("cell")).count().collect()  # at most 2 ** max_depth rows
     buckets = grow_directory({row.cell: row["count"] for row in counted}, max_depth, capacity)
-    first_cells = F.array(*[F.lit(start) for start, _, _ in buckets])
-    bucket = F.size(F.filter(first_cells, lambda start: start <= cell)) - 1
-    chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
-    return entries.withColumn("bucket", bucket).withColumn("chain", F.row_number().over(chain) - 1)
+    first_cells = [start for start, _, _ in buckets]
+
+    folder = shared_path(documents.sparkSession, "text_index", uuid.uuid4().hex)
+    same_key = Window.partitionBy("bucket", "key")
+    (
+        found.withColumn("bucket", bucket_of(cell, first_cells))
+        .repartition("bucket")  # the owner of a bucket sees all of its keys
+        .withColumn("chain", F.row_number().over(same_key.orderBy("text_sha256")) - 1)
+        .withColumn("chained", F.count("*").over(same_key) > 1)
+        .write.partitionBy("bucket").parquet(folder)
+    )
+    schema = "key long, text_sha256 string, keep_id long, group_size long, chain int, chained boolean, bucket int"
+    schema = schema.replace("keep_id long", f"keep_id {documents.schema['doc_id'].dataType.simpleString()}")
+    entries = documents.sparkSession.read.schema(schema).parquet(folder)
+    chained = entries.where("chained")
+    if chained.isEmpty():
+        return TextIndex(entries, first_cells, key_bits, max_depth, None)
+    texts = keyed.join(chained.select("key").distinct(), "key", "left_semi").select("key", "content").distinct()
+    texts = texts.withColumn("text_sha256", F.sha2("content", 256)).join(chained, ["key", "text_sha256"])
+    return TextIndex(entries, first_cells, key_bits, max_depth, texts.select("bucket", "key", "chain", "content"))
 
 
 def exact_duplicates(
@@ -88,31 +135,38 @@ def exact_duplicates(
     id. Rows repeated with the same doc_id are all marked as kept if theirs stays.
     """
     index = build_index(documents, capacity, max_depth, key_bits)
-    content = folded(F.col("text"))
-    return (
-        documents.select("doc_id", content.alias("content"))
-        .select("doc_id", text_key(F.col("content"), key_bits).alias("key"), F.sha2("content", 256).alias("text_sha256"))
-        .join(index, ["key", "text_sha256"])
-        .select(
-            "doc_id",
-            "keep_id",
-            "group_size",
-            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-            "text_sha256",
-        )
-    )
-
-
-def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
+    rows = documents.select("doc_id", folded(F.col("text")).alias("content"))
+    rows = rows.withColumn("key", index.key(F.col("content"))).withColumn("bucket", index.bucket(F.col("key")))
+    # The text of a document stays where it is unless its key has a chain.
+    found = rows.drop("content").join(index.entries.where("not chained"), ["bucket", "key"])
+    columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
+    if index.texts is None:
+        return found.select(*columns)
+    placed = rows.join(index.texts, ["bucket", "key", "content"])
+    return found.select(*columns).union(placed.join(index.entries, ["bucket", "key", "chain"]).select(*columns))
+
+
+def drop_exact_duplicates(documents: DataFrame, capacity: int = 50_000, max_depth: int = 12, key_bits: int = 64) -> DataFrame:
     """Only the row with the largest doc_id of each group of equal texts, with all columns.
 
     Row order and columns other than doc_id and text do not matter for the choice; rows that
     repeat both doc_id and text leave one.
     """
-    digest = "text_sha256"
-    while digest in documents.columns:
-        digest += "_"
-    index = build_index(documents).select(F.col("text_sha256").alias("index_digest"), F.col("keep_id").alias("index_id"))
-    rows = documents.withColumn(digest, F.sha2(folded(F.col("text")), 256))
-    stays = (F.col(digest) == index["index_digest"]) & rows["doc_id"].eqNullSafe(index["index_id"])
-    return rows.join(index, stays, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
+    index = build_index(documents, capacity, max_depth, key_bits)
+    content = folded(F.col("row.text"))
+    # As a struct, a null id equals another one. Together with the id, a key is never hot.
+    rows = (
+        documents.select(F.struct("*").alias("row"))
+        .select("row", F.struct(F.col("row.doc_id").alias("id")).alias("id"), index.key(content).alias("key"))
+        .withColumn("bucket", index.bucket(F.col("key")))
+    )
+    stays = index.entries.withColumn("id", F.struct(F.col("keep_id").alias("id")))
+    place = ["bucket", "key", "id"]
+    left = rows.join(stays.where("not chained").select(*place), place, "left_semi").dropDuplicates(place)
+    if index.texts is not None:
+        texts = index.texts.join(stays.select(*place, "chain"), ["bucket", "key", "chain"]).drop("chain")
+        left = left.union(
+            rows.withColumn("content", content).join(texts, [*place, "content"], "left_semi")
+            .dropDuplicates([*place, "content"]).drop("content")
+        )
+    return left.select("row.*")
