@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import types
 import zlib
 
 import numpy as np
@@ -80,7 +81,7 @@ def test_top_k_matches_brute_force(spark, scale):
     odd = [(1_000, None), (1_001, [1.0, None] * 4), (1_050, [float("nan")] * 8), (1_100, [float("inf")] * 8), (None, [1.0] * 8)]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     frame = frame.select("vec_id", topk.integer_vectors(F.col("embedding"), scale).alias("vector"))
-    found = topk.top_k(frame, frame.where("vec_id % 50 = 0"), k=5, shard_rows=150, pilot_rows=20).collect()
+    found = topk.top_k(frame, frame.where("vec_id % 50 = 0"), k=5, shard_rows=150).collect()
     whole = np.floor(vectors * scale).astype(np.int64).astype(object)
     expected = []
     for query in range(0, 700, 50):
@@ -89,6 +90,34 @@ def test_top_k_matches_brute_force(spark, scale):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_queries_skip_cells_that_cannot_reach_their_score():
+    random = np.random.default_rng(8)
+    clusters = random.normal(size=(16, 12)) * 1_000
+    vectors = np.concatenate([centre + random.normal(size=(100, 12)) for centre in clusters]).astype(np.int64)
+    cells = topk.Cells(list(vectors[::4]), 16)
+    cell, distance = cells.nearest(vectors)
+    members = [
+        types.SimpleNamespace(width=12, cell=at, members=(cell == at).sum(), radius=distance[cell == at].max())
+        for at in np.unique(cell)
+    ]
+    cells.measure(members, 1_000)
+    bounds, scores = cells.bounds(vectors), vectors @ vectors.T
+    visited = 0
+    for at in np.unique(cell):
+        assert (bounds[:, at] >= scores[:, cell == at].max(axis=1)).all()
+    for query in range(0, len(vectors), 50):
+        fifth = np.sort(scores[query, cell == bounds[query].argmax()])[-6]
+        visited += (bounds[query] >= fifth).sum()
+    assert visited < 3 * len(range(0, len(vectors), 50))
+
+
+def test_vectors_of_several_lengths_never_meet(spark):
+    rows = [(at, [at + 1] * (at % 3)) for at in range(9)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = topk.top_k(frame, frame.where("vec_id in (1, 3)"), k=5).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 7, 16), (1, 2, 4, 10), (3, 1, 0, 0), (3, 2, 6, 0)]
+
+
 def test_top_k_with_few_or_no_candidates(spark):
     frame = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, [1, 1, 1])], "vec_id long, vector array<long>")
     found = topk.top_k(frame, frame).collect()

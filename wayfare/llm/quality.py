@@ -97,12 +97,12 @@ def softplus(x: float) -> float:
 
 
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 4_000, steps: int = 150
+    documents: DataFrame, labels: DataFrame, max_documents: int = 4_000, max_stretches: int = 16, steps: int = 150
 ) -> QualityModel:
     """Train on documents(doc_id, text) with labels(doc_id, quality 0 or 1).
 
-    A hash sample of about `max_documents` per class bounds the training. Without labelled
-    documents every text scores 1.
+    A hash sample of about `max_documents` per class, and `max_stretches` evenly spread stretches
+    of lines from each of them, bound the training. Without labelled documents every text scores 1.
     """
     known = labels.select("doc_id", "quality").where("quality is not null")
     sizes = {row.quality: row["count"] for row in known.groupBy("quality").count().collect()}
@@ -116,11 +116,11 @@ def fit_quality(
         for batch in batches:
             for text, quality in zip(batch["text"], batch["quality"]):
                 lines, _ = line_features(text)
-                stretches = [
-                    (lines[at : at + STRETCH].astype(np.float32).tobytes(), quality, len(lines))
-                    for at in range(0, len(lines), STRETCH)
-                ]
-                yield pd.DataFrame(stretches, columns=["lines", "quality", "of"])
+                starts = range(0, len(lines), STRETCH)
+                stretches = [lines[at : at + STRETCH] for at in starts[:: -(-len(starts) // max_stretches) or 1]]
+                used = sum(map(len, stretches))
+                rows = [(stretch.astype(np.float32).tobytes(), quality, used) for stretch in stretches]
+                yield pd.DataFrame(rows, columns=["lines", "quality", "of"])
 
     packed = (
         documents.select("doc_id", "text")
