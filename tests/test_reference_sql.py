@@ -87,6 +87,8 @@ CASES = [
     (gq.post_reach_of_top_user, gq.POST_REACH_OF_TOP_USER_SQL, "id bigint, steps int", False),
     (gq.user_clustering, gq.USER_CLUSTERING_SQL,
      "id bigint, contacts bigint, triangles bigint, clustering double", False),
+    (gq.follow_suggestions, gq.FOLLOW_SUGGESTIONS_SQL,
+     "id bigint, position int, suggestion bigint, common bigint", False),
     (gq.mutual_reach_circles, gq.MUTUAL_REACH_CIRCLES_SQL, "id bigint, circle_id bigint, members bigint", False),
     (pq.airport_nearest_town, pq.AIRPORT_NEAREST_TOWN_SQL,
      "iata string, geoname_id bigint, town string, country_code string, distance_m double", False),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators import circles
+from wayfare.operators import circles, suggestions
 from wayfare.operators import graph as ops
 from wayfare.session import dataset_tag, ensure_checkpoint_dir, shared_path
 from wayfare.sources.social import follow_pairs as parse_follow_pairs
@@ -261,3 +261,19 @@ FROM (SELECT src AS id FROM e UNION SELECT dst FROM e) LEFT JOIN together ON a =
 def user_core_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each user sits in the densely linked core of the follow graph."""
     return circles.user_core_levels(_pairs(spark, data_dir))
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten users whom each user may want to follow, as many of those it follows do."""
+    return suggestions.follow_suggestions(_pairs(spark, data_dir))
+
+
+# Walks every path of two follows, so it suits small graphs only.
+FOLLOW_SUGGESTIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT src, dst FROM ({PAIRS_SQL}) WHERE src <> dst),
+found AS (SELECT x.src AS id, y.dst AS suggestion, count(*) AS common
+          FROM e x JOIN e y ON y.src = x.dst WHERE x.src <> y.dst GROUP BY ALL)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY common DESC, suggestion)::INT AS position, suggestion, common
+FROM found ANTI JOIN (SELECT src AS id, dst AS suggestion FROM e) followed USING (id, suggestion)
+QUALIFY position <= 10
+"""
