@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 from tests.builders import places
+from wayfare.functions.geo import sets_within
 from wayfare.functions.text import plain_name
 from wayfare.operators import places as ops
 
@@ -52,3 +53,17 @@ def test_near_duplicates_match_brute_force(spark):
     expected = [(at, keep, sizes[keep]) for at, keep in enumerate(group) if kinds[keep] > 1]
     found = ops.near_duplicate_places(places(spark, *table)).collect()
     assert sorted(tuple(row) for row in found) == expected and expected
+
+
+def test_crowds_of_points_meet_like_all_their_pairs(spark):
+    choose, points = random.Random(8), []
+    # About 300 m wide crowds whose nearest points lie up to 700 m apart, some across the date line.
+    for at, lon in enumerate([0.0, 0.0074, 0.0151, 0.0229, 0.0302, 179.998, -179.9955, -179.9882]):
+        points += [(at, choose.uniform(-0.001, 0.001), lon + choose.uniform(-0.0013, 0.0013)) for _ in range(60)]
+    points = [(at, lat, (lon + 180) % 360 - 180) for at, lat, lon in points]
+    points += [(9, 90.0, 5.0), (9, 90.0, 70.0), (10, 89.9955, 0.0), (10, 89.9955, 0.00001)]
+    expected = {(a, b) for a, *x in points for b, *y in points if metres(x, y) <= 500}
+    left = spark.createDataFrame(points, "key int, lat double, lon double")
+    found = [tuple(row) for row in sets_within(left, left.toDF("other", "lat2", "lon2"), 500.0).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+    assert 11 < len(expected) < 25

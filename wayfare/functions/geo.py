@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.functions.steps import kept
+
 # Mean Earth radius in metres used for distances.
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -77,3 +79,57 @@ def join_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame
         .where(F.col("distance_m") <= radius_m)
         .drop("x", "y", "z")
     )
+
+
+#: Longest distance within a cube of side 1: the root of 3 and a little for the globe's curve.
+CUBE_REACH = 1.8
+
+
+def boxes(points: DataFrame, side_m: float, inside_m: float, mark: str = "") -> DataFrame:
+    """One row per set and cube of side `side_m` that has points of the set.
+
+    Adds the larger cube `inside` around it, one of its points, and `reach`, how far the others
+    can lie from that point. `mark` ends the names lat, lon and those of the added columns.
+    """
+    lat, lon = f"lat{mark}", f"lon{mark}"
+    sets = [column for column in points.columns if column not in (lat, lon)]
+    cubes = [F.array(*cube(lat, lon, side)).alias(name + mark) for name, side in (("cube", side_m), ("inside", inside_m))]
+    point = F.struct(lat, lon)
+    grouped = points.groupBy(*sets, *cubes).agg(F.min(point).alias("low"), F.max(point).alias("high"))
+    alone = F.col("low") == F.col("high")
+    # Sides below a micrometre no longer tell points apart.
+    reach = F.when(alone | F.lit(side_m < 1e-6), 0.0).otherwise(CUBE_REACH * side_m)
+    return grouped.select(*sets, f"cube{mark}", f"inside{mark}", f"low.{lat}", f"low.{lon}", reach.alias(f"reach{mark}"))
+
+
+def sets_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs (key, other) of point sets with some points at most `radius_m` apart, each once.
+
+    `left` has key, lat and lon, `right` has other, lat2 and lon2; columns that both have, such
+    as a name, must be equal too. The radius may be up to 1,000 km.
+
+    Crowded points are never compared one by one: one point stands for all in its cube. Only
+    where it leaves open whether two cubes have points close enough, both are cut into smaller ones.
+    """
+    shared = [column for column in left.columns if column in right.columns]
+    side = radius_m / 2
+    widest = radius_m + 2 * CUBE_REACH * side
+    pairs = join_within(boxes(left, side, side), boxes(right, side, side, "2"), widest)
+    found = None
+    while True:
+        pairs = kept(pairs.where(F.col("distance_m") <= radius_m + F.col("reach") + F.col("reach2")))
+        near = pairs.where(F.col("distance_m") <= radius_m).select("key", "other").distinct()
+        found = near if found is None else found.union(near)
+        unclear = pairs.where(F.col("distance_m") > radius_m).join(near, ["key", "other"], "left_anti").select(
+            "key", "other", *shared, F.col("cube").alias("inside"), F.col("cube2").alias("inside2")
+        )
+        if unclear.isEmpty():
+            return found
+        # Smaller cubes nest exactly, as eight is a power of two.
+        smaller, larger = side / 8, side
+        pairs = (
+            unclear.join(boxes(left, smaller, larger), ["key", *shared, "inside"])
+            .join(boxes(right, smaller, larger, "2"), ["other", *shared, "inside2"])
+            .withColumn("distance_m", haversine_m("lat", "lon", "lat2", "lon2"))
+        )
+        side = smaller

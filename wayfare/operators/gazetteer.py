@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.geo import join_within
+from wayfare.functions.geo import sets_within
 from wayfare.functions.steps import kept
 from wayfare.functions.text import search_name
 from wayfare.operators.places import place_name_lookup, same_place_groups
@@ -113,11 +113,11 @@ def updated_gazetteer(places: DataFrame, merged: DataFrame, radius_m: float = 50
     with the smallest id. Adding the same list again adds nothing.
     """
     groups = kept(same_place_groups(merged, radius_m))
-    spots = groups.select("plain", "lat", "lon", "keep_id").distinct()
+    spots = groups.select("plain", "lat", "lon", F.col("keep_id").alias("key")).distinct()
     there = places.where("latitude is not null and longitude is not null").select(
-        search_name("name").alias("plain"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2")
+        search_name("name").alias("plain"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), F.lit(0).alias("other")
     ).distinct()
-    known = join_within(spots, there, radius_m).select("keep_id").distinct()
+    known = sets_within(spots, there, radius_m).select(F.col("key").alias("keep_id"))
     missing = groups.join(known, "keep_id", "left_anti").select("geoname_id", "keep_id")
     latest = F.max(F.struct("modified", (-F.col("geoname_id")).alias("first"), *COLUMNS[1:-1])).alias("entry")
     added = merged.where(is_usable()).join(missing, "geoname_id").groupBy("keep_id").agg(latest).select(

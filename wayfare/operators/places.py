@@ -12,7 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.geo import EARTH_RADIUS_M, haversine_m, is_hotel_name, join_within
+from wayfare.functions.geo import EARTH_RADIUS_M, cube, haversine_m, is_hotel_name, join_within, sets_within
+from wayfare.functions.steps import kept
 from wayfare.functions.text import name_words, search_name
 from wayfare.operators.components import connected_components
 from wayfare.session import ensure_checkpoint_dir
@@ -286,25 +287,23 @@ def same_place_groups(places: DataFrame, radius_m: float = 500.0) -> DataFrame:
     within `radius_m`. Groups form along chains of matches, and the smallest id names a group.
     Places without a name or coordinates are left out.
     """
-    ensure_checkpoint_dir(places.sparkSession)
-    named = (
+    named = kept(
         places.where("name is not null and latitude is not null and longitude is not null")
         .select(
             "geoname_id", "name", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
             search_name("name").alias("plain"),
         )
         .where("plain <> ''")
-        .checkpoint()
     )
-    # Exact repeats of a name and point are linked through their first entry, not pairwise.
-    spots = named.groupBy("plain", "lat", "lon").agg(F.min("geoname_id").alias("a"))
-    others = spots.select("plain", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), F.col("a").alias("b"))
-    links = join_within(spots, others, radius_m).where("a < b").select("a", "b")
-    groups = connected_components(links)
-    return (
-        named.join(spots, ["plain", "lat", "lon"])
-        .join(groups, F.col("a") == F.col("node"), "left")
-        .select("geoname_id", "name", "plain", "lat", "lon", F.coalesce("component", "a").alias("keep_id"))
+    # All places of one name in a small cube match, so its smallest id stands for them.
+    small = F.array(*cube("lat", "lon", radius_m / 2))
+    crowds = named.groupBy("plain", small.alias("cube")).agg(F.min("geoname_id").alias("crowd"))
+    placed = kept(named.withColumn("cube", small).join(crowds, ["plain", "cube"]).drop("cube"))
+    spots = placed.select("plain", "lat", "lon", "crowd").distinct()
+    links = sets_within(spots.toDF("plain", "lat", "lon", "key"), spots.toDF("plain", "lat2", "lon2", "other"), radius_m)
+    groups = connected_components(links.toDF("a", "b"))
+    return placed.join(groups, F.col("crowd") == F.col("node"), "left").select(
+        "geoname_id", "name", "plain", "lat", "lon", F.coalesce("component", "crowd").alias("keep_id")
     )
 
 
