@@ -128,7 +128,7 @@ def test_wrapped_licence_notices_are_found_once(spark, licence_model):
     texts = {"MIT": mit, "BSD": bsd, "LGPL": lesser}
     rows, expected = [], set()
     for family, text in texts.items():
-        for mark, width in itertools.product(["", "# ", " * "], [40, 72, 80]):
+        for mark, width in itertools.product(["", "# ", " * "], [14, 24, 40, 72, 80]):
             lines = ["import os", mark, *(mark + line for line in textwrap.wrap(" ".join(text.split()), width)), mark]
             expected.add((len(rows), family))
             rows.append((len(rows), "\n".join(lines), None))
