@@ -74,3 +74,12 @@ def test_update_adds_missing_places_once(spark):
     assert {row.geoname_id for row in gazetteer.unusable_places(merged).collect()} == {14, 15, 16}
     assert gazetteer.updated_gazetteer(updated, merged).where("added").count() == 0
     assert gazetteer.updated_gazetteer(gazette, merged.limit(0)).count() == 3
+
+
+def test_keys_of_names_are_not_broadcast(spark):
+    found = gazetteer.misspelt_place_names(
+        places(spark, {"geoname_id": 1, "name": "Springfield"}), merged_list(spark, [(2, "Springfeld", None, None, None, None, None, None)])
+    )
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+    assert [(row.suggestion, row.edits, row.geoname_id) for row in found.collect()] == [("springfield", 1, 1)]

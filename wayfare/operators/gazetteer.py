@@ -77,13 +77,15 @@ def misspelt_place_names(places: DataFrame, merged: DataFrame) -> DataFrame:
     entries = merged.select(search_name("name").alias("search_name")).where("search_name <> ''")
     counted = entries.groupBy("search_name").agg(F.count("*").alias("entries"))
     unknown = kept(counted.join(known.select(F.col("suggestion").alias("search_name")), "search_name", "left_anti"))
+    # A short name has over a hundred keys, so neither side is small enough to send to every task.
     pairs = (
         unknown.select("search_name", F.explode(unknown_keys(F.col("search_name"))).alias("key"))
-        .join(known.select("suggestion", "geoname_id", "population", F.explode(known_keys(F.col("suggestion"))).alias("key")), "key")
+        .join(known.select("suggestion", F.explode(known_keys(F.col("suggestion"))).alias("key")).hint("merge"), "key")
         .drop("key")
         .distinct()
         .withColumn("edits", F.levenshtein("search_name", "suggestion", MOST_EDITS))
         .where("edits >= 0")
+        .join(known, "suggestion")
     )
     order = F.struct("edits", F.col("population").isNull().alias("empty"), (-F.col("population")).alias("size"), "suggestion", "geoname_id")
     best = pairs.groupBy("search_name").agg(F.min(order).alias("best"))
