@@ -154,3 +154,16 @@ def test_late_arrivals_meet_the_next_departure(spark, scratch):
     found = {(row.FlightNum, row.next_carrier, row.next_flight_num, row.turn_minutes) for row in rotation_streams.read_late_inbound(spark, table).collect()}
     assert found == {(1, "DL", 6, 120), (3, "AA", 9, 0)}
     assert [row.FlightNum for row in rotation_streams.read_late_deliveries(spark, table).collect()] == [8]
+
+
+def test_late_arrival_keeps_only_its_next_departure(spark, tmp_path):
+    source, checkpoint, table = (str(tmp_path / name) for name in ("source", "ckpt", "table"))
+    same = {"TailNum": "N1", "Year": 2008, "Month": 5, "DayofMonth": 10, "received_at": dt.datetime(2008, 5, 11)}
+    # The first flight lands in the minute it leaves, and must not follow itself.
+    times = [(1, 900, 900, 20), (2, 930, 1000, 0), (3, 1030, 1100, 0), (4, 1200, 1300, 0), (5, 1400, 1500, 0)]
+    _arrive(flights(spark, *[
+        {**same, "FlightNum": number, "CRSDepTime": leaves, "CRSArrTime": lands, "ArrDelay": late} for number, leaves, lands, late in times
+    ]), source)
+    rotation_streams.run_late_inbound(spark, source, checkpoint, table)
+    stored = spark.read.parquet(f"{table}/pairs/batches")
+    assert [(row.FlightNum, row.next_FlightNum) for row in stored.collect()] == [(1, 2)]

@@ -1,21 +1,20 @@
 """Late aircraft and the departures they endanger, paired while flight records stream in.
 
-Two queries read the same source. One keeps the latest record of every flight and sets late
-deliveries aside. The other joins the stream with itself: an arrival meets the departures that
-the same aircraft has planned within a day. Records are corrected later, so the pairs found are
-checked against the latest records when they are read; the join only has to find them.
+Every micro-batch updates the latest record of each flight and sets late deliveries aside. Then
+it pairs late arrivals with next departures anew in the months that it touched. Later batches
+can correct either flight, so pairs are checked against the latest records when they are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfare.functions.dates import scheduled_minutes
 from wayfare.functions.text import is_real_tail_number
 from wayfare.schemas import FLIGHT_KEY_COLUMNS, FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
-from wayfare.sources.stores import read_latest_flights, upsert_latest_flights
+from wayfare.sources.stores import published_months, read_latest_flights, read_months, upsert_latest_flights
 from wayfare.streaming.flights import finish, read_flight_stream, with_lateness
 from wayfare.streaming.sinks import read_batches, write_batch
 
@@ -34,49 +33,66 @@ def flown(flights: DataFrame) -> DataFrame:
     return timed.where((F.col("Cancelled") == 0) & is_real_tail_number("TailNum") & F.col("arrival").isNotNull())
 
 
+def next_departures(current: DataFrame, most_minutes: int = 1440, late_minutes: int = 15) -> DataFrame:
+    """Keys of every late arrival and of the next departure of the same aircraft.
+
+    Each aircraft's flights are gone through once, latest first: the earliest departure so far
+    is the next one. So the work grows with the flights, not with the pairs among them.
+    """
+    flight = F.struct("departure", *NEXT_ORDER, *[name for name in FLIGHT_KEY_COLUMNS if name not in NEXT_ORDER])
+    # A flight that lands in the minute it leaves would follow itself, so the one after it is at hand.
+    after = F.lead("flight").over(Window.partitionBy("TailNum").orderBy("flight"))
+    planned = flown(current).select("TailNum", "arrival", "ArrDelay", flight.alias("flight")).withColumn(
+        "leaving", F.struct(F.col("flight").alias("first"), after.alias("second"))
+    )
+    moves = planned.select("TailNum", "flight", F.inline(F.array(
+        F.struct(F.col("flight.departure").alias("minute"), F.col("leaving"), F.lit(False).alias("late")),
+        F.struct(
+            F.col("arrival").alias("minute"), F.when(F.lit(False), F.col("leaving")).alias("leaving"),
+            F.coalesce(F.col("ArrDelay") >= late_minutes, F.lit(False)).alias("late"),
+        ),
+    ))).where("late or leaving is not null")
+    onward = Window.partitionBy("TailNum").orderBy(F.desc("minute")).rangeBetween(Window.unboundedPreceding, 0)
+    following = F.when(F.col("next.first") == F.col("flight"), F.col("next.second")).otherwise(F.col("next.first"))
+    return (
+        moves.withColumn("next", F.min("leaving").over(onward)).where("late").withColumn("following", following)
+        .where(F.col("following.departure") - F.col("minute") <= most_minutes)
+        .select(
+            *[F.col(f"flight.{name}").alias(name) for name in FLIGHT_KEY_COLUMNS],
+            *[F.col(f"following.{name}").alias(f"next_{name}") for name in FLIGHT_KEY_COLUMNS],
+        )
+    )
+
+
 def run_late_inbound(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,
-    max_files_per_trigger: int | None = None, most_minutes: int = 1440, late_minutes: int = 15, apart_days: int = 180,
+    max_files_per_trigger: int | None = None, most_minutes: int = 1440, late_minutes: int = 15,
 ) -> None:
     """Store the latest records, late deliveries and pairs of the records that have arrived.
 
-    Files must arrive in the order of delivery. The records of an arrival and its next departure
-    can come up to `apart_days` apart; that, and the watermark on the delivery time, bounds what
-    the join keeps. On-time records come within 60 days of the flight, unless their date is wrong.
+    A changed record can give new pairs to arrivals of its own month and of the one before, so
+    a batch reads the months next to its own as well. Files can arrive in any order.
     """
+    records = f"{table_dir}/records"
 
     def store(df: DataFrame, batch_id: int) -> None:
         dated = with_lateness(df).persist()
         write_batch(dated.where("late").select(*FLIGHT_TABLE_COLUMNS), f"{table_dir}/late", batch_id)
-        upsert_latest_flights(dated.where("not late"), f"{table_dir}/records")
+        on_time = dated.where("not late")
+        upsert_latest_flights(on_time, records)
+        month = F.col("Year") * 12 + F.col("Month")
+        near = on_time.select(month.alias("month")).distinct().select(F.explode(F.sequence(F.col("month") - 1, F.col("month") + 1)).alias("near"))
+        touched = published_months(df.sparkSession, records).join(near, month == F.col("near"), "left_semi")
+        pairs = next_departures(read_months(touched, records, FLIGHT_TABLE_SCHEMA), most_minutes, late_minutes)
+        write_batch(pairs, f"{table_dir}/pairs", batch_id, DataFrame.distinct)
         dated.unpersist()
 
-    stream = read_flight_stream(spark, source_dir, max_files_per_trigger)
     finish(
-        stream.writeStream.option("checkpointLocation", f"{checkpoint_dir}/records")
+        read_flight_stream(spark, source_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", f"{checkpoint_dir}/records")
         .foreachBatch(store).trigger(availableNow=True).start()
     )
 
-    def side(prefix: str) -> DataFrame:
-        records = flown(with_lateness(read_flight_stream(spark, source_dir, max_files_per_trigger)).where("not late"))
-        columns = [F.col(name).alias(prefix + name) for name in [*FLIGHT_KEY_COLUMNS, "TailNum", "departure", "arrival", "ArrDelay"]]
-        delivered = F.col("received_at").cast("timestamp").alias(f"{prefix}delivered")
-        return records.select(*columns, delivered).withWatermark(f"{prefix}delivered", "1 day")
-
-    arrivals = side("").where(F.col("ArrDelay") >= late_minutes)
-    apart = F.expr(f"INTERVAL {apart_days} DAYS")
-    pairs = arrivals.join(
-        side("next_"),
-        (F.col("TailNum") == F.col("next_TailNum"))
-        & F.col("next_departure").between(F.col("arrival"), F.col("arrival") + most_minutes)
-        & F.col("next_delivered").between(F.col("delivered") - apart, F.col("delivered") + apart),
-    ).select(*PAIR_SCHEMA.fieldNames())
-    finish(
-        pairs.writeStream.option("checkpointLocation", f"{checkpoint_dir}/pairs")
-        .foreachBatch(lambda df, batch_id: write_batch(df.distinct(), f"{table_dir}/pairs", batch_id, DataFrame.distinct))
-        .trigger(availableNow=True).start()
-    )
-
 
 def read_late_inbound(
     spark: SparkSession, table_dir: str, most_minutes: int = 1440, late_minutes: int = 15
