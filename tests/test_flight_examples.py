@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pandas as pd
 import pytest
 
 from tests.builders import flights
@@ -293,3 +295,18 @@ def test_missed_connections_count_pairs_once(spark):
     got = connections.missed_connections_by_airport(df).collect()
     assert [tuple(row) for row in got] == [("HUB", 4, 2, 0.5)]
     assert connections.missed_connections_by_airport(df.limit(0)).count() == 0
+
+
+def test_connections_around_a_day_equal_comparing_all_pairs():
+    choose = random.Random(5)
+    moves = pd.DataFrame([
+        (choose.choice("ABC"), choose.choice("ABC"), at := choose.randrange(1440), at + choose.randrange(-20, 200), choose.random() < 0.5)
+        for _ in range(400)
+    ], columns=["airport", "other", "minute", "actual", "leaves"])
+    rows = list(moves.itertuples(index=False))
+    pairs = [
+        (one.airport, two.actual <= one.actual) for one in rows for two in rows
+        if two.leaves and not one.leaves and one.airport == two.airport and one.other != two.other and 0 <= two.minute - one.minute <= 150
+    ]
+    expected = {(name, sum(a == name for a, _ in pairs), sum(a == name and late for a, late in pairs)) for name in "ABC"}
+    assert set(connections.count_connections(moves, 150).itertuples(index=False, name=None)) == expected

@@ -1,38 +1,54 @@
 """Scheduled one-stop connections between flights, and those that late flights break.
 
 A hub has far more pairs of flights than flights, so the pairs are counted without being
-formed. A time window splits into a few aligned blocks of 1, 2, 4, ... minutes. Departures
-enter the block of each size that holds their scheduled minute, arrivals the blocks that make
-up their window. Within a block, one running sum over the actual times tells how many
-departures are gone before each arrival's passengers reach the gate.
+formed. Spark brings together the flights that land and leave around one day. There, a time
+window splits into a few aligned blocks of 1, 2, 4, ... minutes, and within a sorted block two
+look-ups tell how many departures are gone before an arrival's passengers reach the gate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.dates import scheduled_minutes
 from wayfare.operators.quality import latest_flight_records
 from wayfare.schemas import FLIGHT_KEY_COLUMNS
 
+DAY = 1440  # minutes
 
-def _blocks_of(minute: Column, sizes: int) -> Column:
-    """The aligned block of 2**size minutes that holds `minute`, for every size."""
-    return F.array(*[
-        F.struct(F.lit(size).alias("size"), F.shiftright(minute, size).alias("block")) for size in range(sizes)
-    ])
 
+def count_connections(moves: pd.DataFrame, span: int) -> pd.DataFrame:
+    """Connections, and those missed, at each airport among the moves around one day.
 
-def _blocks_between(first: Column, last: Column, sizes: int) -> Column:
-    """Aligned blocks that cover the minutes from `first` to `last` exactly once."""
-    blocks = []
-    for size in range(sizes):
-        start, end = F.shiftright(first + (1 << size) - 1, size), F.shiftright(last + 1, size)
-        # Blocks with an even start, or an odd end, belong to a larger block of the window.
-        for block, alone in ((start, start.bitwiseAND(1) == 1), (end - 1, end.bitwiseAND(1) == 1)):
-            blocks.append(F.when((start < end) & alone, F.struct(F.lit(size).alias("size"), block.alias("block"))))
-    return F.array_compact(F.array(*blocks))
+    An arrival connects to the departures of the `span` minutes from its `minute` on, and
+    misses those whose `actual` time is not above its own.
+    """
+    times, actual = np.unique(moves["actual"], return_inverse=True)
+    codes, names = pd.factorize(pd.concat([moves["airport"], moves["other"]]), use_na_sentinel=False)
+    airport, other = codes[: len(moves)], codes[len(moves) :]
+    leaves, minute = moves["leaves"].to_numpy(), moves["minute"].to_numpy()
+    first, last = minute, minute + span
+    connections, missed = np.zeros((2, len(moves)), dtype="int64")
+    # All pairs count once, and pairs that only lead back to the origin are taken off again.
+    for sign, place in ((1, airport), (-1, airport * len(names) + other)):
+        for size in range((span + 1).bit_length()):
+            def position(block: np.ndarray) -> np.ndarray:
+                return (place * (DAY + span + 2) + block) * len(times)
+
+            gone = np.sort((position(minute >> size) + actual)[leaves])
+            start, end = (first + (1 << size) - 1) >> size, (last + 1) >> size
+            # Blocks with an even start, or an odd end, belong to a larger block of the window.
+            for block, alone in ((start, start & 1 == 1), (end - 1, end & 1 == 1)):
+                chosen = ~leaves & alone & (start < end)
+                begin = position(block)[chosen]
+                before = np.searchsorted(gone, begin)
+                connections[chosen] += sign * (np.searchsorted(gone, begin + len(times)) - before)
+                missed[chosen] += sign * (np.searchsorted(gone, begin + actual[chosen], side="right") - before)
+    counted = pd.DataFrame({"airport": moves["airport"], "connections": connections, "missed": missed})
+    return counted[connections > 0].groupby("airport", dropna=False, as_index=False).sum()
 
 
 def missed_connections_by_airport(
@@ -54,47 +70,27 @@ def missed_connections_by_airport(
         )
     ).where("departure is not null and arrival is not null")
 
-    sizes = (most_minutes - least_minutes + 1).bit_length()
-    departing = timed.where("DepDelay is not null").select(
-        F.col("Origin").alias("airport"),
-        F.col("Dest").alias("other"),
-        F.explode(_blocks_of(F.col("departure"), sizes)).alias("at"),
-        (F.col("departure") + F.col("DepDelay")).alias("actual"),
-        F.lit(1).alias("departures"),
-        F.lit(0).alias("arrivals"),
-    )
-    window = _blocks_between(F.col("arrival") + least_minutes, F.col("arrival") + most_minutes, sizes)
-    arriving = timed.where("ArrDelay is not null").select(
-        F.col("Dest").alias("airport"),
-        F.col("Origin").alias("other"),
-        F.explode(window).alias("at"),
-        # The last minute at which a departure is still too early.
-        (F.col("arrival") + F.col("ArrDelay") + least_minutes - 1).alias("actual"),
-        F.lit(0).alias("departures"),
-        F.lit(1).alias("arrivals"),
-    )
-    # All pairs count once, and pairs that only lead back to the origin are taken off again.
-    back = F.explode(F.array(F.lit(False), F.lit(True))).alias("back")
-    group = ["block", "size", "airport", "back", "other"]  # sorting is fastest by the most telling number first
-    per_time = (
-        departing.union(arriving)
-        .select("airport", "other", "at.*", "actual", "departures", "arrivals", back)
-        .withColumn("other", F.when(F.col("back"), F.col("other")))
-        .groupBy(*group, "actual")
-        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
-    )
-    block = Window.partitionBy(*group)
-    gone = block.orderBy("actual").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sign = F.when(F.col("back"), -1).otherwise(1)
+    span = most_minutes - least_minutes
+    moves = timed.select(F.inline(F.array(
+        F.struct(
+            F.col("Origin").alias("airport"), F.col("Dest").alias("other"), F.col("departure").alias("minute"),
+            (F.col("departure") + F.col("DepDelay")).alias("actual"), F.lit(True).alias("leaves"),
+        ),
+        F.struct(
+            F.col("Dest").alias("airport"), F.col("Origin").alias("other"), (F.col("arrival") + least_minutes).alias("minute"),
+            # The last minute at which a departure is still too early.
+            (F.col("arrival") + F.col("ArrDelay") + least_minutes - 1).alias("actual"), F.lit(False).alias("leaves"),
+        ),
+    ))).where("actual is not null")
+    # Early departures also end connections of the day before.
+    earliest = F.when(F.col("leaves"), F.col("minute") - span).otherwise(F.col("minute"))
+    by_day = moves.withColumn("day", F.explode(F.sequence(F.floor(earliest / DAY), F.floor(F.col("minute") / DAY))))
     return (
-        per_time.withColumn("gone", F.sum("departures").over(gone))
-        .withColumn("all", F.sum("departures").over(block))
-        .where("arrivals > 0")
+        by_day.withColumn("minute", F.col("minute") - F.col("day") * DAY)
+        .groupBy("day")
+        .applyInPandas(lambda day: count_connections(day, span), "airport string, connections long, missed long")
         .groupBy("airport")
-        .agg(
-            F.sum(sign * F.col("arrivals") * F.col("all")).alias("connections"),
-            F.sum(sign * F.col("arrivals") * F.col("gone")).alias("missed"),
-        )
+        .agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
         .where("connections > 0")
         .withColumn("missed_share", F.col("missed") / F.col("connections"))
     )
