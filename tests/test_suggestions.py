@@ -36,6 +36,15 @@ def test_suggestions_equal_counting_all_paths(spark, hubs):
     assert sorted(map(tuple, found.collect())) == plain_suggestions(edges, 3)
 
 
+def test_many_users_can_be_hubs(spark):
+    """With 20 users of like popularity, leaving out a dozen would still walk most paths."""
+    choose = random.Random(9)
+    edges = [(choose.randrange(90), choose.randrange(90)) for _ in range(120)]
+    edges += [edge for user in range(90) for hub in range(20) for edge in ((user, hub), (hub, user)) if choose.random() < 0.3]
+    found = follow_suggestions(pairs(spark, *edges), top=4, hubs=20)
+    assert sorted(map(tuple, found.collect())) == plain_suggestions(edges, 4)
+
+
 def test_graphs_without_paths_have_no_suggestions(spark):
     assert follow_suggestions(pairs(spark, (1, 2), (2, 1), (3, 3))).count() == 0
     assert follow_suggestions(pairs(spark)).count() == 0

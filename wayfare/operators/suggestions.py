@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.steps import kept
 
-#: A ranking is kept for every set of hubs that somebody follows, so their number doubles with each hub.
-MOST_HUBS = 12
+#: Sets of hubs are the bits of a 64-bit number.
+MOST_HUBS = 62
+#: Each part of the sorted ids holds half as many ids again as all parts before it together.
+ID_PARTS = 40
+#: Blocks into which either side is dealt where every set of hubs meets every other.
+BLOCKS = 32
 
 
-def follow_suggestions(edges: DataFrame, top: int = 10, hubs: int = 8) -> DataFrame:
+def follow_suggestions(edges: DataFrame, top: int = 10, hubs: int = MOST_HUBS) -> DataFrame:
     """The `top` suggestions for every user: id, position (from 1), suggestion and common.
 
     `common` counts the users whom id follows and who follow the suggestion; ties go to the
@@ -34,21 +38,25 @@ def follow_suggestions(edges: DataFrame, top: int = 10, hubs: int = 8) -> DataFr
 
     first = follows.where(~F.col("dst").isin(largest)).toDF("id", "through").join(followed_hubs, "id", "left")
     second = follows.toDF("through", "suggestion").join(hubs_following, "suggestion", "left")
-    walked = first.join(second, "through").select(
+    walked = first.join(second, "through").where("id <> suggestion").select(
         "id", "suggestion", F.lit(1).alias("paths"), F.coalesce(shared_hubs(), F.lit(0)).alias("through_hubs")
     )
     # Neither the users that id follows nor id itself can be suggested.
     needed = follows.groupBy(F.col("src").alias("id")).agg((F.count("*") + 1 + top).alias("needed"))
+    places = kept(followed_hubs.join(needed, "id"))
+    most = places.groupBy("followed_hubs").agg(F.max("needed").alias("needed"))
     ranked = (
-        followed_hubs.join(needed, "id")
-        .select("id", "followed_hubs", F.explode(F.sequence(F.lit(1).cast("long"), "needed")).alias("place"))
-        .join(hub_rankings(followed_hubs, hubs_following), ["followed_hubs", "place"])
+        places.select("id", "followed_hubs", F.explode(F.sequence(F.lit(1).cast("long"), "needed")).alias("place"))
+        .join(hub_rankings(most, hubs_following), ["followed_hubs", "place"]).where("id <> suggestion")
         .select("id", "suggestion", F.lit(0).alias("paths"), "through_hubs")
     )
+    # Users that id follows already are marked by a number that no path has.
+    followed = follows.select("src", "dst", F.lit(0), F.lit(-1))
     found = (
-        walked.union(ranked).where("id <> suggestion")
-        .groupBy("id", "suggestion").agg((F.sum("paths") + F.max("through_hubs")).alias("common"))
-        .join(follows.toDF("id", "suggestion"), ["id", "suggestion"], "left_anti")
+        walked.union(ranked).union(followed).repartition("id")
+        .groupBy("id", "suggestion")
+        .agg((F.sum("paths") + F.max("through_hubs")).alias("common"), F.min("through_hubs").alias("least"))
+        .where("least >= 0").drop("least")
     )
     best = Window.partitionBy("id").orderBy(F.desc("common"), "suggestion")
     return (
@@ -67,9 +75,9 @@ def largest_hubs(follows: DataFrame, hubs: int) -> list[int]:
 
 def hub_sets(follows: DataFrame, largest: list[int], hub: str, user: str) -> DataFrame:
     """Each `user` linked to a hub at the end `hub`, with all its hubs as the bits of a number."""
-    bit = F.lit(0).cast("long")
-    for number, hub_id in enumerate(largest):
-        bit = F.when(F.col(hub) == hub_id, F.lit(1 << number).cast("long")).otherwise(bit)
+    ids = F.array(*map(F.lit, largest)).cast("array<bigint>")
+    bits = F.array(*[F.lit(1 << number) for number in range(len(largest))]).cast("array<bigint>")
+    bit = F.get(bits, F.array_position(ids, F.col(hub)) - 1)
     return follows.where(F.col(hub).isin(largest)).groupBy(user).agg(F.sum(bit))
 
 
@@ -78,23 +86,41 @@ def shared_hubs() -> Column:
     return F.bit_count(F.col("followed_hubs").bitwiseAND(F.col("hubs_following")))
 
 
-def hub_rankings(followed_hubs: DataFrame, hubs_following: DataFrame) -> DataFrame:
-    """For each set of hubs that somebody follows: whom they follow, most shared first.
+def id_part(users: DataFrame, column: str) -> Column:
+    """A number that grows with the id: low ids, which win ties, are told apart most finely."""
+    shares = [1.5**-number for number in range(1, ID_PARTS)]
+    bounds = users.agg(F.percentile_approx(column, shares, 1_000_000)).first()[0] or []
+    return F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))).cast("array<bigint>"), lambda bound: bound < F.col(column)))
 
-    Columns: followed_hubs, place (from 1), suggestion and through_hubs. Places are counted within
-    ranges of the sorted rows, so no task holds everyone whom a hub follows.
-    """
-    bits = F.array(*[F.lit(1 << number).cast("long") for number in range(MOST_HUBS)])
 
-    def by_hub(users: DataFrame, column: str) -> DataFrame:
-        hubs = F.filter(bits, lambda bit: F.col(column).bitwiseAND(bit) != 0)
-        return users.select(column).distinct().select(column, F.explode(hubs).alias("hub"))
+def hub_rankings(most: DataFrame, hubs_following: DataFrame) -> DataFrame:
+    """For each set of hubs in most(followed_hubs, needed): whom they follow, most shared first.
 
-    overlaps = by_hub(followed_hubs, "followed_hubs").join(by_hub(hubs_following, "hubs_following"), "hub").drop("hub").distinct()
+    Columns: followed_hubs, place (from 1), suggestion and through_hubs, for `needed` places at
+    least if there are so many. Users followed by the same hubs are compared with a set as one, by
+    parts of their sorted ids. Counting them tells with which part a set has enough, and only
+    users up to there are ranked. Places are counted within ranges of the sorted rows, so no task
+    holds everyone whom a hub follows.
+    """
+    members = kept(hubs_following.withColumn("part", id_part(hubs_following, "suggestion")))
+    alike = kept(members.groupBy("hubs_following", "part").agg(F.count("*").alias("members"))).repartition(BLOCKS)
+
+    def meeting(sets: DataFrame) -> DataFrame:
+        met = sets.repartition(BLOCKS).crossJoin(alike).where(F.col("followed_hubs").bitwiseAND(F.col("hubs_following")) != 0)
+        return met.withColumn("through_hubs", shared_hubs())
+
+    best_first = Window.partitionBy("followed_hubs").orderBy(F.desc("through_hubs"), "part")
+    before = F.coalesce(F.sum("members").over(best_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = F.max(F.struct((-F.col("through_hubs")).alias("rank"), "part")).alias("last")
+    enough = kept(
+        meeting(most).groupBy("followed_hubs", "needed", "through_hubs", "part").agg(F.sum("members").alias("members"))
+        .withColumn("before", before).where("before < needed").groupBy("followed_hubs").agg(last)
+    )
     order = [F.desc("through_hubs"), F.asc("suggestion")]
     placed = kept(
-        hubs_following.join(overlaps, "hubs_following")
-        .select("followed_hubs", "suggestion", shared_hubs().alias("through_hubs"))
+        meeting(enough).where(F.struct((-F.col("through_hubs")).alias("rank"), "part") <= F.col("last"))
+        .select("followed_hubs", "hubs_following", "part", "through_hubs").join(members, ["hubs_following", "part"])
+        .select("followed_hubs", "suggestion", "through_hubs")
         .repartitionByRange("followed_hubs", *order)
         .withColumn("range", F.spark_partition_id())
     )
