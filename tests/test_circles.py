@@ -59,6 +59,14 @@ def test_circles_and_cores_equal_plain_searches(spark, seed, users, number):
     assert {row.id: row.core for row in circles.user_core_levels(graph).collect()} == plain_cores(edges)
 
 
+def test_only_users_above_a_fallen_contact_lose_it(spark):
+    """A popular user who falls from 90 to 40 stays above most of its contacts."""
+    links = spark.createDataFrame([(1, 2, 5), (1, 3, 60), (1, 4, 60), (1, 5, 99)], "id long, contact long, contact_links long")
+    fell = spark.createDataFrame([(1, 90, 40)], "id long, was long, now long")
+    cores = spark.createDataFrame([(1, 40), (2, 5), (3, 50), (4, 40), (5, 95)], "id long, core long")
+    assert [tuple(row) for row in circles.lost_supporters(links, fell, cores).collect()] == [(3, 1)]
+
+
 def test_graphs_without_links(spark):
     for graph in (pairs(spark, (1, 1)), pairs(spark, (1, 1)).limit(0)):
         ids = [1] if graph.count() else []

@@ -1,8 +1,8 @@
 """How users hang together in the follow graph: circles of mutual reach, and core levels.
 
 Both jobs repeat a step over all edges until nothing changes. Each step only joins and combines
-edges, so a popular user is never gathered in one task, and its result is stored, so a lost
-executor costs one step at most.
+edges, so a popular user's contacts are never collected into one row, and its result is stored,
+so a lost executor costs one step at most.
 """
 
 from __future__ import annotations
@@ -113,30 +113,56 @@ def mutual_reach_circles(edges: DataFrame) -> DataFrame:
     )
 
 
+def lost_supporters(links: DataFrame, fell: DataFrame, cores: DataFrame) -> DataFrame:
+    """(id, lost): how many contacts no longer stand at a user's level, from fell(id, was, now).
+
+    `links` has id, contact and the number of the contact's links. Levels never exceed those, so
+    a popular user who falls from high to less high tells only the few contacts that may be above.
+    """
+    told = (
+        links.join(fell.select("id", "was", "now"), "id").where("now < contact_links")
+        .groupBy(F.col("contact").alias("id"), "was", "now").agg(F.count("*").alias("contacts"))
+    )
+    return told.join(cores.select("id", "core"), "id").where("now < core and core <= was").groupBy("id").agg(F.sum("contacts").alias("lost"))
+
+
 def user_core_levels(edges: DataFrame) -> DataFrame:
     """The largest k for which a user belongs to a group in which all have k links: id and core.
 
     Links are follows in either direction. Every user starts with its number of links and falls
     to the largest k for which k of its contacts stand at k or higher, until nobody falls.
-    Contacts are counted by level before they meet, so popular users have short lists too, and
-    a step looks only at users whose contacts have fallen.
+    Contacts are counted by level before they meet, so popular users have short lists too.
+
+    Each user keeps count of its supporters, the contacts that stand at its level or higher. A
+    step looks only at users with too few of them. Links stay cached by user, so a step moves
+    only the links of such users and what fallen users tell their contacts.
     """
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     follows = follows_of_others(edges)
     links = kept(follows.union(follows.select("dst", "src")).distinct().toDF("id", "contact"))
-    cores = kept(links.groupBy("id").agg(F.count("*").alias("core")).withColumn("fell", F.lit(True)))
-    downwards = Window.partitionBy("id").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
-    while not cores.where("fell").isEmpty():
-        unsettled = links.join(cores.where("fell").select(F.col("id").alias("contact")), "contact", "left_semi").select("id").distinct()
+    cores = kept(links.groupBy("id").agg(F.count("*").alias("core")).withColumn("supporters", F.lit(0).cast("long")))
+    links = links.join(cores.select(F.col("id").alias("contact"), F.col("core").alias("contact_links")), "contact")
+    links = links.repartition(partitions, "id").persist()
+    everyone = Window.partitionBy("id")
+    downwards = everyone.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
+    while not (unsettled := cores.where("supporters < core")).isEmpty():
         levels = (
-            links.join(unsettled, "id", "left_semi")
+            links.join(unsettled.select("id"), "id", "left_semi").select("id", "contact")
             .join(cores.select(F.col("id").alias("contact"), F.col("core").alias("level")), "contact")
             .groupBy("id", "level").agg(F.count("*").alias("contacts"))
         )
-        supported = levels.withColumn("so_many", F.sum("contacts").over(downwards)).groupBy("id").agg(
-            F.max(F.least("level", "so_many")).alias("new")
+        supported = (
+            levels.withColumn("so_many", F.sum("contacts").over(downwards))
+            .withColumn("now", F.max(F.least("level", "so_many")).over(everyone))
+            .where("level >= now").groupBy("id", "now").agg(F.max("so_many").alias("support"))
+        )
+        fell = kept(supported.join(unsettled.select("id", F.col("core").alias("was")), "id"))
+        cores = cores.join(fell, "id", "left").select(
+            "id", F.coalesce("now", "core").alias("core"), F.coalesce("support", "supporters").alias("supporters")
         )
-        fell = F.coalesce(F.col("new") < F.col("core"), F.lit(False))
-        cores = kept(cores.join(supported, "id", "left").select("id", F.when(fell, F.col("new")).otherwise(F.col("core")).alias("core"), fell.alias("fell")))
+        lost = lost_supporters(links, fell.where("now < was"), cores)
+        cores = kept(cores.join(lost, "id", "left").select("id", "core", (F.col("supporters") - F.coalesce("lost", F.lit(0))).alias("supporters")))
+    links.unpersist()
     return graph_vertices(edges).select("id").join(cores.select("id", "core"), "id", "left").select(
         "id", F.coalesce("core", F.lit(0)).alias("core")
     )
