@@ -118,6 +118,18 @@ def licence_model(spark):
     return licenses.fit_licences(spark.createDataFrame(rows, DOCUMENT))
 
 
+def test_licence_model_learns_from_every_document(spark):
+    ids = spark.range(1_100).select(F.col("id").alias("doc_id"), F.xxhash64("id", F.lit(0)).alias("hash"))
+    # Made-up sentences. The documents with the last hashes would be the first that a sample leaves out.
+    last = ids.orderBy(F.desc("hash")).limit(50).select("doc_id", F.lit(True).alias("last"))
+    rows = ids.join(last, "doc_id", "left")
+    plain = F.concat(F.lit("river stone table "), F.col("doc_id").cast("string"))
+    legal = F.concat(F.lit("the public terms of this work are free of charge "), F.col("doc_id").cast("string"))
+    one = licenses.fit_licences(rows.select("doc_id", plain.alias("text")))
+    other = licenses.fit_licences(rows.select("doc_id", F.when(F.col("last"), legal).otherwise(plain).alias("text")))
+    assert one.classifier.coefficientMatrix != other.classifier.coefficientMatrix
+
+
 def test_wrapped_licence_notices_are_found_once(spark, licence_model):
     mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
         and associated documentation files (the "Software"), to deal in the Software without restriction,

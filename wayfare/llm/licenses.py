@@ -1,8 +1,9 @@
 """Licence notices in documents: a trained paragraph classifier confirmed by templates.
 
-Sparse counts of words and word pairs feed a multinomial logistic regression over licence
-families, an `unknown` class of notices of other licences, and a class of ordinary text. The
-probability that a notice must reach is calibrated on text that the training did not see. A
+The words of notices and their pairs feed a multinomial logistic regression over licence
+families, an `unknown` class of notices of other licences, and a class of ordinary text. Every
+line of the documents counts as ordinary text unless it may hold a notice: half of them for the
+training, the others for calibrating the probability that a notice must reach. A
 prediction stands only if the text also names the licence and holds most words of one of the
 family's notices. Notices are often wrapped over several lines, so runs of adjacent lines are
 classified as well as single ones.
@@ -16,13 +17,13 @@ import re
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions.steps import kept
-from wayfare.llm.sampling import hash_share, share_for
+from wayfare.llm.sampling import hash_share
 
 UNKNOWN = "unknown"  # a licence notice of no family below
 NO_NOTICE = "none"
@@ -99,18 +100,28 @@ CUE_CAPITALS = ["CC", "MIT", "MPL"]
 #: Least share of a notice's words that a passage must hold.
 LEAST_SHARE = 0.75
 
+#: Ordinary lines weigh at most this many times as much as all notices together. Otherwise those of
+#: a large corpus would drown the notices.
+ORDINARY_WEIGHT = 10
+#: Lines that one task of the training holds, as words of notices.
+LINES_PER_TASK = 200_000
+
 
 class LicenceModel(NamedTuple):
-    features: HashingTF
+    features: CountVectorizerModel
     classifier: LogisticRegressionModel
     families: list[str]
     least_probability: float
 
 
+def split_words(text: Column) -> Column:
+    """Lower-case words and numbers, in one spelling of licence."""
+    return F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"[^\p{L}0-9]+")
+
+
 def words(text: Column) -> Column:
     """Lower-case words without version numbers, so that one template serves all versions."""
-    text = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.filter(F.split(text, r"[^\p{L}0-9]+"), lambda word: word.rlike(r"\p{L}"))
+    return F.filter(split_words(text), lambda word: word.rlike(r"\p{L}"))
 
 
 def template_words(notice: str) -> frozenset[str]:
@@ -120,11 +131,16 @@ def template_words(notice: str) -> frozenset[str]:
 
 
 def grams(text: Column) -> Column:
-    """Words and pairs of adjacent words."""
-    single = words(text)
-    following = F.slice(single, F.lit(2), F.greatest(F.size(single), F.lit(1)))
-    pairs = F.zip_with(single, following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(single, pairs)
+    """Words that the notices and ordinary sentences above use, and pairs of those that follow each other."""
+    used = frozenset().union(*map(template_words, [notice for _, _, notice in notices()] + ORDINARY))
+
+    def with_pairs(single: Column) -> Column:
+        following = F.slice(single, F.lit(2), F.greatest(F.size(single), F.lit(1)))
+        return F.concat(single, F.zip_with(single, following, lambda a, b: F.concat_ws(" ", a, b)))
+
+    # An array of one, so that the words are looked up once and not at each mention.
+    single = F.array(F.filter(split_words(text), lambda word: word.isin(*sorted(used))))
+    return F.flatten(F.transform(single, with_pairs))
 
 
 def notices() -> list[tuple[str, str, str]]:
@@ -166,22 +182,26 @@ def lines_ahead(lines: Column, at: Column) -> Column:
     return F.slice(lines, at + 1, longest)
 
 
+def has_cue(text: Column) -> Column:
+    """Whether a text may hold a notice. Most texts are told by the cheap search for parts of a cue."""
+    lower, possible = F.lower(text), F.lit(False)
+    for part in CUE_PARTS:
+        possible |= lower.contains(part)
+    for part in CUE_CAPITALS:
+        possible |= text.contains(part)
+    return possible & text.rlike(CUE)
+
+
 def passages(documents: DataFrame) -> DataFrame:
     """Lines of documents(doc_id, text), and runs of lines without a blank one, that hold a cue.
 
     Columns: doc_id, document (a number for each row), paragraph (first line, from 0), lines
     (how many) and text. A line of comment marks only counts as blank.
     """
-    lower, possible = F.lower("text"), F.lit(False)
-    for part in CUE_PARTS:
-        possible |= lower.contains(part)
-    for part in CUE_CAPITALS:
-        possible |= F.col("text").contains(part)
-
     def counted(line: Column) -> Column:
         return F.struct(line.alias("text"), F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+")).alias("words"))
 
-    split = documents.where(possible).where(F.col("text").rlike(CUE)).select(
+    split = documents.where(has_cue(F.col("text"))).select(
         "doc_id", F.monotonically_increasing_id().alias("document"), F.transform(F.split("text", "\n"), counted).alias("all")
     )
     ahead = F.transform("all", lambda _, at: lines_ahead(F.col("all"), at))
@@ -216,45 +236,66 @@ def without_overlaps(found: DataFrame) -> DataFrame:
     return ranked.select(F.explode(kept).alias("notice")).select("notice.*")
 
 
-def fit_licences(documents: DataFrame, max_documents: int = 1_000, cells: int = 1 << 13) -> LicenceModel:
-    """Train on the notices above and on ordinary paragraphs of about `max_documents` documents."""
-    spark = documents.sparkSession
-    texts = documents.select("doc_id", "text").where("text is not null")
-    sample = texts.where(hash_share("doc_id", share_for(texts, max_documents)))
-    ordinary = paragraphs(sample).where(~F.col("text").rlike(CUE) & (F.length("text") > 0))
-    for_training = hash_share("text", 0.5)
+def fit_licences(documents: DataFrame) -> LicenceModel:
+    """Train on the notices above and on the ordinary lines of all documents(doc_id, text).
+
+    Lines with the same words of notices are one weighted example, so the training reads each
+    line once and then works on little data.
+    """
     families = [NO_NOTICE, UNKNOWN, *sorted(NAMES)]
-    label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    features = HashingTF(inputCol="grams", outputCol="features", numFeatures=cells, binary=True)
     examples = [(family, text) for family, _, text in notices() if text != "License"]
-    rows = literal_rows(spark, examples + [(NO_NOTICE, text) for text in ORDINARY]).union(
-        ordinary.where(for_training).select(F.lit(NO_NOTICE), "text")
+    examples = literal_rows(documents.sparkSession, examples + [(NO_NOTICE, text) for text in ORDINARY])
+    examples = examples.select("family", grams(F.col("text")).alias("grams"))
+    vocabulary = examples.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("grams"))))).first()[0]
+    features = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features").setBinary(True)
+
+    # Most documents have no cue at all, so their lines need not be searched one by one.
+    marked = documents.where("text is not null").select("text", has_cue(F.col("text")).alias("cue"))
+    lines = marked.select("cue", F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") > 0)
+    ordinary = lines.where(~F.when(F.col("cue"), has_cue(F.col("text"))).otherwise(False)).select(
+        hash_share("text", 0.5).alias("for_training"), grams(F.col("text")).alias("grams")
     )
-    rows = rows.select(label.cast("double").alias("label"), grams(F.col("text")).alias("grams"))
-    rows = rows.repartition(8)  # a bounded sample; every partition sends all weights each iteration
-    regression = LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial")
-    classifier = regression.fit(features.transform(rows))
-    model = LicenceModel(features, classifier, families, 0.0)
+    ordinary = kept(features.transform(ordinary).groupBy("for_training", "features").agg(F.count(F.lit(1)).alias("lines")))
+    training = ordinary.where("for_training")
+    rows, total = training.agg(F.count(F.lit(1)), F.sum("lines")).first()
+    weight = min(1.0, ORDINARY_WEIGHT * examples.count() / (total or 1))
+    label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
+    weighted = features.transform(examples).select(label.cast("double").alias("label"), "features", F.lit(1.0).alias("weight")).union(
+        training.select(F.lit(0.0), "features", F.col("lines") * weight)
+    )
+    # Few partitions, as each sends all weights in every iteration.
+    weighted = weighted.repartition(max(8, -(-rows // LINES_PER_TASK)))
+    regression = LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial", weightCol="weight")
+    model = LicenceModel(features, regression.fit(weighted), families, 0.0)
+
     # Held-out lines, and lines with a cue that are no notice as they match no template.
-    cued = kept(with_family(model, paragraphs(sample).where(F.col("text").rlike(CUE))))
+    cued = kept(with_family(model, lines.where("cue").where(has_cue(F.col("text"))).select("text")))
     cued = cued.where(F.coalesce(template_share(F.col("text"), F.col("family")), F.lit(0.0)) < LEAST_SHARE)
-    unseen = with_family(model, ordinary.where(~for_training)).select("probability").union(cued.select("probability"))
-    highest = unseen.agg(F.percentile_approx("probability", 0.999, 10_000)).first()[0] or 0.0
+    unseen = classified(model, ordinary.where("not for_training")).select("probability", "lines").union(
+        cued.select("probability", F.lit(1).cast("long"))
+    )
+    # Rounded, so that the percentile counts few different values.
+    highest = unseen.agg(F.percentile(F.round("probability", 4), 0.999, F.col("lines"))).first()[0] or 0.0
     return model._replace(least_probability=max(0.5, highest))
 
 
-def with_family(model: LicenceModel, texts: DataFrame) -> DataFrame:
-    """Add the likeliest licence family of each text and its probability."""
-    scored = model.classifier.transform(model.features.transform(texts.withColumn("grams", grams(F.col("text")))))
+def classified(model: LicenceModel, rows: DataFrame) -> DataFrame:
+    """Add the likeliest licence family of each row's `features` and its probability."""
     shares = F.slice(vector_to_array("probability"), 2, len(model.families) - 1)
     names = F.array(*map(F.lit, model.families[1:]))
-    return scored.select(
-        *texts.columns,
+    return model.classifier.transform(rows).select(
+        *rows.columns,
         F.array_max(shares).alias("probability"),
         F.element_at(names, F.array_position(shares, F.array_max(shares)).cast("int")).alias("family"),
     )
 
 
+def with_family(model: LicenceModel, texts: DataFrame) -> DataFrame:
+    """Add the likeliest licence family of each text and its probability."""
+    rows = model.features.transform(texts.withColumn("grams", grams(F.col("text"))))
+    return classified(model, rows).select(*texts.columns, "probability", "family")
+
+
 def template_share(text: Column, family: Column) -> Column:
     """Largest share of a notice's words, over the family's notices whose name the text holds."""
     # Split here, as Spark would split the same templates again for every row.
