@@ -61,6 +61,22 @@ def test_dedup_and_latest_streams(spark, scratch):
                      quality.latest_flight_records(df).collect())
 
 
+def test_dedup_stream_stores_one_file_for_a_small_month(spark, scratch):
+    rows = [{"FlightNum": i, "Month": 1 + i % 3} for i in range(60)]
+    source, ckpt, table = (os.path.join(scratch, n) for n in ("source", "ckpt", "table"))
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1b")  # so few rows are spread over several tasks, as many are
+    try:
+        for part in (rows[:30], rows):
+            _arrive(flights(spark, *part), source)
+            streams.run_flight_dedup(spark, source, ckpt, table, 1)
+    finally:
+        spark.conf.unset(smallest)
+    files = [name for _, _, names in os.walk(table) for name in names if name.endswith(".parquet")]
+    assert len(files) == 6  # three months in each of two batches
+    assert streams.read_deduplicated_flights(spark, table).count() == 60
+
+
 def test_daily_delay_stream_sets_late_rows_aside(spark, scratch):
     late_dir = os.path.join(scratch, "late")
     df, table = _two_runs(

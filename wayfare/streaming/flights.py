@@ -190,8 +190,10 @@ def dedup_writer(spark: SparkSession, table_dir: str):
     Rows repeated inside the batch collapse to one; rows equal to one stored by an earlier
     batch are dropped. Exact copies share Year and Month, so the store keeps each month in a
     folder of its own, with one folder per batch inside, and a batch lists and reads only
-    its own months however long the stream has run. Earlier batches are those with a smaller
-    id: a replay never meets its own first attempt, and replaces it.
+    its own months however long the stream has run. New rows are gathered by month before they
+    are written, as otherwise every task adds a small file to many months, which all later
+    batches have to open. Earlier batches are those with a smaller id: a replay never meets
+    its own first attempt, and replaces it.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -205,7 +207,7 @@ def dedup_writer(spark: SparkSession, table_dir: str):
                 how="left_anti",
             )
         (
-            new.withColumn(BATCH_COLUMN, F.lit(batch_id))
+            new.hint("rebalance", "Year", "Month").withColumn(BATCH_COLUMN, F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("Year", "Month", BATCH_COLUMN)
