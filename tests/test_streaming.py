@@ -183,3 +183,30 @@ def test_late_arrival_keeps_only_its_next_departure(spark, tmp_path):
     rotation_streams.run_late_inbound(spark, source, checkpoint, table)
     stored = spark.read.parquet(f"{table}/pairs/batches")
     assert [(row.FlightNum, row.next_FlightNum) for row in stored.collect()] == [(1, 2)]
+
+
+def test_dedup_reads_only_stored_rows_that_can_be_copies(spark, scratch):
+    def delivered(*days):
+        return flights(spark, *[{"FlightNum": day, "received_at": dt.datetime(2008, 6, day, 12)} for day in days])
+
+    table = os.path.join(scratch, "table")
+    write = streams.dedup_writer(spark, table)
+    write(delivered(1, 5, 9, 25), 0)
+    later = delivered(5, 20)
+    assert sorted(row.FlightNum for row in streams._possible_copies(spark, table, later, 1).collect()) == [5, 9]
+    write(later, 1)
+    assert sorted(row.FlightNum for row in streams.read_deduplicated_flights(spark, table).collect()) == [1, 5, 9, 20, 25]
+
+
+def test_dedup_finds_copies_with_missing_values_and_in_older_stores(spark, scratch):
+    rows = flights(
+        spark, {}, {}, {"received_at": None}, {"Year": None}, {"Month": None, "received_at": None}, {"UniqueCarrier": None}, {"TailNum": ""},
+    )
+    table = os.path.join(scratch, "table")
+    # Stores written before the day of delivery was kept hold the records alone.
+    rows.distinct().selectExpr("*", "0 AS batch").write.partitionBy("Year", "Month", "batch").parquet(table)
+    write = streams.dedup_writer(spark, table)
+    changed = flights(spark, {"ArrDelay": 1}, {"ArrDelay": 1, "received_at": None})
+    write(rows.unionByName(changed), 1)
+    write(rows.unionByName(changed), 2)
+    assert_same_rows(streams.read_deduplicated_flights(spark, table).collect(), rows.unionByName(changed).distinct().collect())

streaming_flight_dedup: compare new records only with possible copies

Symptom: Every micro-batch read, shuffled and sorted all stored records of its months to find exact copies, so a batch cost more the longer the stream had run.
Evidence: Over 2 million records the query read 15.8 million rows and shuffled 976 MB. Four batches joined by sorting both sides; the slowest three of these stages took 7 to 9 s of task time each.
Fix: Copies share their delivery time, so a batch now reads only stored records from its own time span. The store keeps the day of delivery as a date and months in delivery order, which lets Spark skip files and pages. The few records found are counted first, so that Spark can broadcast them instead of shuffling the batch.
Effect: at 1 GB of input CPU 2321 -> 1826 s, shuffle 10.62 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 6.96 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 226 -> 218 MB; at 6 GB of input CPU 9710 -> 7570 s, shuffle 64.10 -> 47.67 GB, spill 0.00 -> 0.00 GB, read 44.15 -> 40.30 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2258 -> 2117 s, shuffle 10.78 -> 8.25 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 7.38 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 226 -> 218 MB.

@@ -166,6 +166,12 @@ def read_late_records(spark: SparkSession, late_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
+# The day of delivery is stored beside its time, as Spark skips Parquet files by their dates but
+# not by timestamps without time zone.
+DELIVERY_DAY = "received_on"
+_STORED_SCHEMA = T.StructType([*FLIGHT_TABLE_SCHEMA.fields, T.StructField(DELIVERY_DAY, T.DateType())])
+
+
 def _null_safe_match(left: str, right: str, columns: list[str]):
     cond = None
     for c in columns:
@@ -174,45 +180,57 @@ def _null_safe_match(left: str, right: str, columns: list[str]):
     return cond
 
 
-def _stored_months(spark: SparkSession, table_dir: str, batch: DataFrame) -> list[str]:
-    """The store's folders for the months of `batch`: a handful, bounded by the calendar."""
+def _possible_copies(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Rows stored by earlier batches that can equal a row of `batch`.
+
+    Exact copies share Year and Month, so only the folders of those months are listed: a handful,
+    bounded by the calendar. They share the delivery time too, so files and rows from outside
+    the time span that `batch` has for their month are left out.
+    """
     missing = "__HIVE_DEFAULT_PARTITION__"  # where Spark keeps rows with a NULL partition value
-    folders = [
-        f"{table_dir}/Year={missing if row.Year is None else row.Year}/Month={missing if row.Month is None else row.Month}"
-        for row in batch.select("Year", "Month").distinct().collect()
-    ]
-    return [folder for folder in folders if path_exists(spark, folder)]
+    first, last = (limit("received_at").cast("string") for limit in (F.min, F.max))
+    folders, alike = [], F.lit(False)
+    for year, month, start, end in batch.groupBy("Year", "Month").agg(first, last).collect():
+        folders.append(f"{table_dir}/Year={missing if year is None else year}/Month={missing if month is None else month}")
+        within = F.col("Year").eqNullSafe(F.lit(year)) & F.col("Month").eqNullSafe(F.lit(month))
+        for column, kind in ((DELIVERY_DAY, "date"), ("received_at", "timestamp_ntz")):
+            within &= F.col(column).isNull() | F.col(column).between(F.lit(start).cast(kind), F.lit(end).cast(kind))
+        alike |= within
+    stored = read_folders(spark, table_dir, _STORED_SCHEMA, [folder for folder in folders if path_exists(spark, folder)])
+    return stored.where((F.col(BATCH_COLUMN) < batch_id) & alike)
 
 
 def dedup_writer(spark: SparkSession, table_dir: str):
     """A `foreachBatch` function appending only rows not stored before.
 
     Rows repeated inside the batch collapse to one; rows equal to one stored by an earlier
-    batch are dropped. Exact copies share Year and Month, so the store keeps each month in a
-    folder of its own, with one folder per batch inside, and a batch lists and reads only
-    its own months however long the stream has run. New rows are gathered by month before they
-    are written, as otherwise every task adds a small file to many months, which all later
-    batches have to open. Earlier batches are those with a smaller id: a replay never meets
-    its own first attempt, and replaces it.
+    batch are dropped. The store keeps each month in a folder of its own, with one folder per
+    batch inside, and a batch reads only the stored rows that can equal its own. These are few
+    where records come in order of delivery. They are kept and counted before the join, so
+    that Spark knows their number and does not shuffle the batch to meet a few rows.
+    New rows are gathered by month before they are written, as otherwise every task adds a
+    small file to many months, which all later batches have to open. Earlier batches are those
+    with a smaller id: a replay never meets its own first attempt, and replaces it.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
         fresh = df.select(*FLIGHT_TABLE_COLUMNS).distinct().persist()
-        new, months = fresh, _stored_months(spark, table_dir, fresh)
-        if months:
-            stored = read_folders(spark, table_dir, FLIGHT_TABLE_SCHEMA, months)
+        stored = _possible_copies(spark, table_dir, fresh, batch_id).persist()
+        new = fresh
+        if stored.count():
             new = fresh.alias("n").join(
-                stored.where(F.col(BATCH_COLUMN) < batch_id).alias("s"),
-                on=_null_safe_match("n", "s", FLIGHT_TABLE_COLUMNS),
-                how="left_anti",
+                stored.alias("s"), on=_null_safe_match("n", "s", FLIGHT_TABLE_COLUMNS), how="left_anti"
             )
         (
-            new.hint("rebalance", "Year", "Month").withColumn(BATCH_COLUMN, F.lit(batch_id))
+            new.hint("rebalance", "Year", "Month")
+            .withColumn(DELIVERY_DAY, F.to_date("received_at")).withColumn(BATCH_COLUMN, F.lit(batch_id))
+            .sortWithinPartitions("Year", "Month", "received_at")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("Year", "Month", BATCH_COLUMN)
             .parquet(table_dir)
         )
+        stored.unpersist()
         fresh.unpersist()
 
     return write
